@@ -22,6 +22,7 @@ from shoplens.plans.report import run_offline_report
 from shoplens.session import new_work_path
 from shoplens.sources.sinks import ResultStore
 from shoplens.sources.tables import ShopTables
+from shoplens.streaming.app import AdStreamApp, ads_log_stream, replay
 
 TYPED_ACTIONS_TABLE = "user_visit_action_typed"
 
@@ -223,3 +224,11 @@ def daily_ad_clicks_watermarked(spark: SparkSession, tables_dir: str, threshold:
     clicks = _clicks(spark, tables_dir)
     accepted = ads.accepted_clicks(clicks, _t(spark, tables_dir).blacklist, threshold)
     return ads.daily_ad_clicks_watermarked(accepted, clicks, lateness_ms)
+
+
+def ad_stream_app(spark: SparkSession, tables_dir: str, threshold: int = ads.DEFAULT_THRESHOLD) -> DataFrame:
+    """Replay the click log through the streaming application; returns the daily totals it stored."""
+    app = AdStreamApp(spark, new_work_path(spark, "ad_stream"), threshold=threshold)
+    log = ads_log_stream(spark, tables_dir, file_glob="ads_log.parquet")
+    replay(app, log, _t(spark, tables_dir).blacklist)
+    return app.daily_totals()

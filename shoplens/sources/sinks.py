@@ -12,7 +12,8 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
@@ -89,3 +90,41 @@ def write_lines_to_kafka(df: DataFrame, value_col: str, servers: str, topic: str
     """Publish one message per row to a Kafka topic; needs the Kafka connector on the classpath."""
     (df.select(F.col(value_col).cast("string").alias("value"))
        .write.format("kafka").option("kafka.bootstrap.servers", servers).option("topic", topic).save())
+
+
+class KeyedStore:
+    """A keyed table of absolute values, kept as appended versions; the newest version of each key wins.
+
+    Writers append rows tagged with a version (a streaming batch id). A retried
+    batch appends the same rows again under the same version, which readers
+    collapse, so writes are idempotent and nothing is ever deleted or
+    overwritten. ``partition_by`` lets readers prune by a key such as the day.
+    """
+
+    VERSION = "_version"
+
+    def __init__(self, spark: SparkSession, folder: str, keys: list[str], partition_by: list[str] | None = None):
+        self.spark = spark
+        self.folder = folder
+        self.keys = keys
+        self.partition_by = partition_by or []
+
+    def upsert(self, df: DataFrame, version: int) -> None:
+        writer = df.withColumn(self.VERSION, F.lit(version).cast("bigint")).write.mode("append")
+        if self.partition_by:
+            writer = writer.partitionBy(*self.partition_by)
+        writer.parquet(self.folder)
+
+    def raw(self) -> DataFrame | None:
+        try:
+            return self.spark.read.parquet(self.folder)
+        except AnalysisException:
+            return None
+
+    def latest(self, raw: DataFrame | None = None) -> DataFrame | None:
+        """The newest row of every key (``raw`` may pre-filter the stored rows, e.g. by partition)."""
+        rows = self.raw() if raw is None else raw
+        if rows is None:
+            return None
+        w = Window.partitionBy(*self.keys).orderBy(F.col(self.VERSION).desc())
+        return rows.withColumn("_n", F.row_number().over(w)).where(F.col("_n") == 1).drop("_n", self.VERSION)
