@@ -52,6 +52,7 @@ JOBS = {
     "ad_click_trend_json": jobs.ad_click_trend_json,
     "ad_window_counts": jobs.ad_window_counts,
     "daily_ad_clicks_watermarked": jobs.daily_ad_clicks_watermarked,
+    "ad_stream_app": jobs.ad_stream_app,
 }
 
 REFERENCE_SQL = {

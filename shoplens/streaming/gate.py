@@ -53,8 +53,8 @@ def gate_user_clicks(threshold: int):
             ban_batch, counts = None, {}
 
         pdf = pdf.sort_values(["batch_id", "log_offset"], kind="stable")
-        listed = pdf["_listed"].fillna(False).astype(bool)
-        out = pdf.drop(columns=["_listed"]).copy()
+        listed = pdf["_listed"].eq(True)
+        out = pdf.drop(columns=["_listed"]).reset_index(drop=True)
         out["kind"] = "accepted"
         out["reason"] = None
         out["ban_batch"] = None
@@ -82,9 +82,9 @@ def gate_user_clicks(threshold: int):
 
         state.update((ban_batch, list(counts.keys()), [int(v) for v in counts.values()]))
         if new_ban is not None:
-            marker = {c: None for c in _OUT_COLUMNS}
-            marker.update(kind="ban", user_id=user_id, ban_batch=new_ban)
-            out = pd.concat([out, pd.DataFrame([marker])], ignore_index=True)
+            out = out.astype({"ban_batch": "object"})
+            out.loc[len(out)] = {c: None for c in out.columns} | {"kind": "ban", "user_id": user_id,
+                                                                   "ban_batch": new_ban}
         yield out[_OUT_COLUMNS]
 
     return gate
