@@ -21,19 +21,14 @@ _DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 _TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 
 
-def _utc_wall_time(text: Column) -> Column:
+def _utc_wall_time(text: Column, session_time_zone: str) -> Column:
     """``yyyy-MM-dd HH:mm:ss`` read as UTC wall time; null when not a valid time."""
-    def part(start: int, length: int) -> Column:
-        return F.substring(text, start, length).cast("int")
-
-    ts = F.try_make_timestamp(part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2),
-                              part(18, 2).cast("decimal(8,6)"), F.lit("UTC"))
-    return F.when(text.rlike(_TIME), ts)
+    wall = F.when(text.rlike(_TIME), text.try_cast("timestamp_ntz"))
+    return F.convert_timezone(F.lit("UTC"), F.lit(session_time_zone), wall).cast("timestamp")
 
 
 def _valid_date(text: Column) -> Column:
-    ok = text.rlike(_DATE) & F.try_to_timestamp(text, F.lit("yyyy-MM-dd")).isNotNull()
-    return F.when(ok, F.to_date(text, "yyyy-MM-dd"))
+    return F.when(text.rlike(_DATE), text.try_cast("date"))
 
 
 def _null_if_missing(c: str) -> Column:
@@ -47,8 +42,9 @@ def typed_actions(actions: DataFrame) -> tuple[DataFrame, DataFrame]:
     click ids of -1 become null; id lists become arrays of their exact,
     non-empty tokens. Rows with an invalid date or time are quarantined.
     """
+    zone = actions.sparkSession.conf.get("spark.sql.session.timeZone")
     checked = actions.select(*ACTION_COLUMNS, _valid_date(F.col("date")).alias("_date"),
-                             _utc_wall_time(F.col("action_time")).alias("_time"))
+                             _utc_wall_time(F.col("action_time"), zone).alias("_time"))
     good = checked.where(F.col("_date").isNotNull() & F.col("_time").isNotNull())
     typed = good.select(
         F.col("_date").alias("date"),

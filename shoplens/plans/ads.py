@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from shoplens.functions import ceil_div, epoch_millis_day, floor_multiple, minute_label, minute_start, pairs_to_json
 from shoplens.operators.joins import bounded_broadcast
 from shoplens.operators.ranking import top_k_per_group
+from shoplens.session import materialize
 
 BATCH_MICROS = 2_000_000
 BATCH_MILLIS = BATCH_MICROS // 1000
@@ -42,7 +43,7 @@ _MAX_MILLIS = 9_223_372_036_854_775
 
 def _fields(value: Column) -> Column:
     """Comma fields of a line with trailing empty fields dropped (``1,a,b,c,`` has four)."""
-    return F.split(F.regexp_replace(value, ",+$", ""), ",", -1)
+    return F.split(F.rtrim(value, F.lit(",")), ",", -1)
 
 
 def batch_of(arrival_time: Column | str) -> Column:
@@ -132,10 +133,10 @@ def click_blacklist(clicks: DataFrame, blacklist: DataFrame, threshold: int = DE
 
 def _with_gate_status(clicks: DataFrame, blacklist: DataFrame, threshold: int) -> DataFrame:
     listed = listed_users(blacklist)
-    # The bans are computed once and kept in the shared checkpoint folder, so
-    # the click log is not re-read for them and, being few, they are broadcast
-    # to the clicks instead of shuffling the clicks by user.
-    bans = bounded_broadcast(ban_batches(clicks, listed, threshold).checkpoint(eager=True), MAX_BROADCAST_BANS)
+    # The bans are computed once and written to the shared checkpoint folder,
+    # which cuts the lineage; being few, they are then broadcast to the clicks
+    # instead of shuffling the clicks by user.
+    bans = bounded_broadcast(materialize(ban_batches(clicks, listed, threshold), "ban_batches"), MAX_BROADCAST_BANS)
     flagged = clicks.join(
         bounded_broadcast(listed.withColumn("_listed", F.lit(True)), MAX_LISTED_USERS), "user_id", "left"
     ).join(bans, "user_id", "left")

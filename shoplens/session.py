@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are tuned for; a cluster launcher may override any of them.
 RECOMMENDED_CONF = {
@@ -49,3 +49,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_path(spark: SparkSession, *parts: str) -> str:
     """A fresh, never-used folder under the shared checkpoint folder."""
     return "/".join([checkpoint_root(spark), "shoplens", *parts, uuid.uuid4().hex])
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Compute df once into a fresh Parquet folder under the shared checkpoint folder and read it back.
+
+    The result no longer depends on df's lineage, so later jobs neither
+    recompute it nor lose it with an executor.
+    """
+    path = new_work_path(df.sparkSession, "stage", name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
