@@ -20,6 +20,8 @@ JOBS = {
     "actions_with_users": jobs.actions_with_users,
     "actions_with_cities": jobs.actions_with_cities,
     "task_condition_parse": jobs.task_condition_parse,
+    "task_condition_rejects": jobs.task_condition_rejects,
+    "visit_action_rejects": jobs.visit_action_rejects,
     "cohort_actions": jobs.cohort_actions,
     "condition_filtered_actions": jobs.condition_filtered_actions,
     "category_action_counts": jobs.category_action_counts,
@@ -62,6 +64,8 @@ REFERENCE_SQL = {
     "actions_with_users": actions.ACTIONS_WITH_USERS_SQL,
     "actions_with_cities": actions.ACTIONS_WITH_CITIES_SQL,
     "task_condition_parse": conditions.TASK_CONDITION_PARSE_SQL,
+    "task_condition_rejects": conditions.TASK_CONDITION_REJECTS_SQL,
+    "visit_action_rejects": actions.VISIT_ACTION_REJECTS_SQL,
     "cohort_actions": cohort.COHORT_ACTIONS_SQL,
     "condition_filtered_actions": cohort.CONDITION_FILTERED_ACTIONS_SQL,
     "category_action_counts": categories.CATEGORY_ACTION_COUNTS_SQL,

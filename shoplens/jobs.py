@@ -17,7 +17,7 @@ from shoplens.plans import areas
 from shoplens.plans import categories as cat
 from shoplens.plans import cohort as coh
 from shoplens.plans import conversion as conv
-from shoplens.plans.conditions import parse_task_conditions
+from shoplens.plans.conditions import parse_task_conditions, rejected_task_conditions
 from shoplens.plans.report import run_offline_report
 from shoplens.session import new_work_path
 from shoplens.sources.sinks import ResultStore
@@ -62,6 +62,16 @@ def task_condition_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parse_task_conditions(_t(spark, tables_dir).tasks)
 
 
+def task_condition_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tasks whose condition JSON or fields are malformed, with the reason."""
+    return rejected_task_conditions(_t(spark, tables_dir).tasks)
+
+
+def visit_action_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw action rows whose load day or action time is not a valid date or time."""
+    return act.typed_actions(_t(spark, tables_dir).actions)[1]
+
+
 def cohort_actions(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
     return coh.cohort_actions(t.actions, t.users, t.tasks)

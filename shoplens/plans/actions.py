@@ -155,3 +155,13 @@ where try_strptime(date, '%Y-%m-%d') is not null and regexp_matches(date, '^[0-9
   and try_strptime(action_time, '%Y-%m-%d %H:%M:%S') is not null
   and regexp_matches(action_time, '^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$')
 """
+
+# Reference SQL (DuckDB) for the quarantined action rows.
+VISIT_ACTION_REJECTS_SQL = """
+select *, case when not regexp_matches(date, '^[0-9]{4}-[0-9]{2}-[0-9]{2}$') or try_strptime(date, '%Y-%m-%d') is null
+               then 'bad_date' else 'bad_time' end reason
+from user_visit_action
+where not (regexp_matches(date, '^[0-9]{4}-[0-9]{2}-[0-9]{2}$') and try_strptime(date, '%Y-%m-%d') is not null
+           and regexp_matches(action_time, '^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$')
+           and try_strptime(action_time, '%Y-%m-%d %H:%M:%S') is not null)
+"""

@@ -198,3 +198,24 @@ def test_bad_and_extra_fields(spark):
     assert [(r.log_offset, r.ad_id) for r in ads.parse_ad_log(log).collect()] == [(3, "d")]
     assert sorted((r.log_offset, r.reason) for r in ads.ad_log_rejects(log).collect()) == [
         (1, "bad_ts"), (2, "short"), (4, "short")]
+
+
+def test_malformed_task_conditions_are_rejected_with_a_reason(spark):
+    from shoplens.plans.conditions import rejected_task_conditions
+    # Made-up task conditions, most of them deliberately malformed.
+    good = {"startDate": "", "endDate": "", "startAge": "0", "endAge": "", "targetPageFlow": "1, 2,2"}
+    rows = [
+        ("ok", json.dumps(good)),
+        ("json", "{not json"),
+        ("date", json.dumps(good | {"startDate": "2026-02-30"})),
+        ("age", json.dumps(good | {"endAge": "forty"})),
+        ("flow", json.dumps(good | {"targetPageFlow": "1,x"})),
+        ("ids", json.dumps(good | {"categoryIds": "3,,5a"})),
+    ]
+    tasks = spark.createDataFrame(rows, TASK_SCHEMA)
+    parsed = parse_task_conditions(tasks).collect()
+    assert [(r.task_id, r.start_age, r.end_age, r.target_page_flow, r.professionals) for r in parsed] == [
+        ("ok", None, None, [1, 2, 2], [])]
+    got = sorted((r.task_id, r.reason) for r in rejected_task_conditions(tasks).collect())
+    assert got == [("age", "bad_age"), ("date", "bad_date"), ("flow", "bad_page_flow"), ("ids", "bad_id_list"),
+                   ("json", "bad_json")]
