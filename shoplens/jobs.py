@@ -103,8 +103,7 @@ def top_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def top_category_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
-    cohort = coh.cohort_actions(t.actions, t.users, t.tasks)
-    return cat.top_category_sessions(cohort, cat.top_categories(cohort))
+    return cat.top_categories_with_sessions(coh.cohort_actions(t.actions, t.users, t.tasks))[1]
 
 
 # ---- page flow ------------------------------------------------------------
