@@ -19,7 +19,7 @@ from shoplens.plans import cohort as coh
 from shoplens.plans import conversion as conv
 from shoplens.plans.conditions import parse_task_conditions, rejected_task_conditions
 from shoplens.plans.report import run_offline_report
-from shoplens.session import new_work_path
+from shoplens.session import materialize, new_work_path
 from shoplens.sources.sinks import ResultStore
 from shoplens.sources.tables import ShopTables
 from shoplens.streaming.app import AdStreamApp, ads_log_stream, replay
@@ -103,7 +103,10 @@ def top_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def top_category_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
-    return cat.top_categories_with_sessions(coh.cohort_actions(t.actions, t.users, t.tasks))[1]
+    # The cohort is aggregated once and kept, so both rankings read the small aggregate.
+    counts = materialize(cat.category_session_counts(coh.cohort_actions(t.actions, t.users, t.tasks)),
+                         "category_session_counts")
+    return cat.top_sessions_from_counts(counts, cat.top_categories_from_counts(counts))
 
 
 # ---- page flow ------------------------------------------------------------
