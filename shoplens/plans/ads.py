@@ -234,14 +234,30 @@ def ad_window_counts(accepted: DataFrame, window_ms: int = DEFAULT_WINDOW_MS,
     )
 
 
-def batch_watermarks(clicks: DataFrame, lateness_ms: int = DEFAULT_LATENESS_MS) -> DataFrame:
+# Micro-batches per block when computing running maxima in two levels.
+WATERMARK_BLOCK_BATCHES = 1800
+
+
+def batch_watermarks(clicks: DataFrame, lateness_ms: int = DEFAULT_LATENESS_MS,
+                     block_batches: int = WATERMARK_BLOCK_BATCHES) -> DataFrame:
     """Per micro-batch, the event-time watermark in force: max event time of earlier batches minus the bound.
 
-    One row per batch present; a batch with no earlier batch has a null watermark.
+    One row per batch present; a batch with no earlier batch has a null
+    watermark. The running maximum is computed in two levels so that no task
+    sorts every batch: within blocks of ``block_batches`` batches (one window
+    per block), and across blocks from one row per block.
     """
-    per_batch = clicks.groupBy("batch_id").agg(F.max(F.unix_millis("ts")).alias("max_ms"))
-    earlier = Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)
-    return per_batch.select("batch_id", (F.max("max_ms").over(earlier) - F.lit(lateness_ms)).alias("watermark_ms"))
+    per_batch = clicks.groupBy("batch_id").agg(F.max(F.unix_millis("ts")).alias("max_ms")).withColumn(
+        "block", F.floor(F.col("batch_id") / block_batches)
+    )
+    per_block = per_batch.groupBy("block").agg(F.max("max_ms").alias("block_max"))
+    before_block = per_block.select(
+        "block",
+        F.max("block_max").over(Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)).alias("prior"),
+    )
+    earlier_in_block = Window.partitionBy("block").orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)
+    marks = per_batch.withColumn("in_block", F.max("max_ms").over(earlier_in_block)).join(before_block, "block")
+    return marks.select("batch_id", (F.greatest("in_block", "prior") - F.lit(lateness_ms)).alias("watermark_ms"))
 
 
 def daily_ad_clicks_watermarked(accepted: DataFrame, clicks: DataFrame,

@@ -77,3 +77,16 @@ def test_click_lines_parse_back_to_the_same_clicks(spark, data_dir):
     cols = ["log_offset", "ts", "area", "city", "user_id", "ad_id"]
     assert again.select(*cols).exceptAll(clicks.select(*cols)).count() == 0
     assert clicks.select(*cols).exceptAll(again.select(*cols)).count() == 0
+
+
+def test_two_level_watermarks_equal_a_single_running_max(spark, data_dir):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    clicks = jobs.ad_log_parse(spark, os.path.join(data_dir, "odd"))
+    per_batch = clicks.groupBy("batch_id").agg(F.max(F.unix_millis("ts")).alias("m"))
+    w = Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)
+    plain = per_batch.select("batch_id", (F.max("m").over(w) - 3600000).alias("watermark_ms"))
+    for block in (1, 7, 1800):
+        two_level = ads.batch_watermarks(clicks, 3600000, block_batches=block)
+        assert sorted(map(tuple, two_level.collect()), key=str) == sorted(map(tuple, plain.collect()), key=str)
