@@ -219,10 +219,16 @@ def ad_window_counts(accepted: DataFrame, window_ms: int = DEFAULT_WINDOW_MS,
     """
     if window_ms % slide_ms:
         raise ValueError("the window length must be a multiple of the slide")
-    per_window = window_ms // slide_ms
     panes = accepted.groupBy("ad_id", ceil_div(F.unix_millis("ts"), slide_ms).alias("pane")).agg(
         F.count(F.lit(1)).alias("n")
     )
+    return windows_from_panes(panes, window_ms, slide_ms)
+
+
+def windows_from_panes(panes: DataFrame, window_ms: int = DEFAULT_WINDOW_MS,
+                       slide_ms: int = DEFAULT_SLIDE_MS) -> DataFrame:
+    """Sliding-window counts from per-(ad, pane) counts ``n``; pane k covers ``(k*slide - slide, k*slide]``."""
+    per_window = window_ms // slide_ms
     spread = panes.select("ad_id", "n", F.explode(F.sequence("pane", F.col("pane") + (per_window - 1))).alias("w"))
     counts = spread.groupBy("ad_id", "w").agg(F.sum("n").cast("bigint").alias("click_count"))
     end = F.timestamp_millis(F.col("w") * F.lit(slide_ms))

@@ -22,9 +22,14 @@ RECOMMENDED_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "shoplens") -> SparkSession:
-    """A session with the recommended settings, for command-line runs and tests."""
-    builder = SparkSession.builder.master(master).appName(app_name)
+def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "shoplens",
+                  driver_memory: str = "12g") -> SparkSession:
+    """A local session with the recommended settings, for command-line runs and tests.
+
+    In local mode the driver JVM runs every task, so it gets the memory an
+    executor would have.
+    """
+    builder = SparkSession.builder.master(master).appName(app_name).config("spark.driver.memory", driver_memory)
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))

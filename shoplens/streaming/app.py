@@ -198,6 +198,11 @@ class AdStreamApp:
         newest = raw.agg(F.max("snapshot").alias("snapshot"))
         return raw.join(newest, "snapshot").where(F.col("ad_id").isNotNull()).select("ad_id", "minute", "click_count")
 
+    def window_counts(self) -> DataFrame:
+        """Accepted clicks per ad in every sliding window, from the stored pane counts."""
+        panes = self.pane_store.latest().groupBy("ad_id", "pane").agg(F.sum("click_count").alias("n"))
+        return ads.windows_from_panes(panes, self.window_ms, self.slide_ms)
+
     def daily_totals(self) -> DataFrame:
         return self.daily_store.latest().select("day", "area", "city", "ad_id", "click_count")
 

@@ -64,6 +64,8 @@ def test_stream_replay_with_restart_equals_batch(spark, data_dir, odd_log_parts)
     as_of = ads.trend_as_of_millis(accepted, 4000)
     trend = ads.ad_click_trend(accepted, as_of, 60 * 60 * 1000)
     assert _multiset(app.trend()) == _multiset(trend)
+    windows, batch_windows = app.window_counts(), ads.ad_window_counts(accepted, 60 * 60 * 1000, 4000)
+    assert windows.exceptAll(batch_windows).count() == 0 and batch_windows.exceptAll(windows).count() == 0
     rejects = spark.read.parquet(app.folders.table("ad_log_rejects"))
     assert _multiset(rejects) == _multiset(ads.ad_log_rejects(log))
     assert app.watermarked_daily().count() > 0
