@@ -17,9 +17,11 @@ vectorised pandas group-by on that user's clicks of one micro-batch.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -35,6 +37,10 @@ STATE_SCHEMA = "ban_batch bigint, count_keys array<string>, count_values array<b
 
 _OUT_COLUMNS = ["kind", "reason", *CLICK_COLUMNS, "ban_batch"]
 
+# The state function and its helpers travel to the executors by value, so the
+# Python workers need pandas but not this package on their import path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _count_key(day: pd.Series, ad: pd.Series) -> pd.Series:
     return day.astype(str) + "|" + ad.astype(str)
