@@ -69,10 +69,15 @@ def load_visit_actions(spark: SparkSession, actions: DataFrame, table: str, loca
 
     The table is dropped and recreated over a fresh folder under
     ``location_root``; invalid rows go to the ``<table>_rejects`` table.
+    Each day's folder holds files of about the adaptive advisory partition
+    size, however many scan tasks read the raw log.
     """
     typed, rejects = typed_actions(actions)
     replace_table(spark, rejects, f"{table}_rejects", location_root)
-    replace_table(spark, typed, table, location_root, partition_by=["date"])
+    # Rebalancing by day gathers each day's rows into few, evenly sized files
+    # instead of one small file per scan task and day; adaptive execution
+    # splits a day that holds a large share of the log over several tasks.
+    replace_table(spark, typed.hint("rebalance", "date"), table, location_root, partition_by=["date"])
     cols = [f.strip().split(" ", 1) for f in TYPED_ACTION_SCHEMA.split(", ")]
     return spark.table(table).select(*[F.col(n).cast(t) for n, t in cols])
 
