@@ -87,7 +87,7 @@ class AdStreamApp:
         self.user_daily_store = KeyedStore(spark, f.table("user_ad_daily_clicks"), ["day", "user_id", "ad_id"],
                                            ["day"])
         self.top_ads_store = KeyedStore(spark, f.table("area_top_ads_json"), ["day", "area"], ["day"])
-        self.pane_store = KeyedStore(spark, f.table("ad_panes"), ["ad_id", "minute", "pane"])
+        self.pane_store = KeyedStore(spark, f.table("ad_panes"), ["ad_id", "minute", "pane"], ["day"])
         self.trend_store = KeyedStore(spark, f.table("ad_click_trend"), ["snapshot"])
 
     # ---- stage 1 ------------------------------------------------------------
@@ -141,8 +141,10 @@ class AdStreamApp:
 
         daily = accepted.groupBy("day", "area", "city", "ad_id").agg(F.count(F.lit(1)).alias("click_count"))
         user_daily = accepted.groupBy("day", "user_id", "ad_id").agg(F.count(F.lit(1)).alias("click_count"))
+        # The pane's UTC day only partitions the stored panes, so a trend reads just the days of its window.
         panes = accepted.groupBy(
-            "ad_id", minute_start("ts").alias("minute"), ceil_div(F.unix_millis("ts"), self.slide_ms).alias("pane")
+            "ad_id", minute_start("ts").alias("minute"), ceil_div(F.unix_millis("ts"), self.slide_ms).alias("pane"),
+            F.to_date(minute_start("ts")).alias("day"),
         ).agg(F.count(F.lit(1)).alias("click_count"), F.max("batch_id").alias("last_batch"))
         watermarked = (
             accepted.withWatermark("ts", f"{self.lateness_ms} milliseconds")
@@ -166,7 +168,10 @@ class AdStreamApp:
         """Upsert changed daily totals, then re-rank every (day, area) whose totals changed."""
         self.daily_store.upsert(changed, version)
         touched = changed.select("day", "area").distinct()
-        totals = self.daily_store.latest().join(touched, ["day", "area"], "left_semi")
+        # Matching the stored rows to the touched groups before taking the newest
+        # version reads only the touched days' folders (the store is partitioned by day).
+        stored = self.daily_store.raw().join(F.broadcast(touched), ["day", "area"], "left_semi")
+        totals = self.daily_store.latest(stored)
         top = ads.area_top_ads_json(ads.area_top_ads(ads.area_ad_daily_clicks(totals)))
         self.top_ads_store.upsert(top, version)
 
@@ -178,7 +183,10 @@ class AdStreamApp:
             return
         as_of = -(-((last + 1) * ads.BATCH_MILLIS) // self.slide_ms) * self.slide_ms
         first_pane, last_pane = (as_of - self.window_ms) // self.slide_ms + 1, as_of // self.slide_ms
-        raw = self.pane_store.raw().where(F.col("pane").between(first_pane, last_pane))
+        first_day = F.to_date(F.timestamp_millis(F.lit((first_pane - 1) * self.slide_ms)))
+        last_day = F.to_date(F.timestamp_millis(F.lit(last_pane * self.slide_ms)))
+        raw = self.pane_store.raw().where(F.col("day").between(first_day, last_day)
+                                          & F.col("pane").between(first_pane, last_pane))
         snapshot = (
             self.pane_store.latest(raw).groupBy("ad_id", "minute")
             .agg(F.sum("click_count").cast("bigint").alias("click_count"))
