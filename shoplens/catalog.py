@@ -11,7 +11,7 @@ application, the watermarked totals) have no reference SQL.
 from __future__ import annotations
 
 from shoplens import jobs
-from shoplens.plans import actions, ads, areas, categories, cohort, conditions, conversion
+from shoplens.plans import actions, ads, areas, categories, cohort, conditions, conversion, sessions
 
 JOBS = {
     "visit_action_load": jobs.visit_action_load,
@@ -30,6 +30,7 @@ JOBS = {
     "top_categories": jobs.top_categories,
     "top_category_sessions": jobs.top_category_sessions,
     "session_page_jumps": jobs.session_page_jumps,
+    "session_stats": jobs.session_stats,
     "page_visit_counts": jobs.page_visit_counts,
     "page_jump_counts": jobs.page_jump_counts,
     "page_conversion": jobs.page_conversion,
@@ -41,6 +42,7 @@ JOBS = {
     "ad_log_parse": jobs.ad_log_parse,
     "ad_log_rejects": jobs.ad_log_rejects,
     "ad_click_lines": jobs.ad_click_lines,
+    "ad_click_rejects_by_reason": jobs.ad_click_rejects_by_reason,
     "click_blacklist": jobs.click_blacklist,
     "accepted_clicks": jobs.accepted_clicks,
     "blocked_clicks": jobs.blocked_clicks,
@@ -74,6 +76,7 @@ REFERENCE_SQL = {
     "top_categories": categories.TOP_CATEGORIES_SQL,
     "top_category_sessions": categories.TOP_CATEGORY_SESSIONS_SQL,
     "session_page_jumps": conversion.SESSION_PAGE_JUMPS_SQL,
+    "session_stats": sessions.SESSION_STATS_SQL,
     "page_visit_counts": conversion.PAGE_VISIT_COUNTS_SQL,
     "page_jump_counts": conversion.PAGE_JUMP_COUNTS_SQL,
     "page_conversion": conversion.PAGE_CONVERSION_SQL,
@@ -84,6 +87,7 @@ REFERENCE_SQL = {
     "ad_log_parse": ads.AD_LOG_PARSE_SQL,
     "ad_log_rejects": ads.AD_LOG_REJECTS_SQL,
     "ad_click_lines": ads.AD_CLICK_LINES_SQL,
+    "ad_click_rejects_by_reason": ads.AD_CLICK_REJECTS_BY_REASON_SQL,
     "click_blacklist": ads.click_blacklist_sql(),
     "accepted_clicks": ads.accepted_clicks_sql(),
     "blocked_clicks": ads.blocked_clicks_sql(),

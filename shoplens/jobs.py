@@ -17,6 +17,7 @@ from shoplens.plans import areas
 from shoplens.plans import categories as cat
 from shoplens.plans import cohort as coh
 from shoplens.plans import conversion as conv
+from shoplens.plans import sessions
 from shoplens.plans.conditions import parse_task_conditions, rejected_task_conditions
 from shoplens.plans.report import run_offline_report
 from shoplens.session import materialize, new_work_path
@@ -115,6 +116,11 @@ def session_page_jumps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return conv.session_page_jumps(_t(spark, tables_dir).actions)
 
 
+def session_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per session: its user, first and last action time, and action, page and kind counts."""
+    return sessions.session_stats(_t(spark, tables_dir).actions)
+
+
 def page_visit_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return conv.page_visit_counts(_t(spark, tables_dir).actions)
 
@@ -173,6 +179,11 @@ def ad_log_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ads.ad_log_rejects(_t(spark, tables_dir).ads_log)
 
 
+def ad_click_rejects_by_reason(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quarantined click-log lines per arrival day and reason."""
+    return ads.ad_log_rejects_by_reason(ads.ad_log_rejects(_t(spark, tables_dir).ads_log))
+
+
 def ad_click_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ads.click_lines(_clicks(spark, tables_dir))
 

@@ -89,6 +89,13 @@ def ad_log_rejects(ads_log: DataFrame) -> DataFrame:
     )
 
 
+def ad_log_rejects_by_reason(rejects: DataFrame) -> DataFrame:
+    """Quarantined lines per (arrival day, reason): the health of the click topic over time."""
+    return rejects.groupBy(F.to_date("arrival_time").alias("day"), "reason").agg(
+        F.count(F.lit(1)).alias("line_count")
+    )
+
+
 def click_lines(clicks: DataFrame) -> DataFrame:
     """Parsed clicks rendered back as ``ts,area,city,user_id,ad_id`` lines."""
     value = F.concat_ws(",", F.unix_millis("ts").cast("string"), "area", "city", "user_id", "ad_id")
@@ -311,6 +318,12 @@ select log_offset, arrival_time, value,
 from lines where log_offset not in (select log_offset from good)
 """
 
+# Reference SQL (DuckDB) for ad_click_rejects_by_reason.
+AD_CLICK_REJECTS_BY_REASON_SQL = f"""
+select cast(arrival_time as date) "day", reason, count(*)::bigint line_count
+from ({AD_LOG_REJECTS_SQL}) group by all
+"""
+
 # Reference SQL (DuckDB) for ad_click_lines.
 AD_CLICK_LINES_SQL = "with " + _PARSE_CTE + """
 select log_offset, concat_ws(',', cast(ms as varchar), area, city, user_id, ad_id) value from clicks
