@@ -63,8 +63,12 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     schema = SCHEMAS.get(name)
     if schema is None:
         return df
+    stored = {f.name: f.dataType.simpleString() for f in df.schema.fields}
     fields = [f.strip().split(" ", 1) for f in schema.split(",")]
-    return df.select(*[F.col(n).cast(t) for n, t in fields])
+    # Columns already of the right type are taken as they are: a no-op cast
+    # would leave an alias behind, and plans that read a table twice (a
+    # self-union) could then no longer share one shuffle of it.
+    return df.select(*[F.col(n) if stored.get(n) == t else F.col(n).cast(t).alias(n) for n, t in fields])
 
 
 class ShopTables:
