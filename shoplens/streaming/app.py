@@ -35,22 +35,38 @@ from shoplens.sources.tables import ADS_LOG_SCHEMA
 from shoplens.streaming.gate import GATE_SCHEMA, gate_clicks
 
 
+# Most click lines one micro-batch takes from Kafka. The gate hands all of a
+# user's lines of one micro-batch to one task, so this cap also bounds what a
+# single hot user can put on one task; a backlog is worked off in several
+# capped micro-batches, which the gate's results do not depend on.
+DEFAULT_MAX_LINES_PER_TRIGGER = 2_000_000
+
+
 def ads_log_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
-                   max_files_per_trigger: int | None = None) -> DataFrame:
-    """Replay click-log Parquet files of a folder as a stream, oldest files first."""
+                   max_files_per_trigger: int | None = None, max_bytes_per_trigger: int | None = None) -> DataFrame:
+    """Replay click-log Parquet files of a folder as a stream, oldest files first.
+
+    ``max_files_per_trigger`` and ``max_bytes_per_trigger`` cap one
+    micro-batch (whole files at a time) when replaying a backlog of many files.
+    """
     reader = spark.readStream.schema(ADS_LOG_SCHEMA).option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
     return reader.parquet(folder)
 
 
-def kafka_ads_log_stream(spark: SparkSession, servers: str, topic: str) -> DataFrame:
+def kafka_ads_log_stream(spark: SparkSession, servers: str, topic: str,
+                         max_lines_per_trigger: int = DEFAULT_MAX_LINES_PER_TRIGGER) -> DataFrame:
     """The click topic as a stream of (log_offset, arrival_time, value); needs the Kafka connector.
 
-    Starts at the latest offset when no checkpoint exists yet.
+    Starts at the latest offset when no checkpoint exists yet, and takes at
+    most ``max_lines_per_trigger`` lines per micro-batch.
     """
     raw = (spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers)
-           .option("subscribe", topic).option("startingOffsets", "latest").load())
+           .option("subscribe", topic).option("startingOffsets", "latest")
+           .option("maxOffsetsPerTrigger", max_lines_per_trigger).load())
     return raw.select(F.col("offset").alias("log_offset"), F.col("timestamp").alias("arrival_time"),
                       F.col("value").cast("string").alias("value"))
 

@@ -2,17 +2,19 @@
 
 Each user's state holds the batch from which the user is banned (if any) and,
 while not banned, the running count of the user's clicks per (event day, ad).
-Within a Spark micro-batch, a user's clicks are processed in order of their
-2-second ``batch_id``: every click of a batch passes while the user is not yet
-banned; the first batch after which some (day, ad) count reaches the threshold
-still passes whole, and the ban starts at the next batch. Because the state is
+Within a Spark micro-batch, a user's clicks are judged by their 2-second
+``batch_id``: every click of a batch passes while the user is not yet banned;
+the first batch after which some (day, ad) count reaches the threshold still
+passes whole, and the ban starts at the next batch. Because the state is
 keyed by ``batch_id`` rather than by Spark's own micro-batch, the outcome is
 the same however the stream is cut into micro-batches, as long as they arrive
 in order.
 
 The gate emits one row per click (``accepted``, or ``blocked`` with a reason)
 and one ``ban`` row when a user is newly banned. Its per-user work is a
-vectorised pandas group-by on that user's clicks of one micro-batch.
+vectorised pandas count per (day, ad, batch) over that user's clicks of one
+micro-batch, chunk by chunk; the sources cap how many lines one micro-batch
+takes, which bounds a hot user's share of a task.
 """
 
 from __future__ import annotations
@@ -46,52 +48,87 @@ def _count_key(day: pd.Series, ad: pd.Series) -> pd.Series:
     return day.astype(str) + "|" + ad.astype(str)
 
 
+def _live(chunk: pd.DataFrame) -> pd.Series:
+    """Rows of a chunk whose user is not on the list given before the stream."""
+    return ~chunk["_listed"].eq(True)
+
+
+def _first_crossing(chunks: list[pd.DataFrame], counts: dict[str, int], threshold: int) -> tuple[int | None, dict]:
+    """The first batch after which some (day, ad) count reaches the threshold, and the counts after all chunks.
+
+    Only per-(day, ad, batch) sizes of each chunk are combined, so the work
+    beyond one pass over the rows is proportional to the distinct
+    (day, ad, batch) keys of the user's clicks, not to the clicks.
+    """
+    sizes = []
+    for chunk in chunks:
+        live = _live(chunk)
+        if live.any():
+            part = chunk.loc[live, ["batch_id"]].assign(key=_count_key(chunk.loc[live, "day"],
+                                                                        chunk.loc[live, "ad_id"]))
+            sizes.append(part.groupby(["key", "batch_id"], sort=False).size().rename("n"))
+    if not sizes:
+        return None, counts
+    per_batch = pd.concat(sizes).groupby(level=["key", "batch_id"]).sum().reset_index().sort_values(
+        ["key", "batch_id"], kind="stable"
+    )
+    per_batch["running"] = per_batch.groupby("key")["n"].cumsum() + per_batch["key"].map(counts).fillna(0)
+    reached = per_batch.loc[per_batch["running"] >= threshold, "batch_id"]
+    if len(reached):
+        return int(reached.min()), {}
+    totals = per_batch.groupby("key")["n"].sum()
+    merged = dict(counts)
+    for k, n in totals.items():
+        merged[k] = int(merged.get(k, 0) + n)
+    return None, merged
+
+
+def _classified(chunk: pd.DataFrame, ban_batch: int | None) -> pd.DataFrame:
+    """A chunk's clicks tagged ``accepted``, or ``blocked`` with reason ``listed`` or ``banned``."""
+    listed = chunk["_listed"].eq(True)
+    out = chunk.drop(columns=["_listed"]).reset_index(drop=True)
+    listed = listed.reset_index(drop=True)
+    out["kind"] = "accepted"
+    out["reason"] = None
+    out["ban_batch"] = None
+    out.loc[listed, ["kind", "reason"]] = ["blocked", "listed"]
+    if ban_batch is not None:
+        late = ~listed & (out["batch_id"] >= ban_batch)
+        out.loc[late, ["kind", "reason"]] = ["blocked", "banned"]
+    return out[_OUT_COLUMNS]
+
+
 def gate_user_clicks(threshold: int):
-    """The state function for ``applyInPandasWithState``, closed over the ban threshold."""
+    """The state function for ``applyInPandasWithState``, closed over the ban threshold.
+
+    The user's clicks of one micro-batch arrive as Arrow-sized chunks. A first
+    pass finds the batch after which the user is banned (if any) from per-chunk
+    counts; a second pass tags each chunk and yields it at once, so no frame
+    of all the user's clicks is ever built, sorted or copied.
+    """
 
     def gate(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         user_id = key[0]
-        pdf = pd.concat(list(chunks), ignore_index=True)
+        parts = [c for c in chunks if len(c)]
         if state.exists:
             ban_batch, keys, values = state.get
             counts = dict(zip(keys or [], values or []))
         else:
             ban_batch, counts = None, {}
 
-        pdf = pdf.sort_values(["batch_id", "log_offset"], kind="stable")
-        listed = pdf["_listed"].eq(True)
-        out = pdf.drop(columns=["_listed"]).reset_index(drop=True)
-        out["kind"] = "accepted"
-        out["reason"] = None
-        out["ban_batch"] = None
-        out.loc[listed, ["kind", "reason"]] = ["blocked", "listed"]
-
-        live = ~listed
         new_ban = None
-        if ban_batch is not None:
-            late = live & (out["batch_id"] >= ban_batch)
-            out.loc[late, ["kind", "reason"]] = ["blocked", "banned"]
-        elif live.any():
-            clicks = out.loc[live, ["batch_id"]].assign(key=_count_key(out.loc[live, "day"], out.loc[live, "ad_id"]))
-            per_batch = clicks.groupby(["key", "batch_id"], sort=True).size().rename("n").reset_index()
-            per_batch["running"] = per_batch.groupby("key")["n"].cumsum() + per_batch["key"].map(counts).fillna(0)
-            reached = per_batch.loc[per_batch["running"] >= threshold, "batch_id"]
-            if len(reached):
-                new_ban = int(reached.min()) + 1
-                late = live & (out["batch_id"] >= new_ban)
-                out.loc[late, ["kind", "reason"]] = ["blocked", "banned"]
-                ban_batch, counts = new_ban, {}
-            else:
-                totals = per_batch.groupby("key")["n"].sum()
-                for k, n in totals.items():
-                    counts[k] = int(counts.get(k, 0) + n)
-
+        if ban_batch is None:
+            crossing, counts = _first_crossing(parts, counts, threshold)
+            if crossing is not None:
+                # The batch that reaches the threshold passes whole; the ban starts at the next.
+                new_ban = ban_batch = crossing + 1
         state.update((ban_batch, list(counts.keys()), [int(v) for v in counts.values()]))
+
+        for part in parts:
+            yield _classified(part, ban_batch)
         if new_ban is not None:
-            out = out.astype({"ban_batch": "object"})
-            out.loc[len(out)] = {c: None for c in out.columns} | {"kind": "ban", "user_id": user_id,
-                                                                   "ban_batch": new_ban}
-        yield out[_OUT_COLUMNS]
+            yield pd.DataFrame([{c: None for c in _OUT_COLUMNS} | {"kind": "ban", "user_id": user_id,
+                                                                     "ban_batch": new_ban}])[_OUT_COLUMNS]
 
     return gate
 
