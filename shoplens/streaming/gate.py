@@ -12,16 +12,18 @@ in order.
 
 The gate emits one row per click (``accepted``, or ``blocked`` with a reason)
 and one ``ban`` row when a user is newly banned. Its per-user work is a
-vectorised pandas count per (day, ad, batch) over that user's clicks of one
-micro-batch, chunk by chunk; the sources cap how many lines one micro-batch
+count per (day, ad, batch) over that user's clicks of one micro-batch, chunk
+by chunk; the sources cap how many lines one micro-batch
 takes, which bounds a hot user's share of a task.
 """
 
 from __future__ import annotations
 
 import sys
+from collections import Counter
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
@@ -44,58 +46,62 @@ _OUT_COLUMNS = ["kind", "reason", *CLICK_COLUMNS, "ban_batch"]
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def _count_key(day: pd.Series, ad: pd.Series) -> pd.Series:
-    return day.astype(str) + "|" + ad.astype(str)
+def _listed(chunk: pd.DataFrame) -> np.ndarray:
+    """Rows of a chunk whose user is on the list given before the stream."""
+    return chunk["_listed"].eq(True).to_numpy(dtype=bool, na_value=False)
 
 
-def _live(chunk: pd.DataFrame) -> pd.Series:
-    """Rows of a chunk whose user is not on the list given before the stream."""
-    return ~chunk["_listed"].eq(True)
+def _count_key(day, ad) -> str:
+    """The state key of a (day, ad) count; a missing day or ad is empty text, however pandas holds it."""
+    return ("" if pd.isna(day) else str(day)) + "|" + ("" if pd.isna(ad) else str(ad))
 
 
 def _first_crossing(chunks: list[pd.DataFrame], counts: dict[str, int], threshold: int) -> tuple[int | None, dict]:
     """The first batch after which some (day, ad) count reaches the threshold, and the counts after all chunks.
 
-    Only per-(day, ad, batch) sizes of each chunk are combined, so the work
-    beyond one pass over the rows is proportional to the distinct
-    (day, ad, batch) keys of the user's clicks, not to the clicks.
+    The user's clicks are first counted per (day, ad, batch), chunk by chunk;
+    the running counts then walk those few entries in batch order, so the
+    first entry that reaches the threshold is the earliest crossing. When even
+    the largest stored count plus every new click stays below the threshold,
+    the walk is skipped.
     """
-    sizes = []
+    live_rows = []
     for chunk in chunks:
-        live = _live(chunk)
+        live = ~_listed(chunk)
         if live.any():
-            part = chunk.loc[live, ["batch_id"]].assign(key=_count_key(chunk.loc[live, "day"],
-                                                                        chunk.loc[live, "ad_id"]))
-            sizes.append(part.groupby(["key", "batch_id"], sort=False).size().rename("n"))
-    if not sizes:
-        return None, counts
-    per_batch = pd.concat(sizes).groupby(level=["key", "batch_id"]).sum().reset_index().sort_values(
-        ["key", "batch_id"], kind="stable"
-    )
-    per_batch["running"] = per_batch.groupby("key")["n"].cumsum() + per_batch["key"].map(counts).fillna(0)
-    reached = per_batch.loc[per_batch["running"] >= threshold, "batch_id"]
-    if len(reached):
-        return int(reached.min()), {}
-    totals = per_batch.groupby("key")["n"].sum()
+            live_rows.append((chunk["day"].to_numpy()[live].tolist(), chunk["ad_id"].to_numpy()[live].tolist(),
+                              chunk["batch_id"].to_numpy()[live].tolist()))
     merged = dict(counts)
-    for k, n in totals.items():
-        merged[k] = int(merged.get(k, 0) + n)
+    if max(counts.values(), default=0) + sum(len(days) for days, _, _ in live_rows) < threshold:
+        per_key: Counter = Counter()
+        for days, ads, _ in live_rows:
+            per_key.update(zip(days, ads))
+        for (day, ad), n in per_key.items():
+            key = _count_key(day, ad)
+            merged[key] = merged.get(key, 0) + n
+        return None, merged
+    per_batch: Counter = Counter()
+    for days, ads, batches in live_rows:
+        per_batch.update(zip(days, ads, batches))
+    for (day, ad, batch), n in sorted(per_batch.items(), key=lambda entry: entry[0][2]):
+        key = _count_key(day, ad)
+        merged[key] = merged.get(key, 0) + n
+        if merged[key] >= threshold:
+            return int(batch), {}
     return None, merged
 
 
 def _classified(chunk: pd.DataFrame, ban_batch: int | None) -> pd.DataFrame:
     """A chunk's clicks tagged ``accepted``, or ``blocked`` with reason ``listed`` or ``banned``."""
-    listed = chunk["_listed"].eq(True)
-    out = chunk.drop(columns=["_listed"]).reset_index(drop=True)
-    listed = listed.reset_index(drop=True)
-    out["kind"] = "accepted"
-    out["reason"] = None
-    out["ban_batch"] = None
-    out.loc[listed, ["kind", "reason"]] = ["blocked", "listed"]
+    listed = _listed(chunk)
+    kind = np.where(listed, "blocked", "accepted").astype(object)
+    reason = np.where(listed, "listed", None).astype(object)
     if ban_batch is not None:
-        late = ~listed & (out["batch_id"] >= ban_batch)
-        out.loc[late, ["kind", "reason"]] = ["blocked", "banned"]
-    return out[_OUT_COLUMNS]
+        late = ~listed & (chunk["batch_id"].to_numpy() >= ban_batch)
+        kind[late] = "blocked"
+        reason[late] = "banned"
+    return pd.DataFrame({"kind": pd.Series(kind, index=chunk.index), "reason": pd.Series(reason, index=chunk.index),
+                         **{c: chunk[c] for c in CLICK_COLUMNS}, "ban_batch": None})
 
 
 def gate_user_clicks(threshold: int):
