@@ -6,6 +6,7 @@ cluster names in ``spark.checkpoint.dir``, which is shared by all executors.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,14 +41,19 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
 
     Read from ``spark.checkpoint.dir`` (or the folder already given to the
-    SparkContext). Raises when neither is set: a machine-local fallback would
-    break on a cluster, so callers (tests, the command line) set it explicitly.
+    SparkContext). When neither is set, a session in local mode (where this
+    machine runs every task) gets a fresh folder of its own; on a cluster a
+    machine-local folder would not be shared by the executors, so there the
+    setting is required.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder shared by all executors")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder shared by all executors")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="shoplens-checkpoints-"))
+        root = spark.sparkContext.getCheckpointDir()
     return root.rstrip("/")
 
 
