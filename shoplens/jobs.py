@@ -23,7 +23,7 @@ from shoplens.plans.report import run_offline_report
 from shoplens.session import materialize, new_work_path
 from shoplens.sources.sinks import ResultStore
 from shoplens.sources.tables import ShopTables
-from shoplens.streaming.app import AdStreamApp, ads_log_stream, replay
+from shoplens.streaming.app import AdStreamApp, ads_log_stream, blacklist_stream, replay
 
 TYPED_ACTIONS_TABLE = "user_visit_action_typed"
 
@@ -253,5 +253,5 @@ def ad_stream_app(spark: SparkSession, tables_dir: str, threshold: int = ads.DEF
     """Replay the click log through the streaming application; returns the daily totals it stored."""
     app = AdStreamApp(spark, new_work_path(spark, "ad_stream"), threshold=threshold)
     log = ads_log_stream(spark, tables_dir, file_glob="ads_log.parquet")
-    replay(app, log, _t(spark, tables_dir).blacklist)
+    replay(app, log, blacklist_stream(spark, tables_dir, file_glob="ad_blacklist.parquet"))
     return app.daily_totals()

@@ -31,7 +31,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shoplens.functions import ceil_div, minute_start
 from shoplens.plans import ads
 from shoplens.sources.sinks import KeyedStore
-from shoplens.sources.tables import ADS_LOG_SCHEMA
+from shoplens.sources.tables import ADS_LOG_SCHEMA, BLACKLIST_SCHEMA
 from shoplens.streaming.gate import GATE_SCHEMA, gate_clicks
 
 
@@ -57,6 +57,11 @@ def ads_log_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet
     return reader.parquet(folder)
 
 
+def blacklist_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet") -> DataFrame:
+    """The shared blacklist folder as a stream of its rows, so each micro-batch reads the users listed since the last."""
+    return spark.readStream.schema(BLACKLIST_SCHEMA).option("pathGlobFilter", file_glob).parquet(folder)
+
+
 def kafka_ads_log_stream(spark: SparkSession, servers: str, topic: str,
                          max_lines_per_trigger: int = DEFAULT_MAX_LINES_PER_TRIGGER) -> DataFrame:
     """The click topic as a stream of (log_offset, arrival_time, value); needs the Kafka connector.
@@ -109,7 +114,12 @@ class AdStreamApp:
     # ---- stage 1 ------------------------------------------------------------
 
     def start_gate(self, log: DataFrame, listed: DataFrame, trigger: dict | None = None) -> list[StreamingQuery]:
-        """Start the quarantine and the gate over a stream of (log_offset, arrival_time, value)."""
+        """Start the quarantine and the gate over a stream of (log_offset, arrival_time, value).
+
+        ``listed`` is the shared blacklist, best given as ``blacklist_stream``
+        so that users listed while the stream runs are read before the next
+        micro-batch; a static table is read as it stood at the start.
+        """
         trigger = trigger or {"processingTime": "2 seconds"}
         f = self.folders
         rejects = (

@@ -1,7 +1,8 @@
 """The blacklist gate: a stateful per-user filter on the click stream.
 
-Each user's state holds the batch from which the user is banned (if any) and,
-while not banned, the running count of the user's clicks per (event day, ad).
+Each user's state holds the batch from which the user is banned (if any),
+whether the user is on the shared blacklist, and, while neither, the running
+count of the user's clicks per (event day, ad).
 Within a Spark micro-batch, a user's clicks are judged by their 2-second
 ``batch_id``: every click of a batch passes while the user is not yet banned;
 the first batch after which some (day, ad) count reaches the threshold still
@@ -37,7 +38,7 @@ GATE_SCHEMA = (
     "kind string, reason string, log_offset bigint, arrival_time timestamp, ts timestamp, area string, "
     "city string, user_id string, ad_id string, day date, batch_id bigint, ban_batch bigint"
 )
-STATE_SCHEMA = "ban_batch bigint, count_keys array<string>, count_values array<bigint>"
+STATE_SCHEMA = "ban_batch bigint, listed boolean, count_keys array<string>, count_values array<bigint>"
 
 _OUT_COLUMNS = ["kind", "reason", *CLICK_COLUMNS, "ban_batch"]
 
@@ -91,9 +92,14 @@ def _first_crossing(chunks: list[pd.DataFrame], counts: dict[str, int], threshol
     return None, merged
 
 
-def _classified(chunk: pd.DataFrame, ban_batch: int | None) -> pd.DataFrame:
+def _marks(chunk: pd.DataFrame) -> np.ndarray:
+    """Rows of a chunk that list the user on the shared blacklist rather than record a click."""
+    return chunk["_mark"].eq(True).to_numpy(dtype=bool, na_value=False)
+
+
+def _classified(chunk: pd.DataFrame, ban_batch: int | None, user_listed: bool = False) -> pd.DataFrame:
     """A chunk's clicks tagged ``accepted``, or ``blocked`` with reason ``listed`` or ``banned``."""
-    listed = _listed(chunk)
+    listed = _listed(chunk) | user_listed
     kind = np.where(listed, "blocked", "accepted").astype(object)
     reason = np.where(listed, "listed", None).astype(object)
     if ban_batch is not None:
@@ -110,28 +116,40 @@ def gate_user_clicks(threshold: int):
     The user's clicks of one micro-batch arrive as Arrow-sized chunks. A first
     pass finds the batch after which the user is banned (if any) from per-chunk
     counts; a second pass tags each chunk and yields it at once, so no frame
-    of all the user's clicks is ever built, sorted or copied.
+    of all the user's clicks is ever built, sorted or copied. A listing of the
+    user on the shared blacklist (a mark row, or a click flagged as listed)
+    is kept in the state: from that micro-batch on, every click of the user is
+    blocked as ``listed`` and the user is never banned by the stream.
     """
 
     def gate(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         user_id = key[0]
-        parts = [c for c in chunks if len(c)]
+        parts, user_listed = [], False
+        for chunk in chunks:
+            marks = _marks(chunk)
+            user_listed = user_listed or bool(marks.any()) or bool(_listed(chunk).any())
+            clicks = chunk.loc[~marks] if marks.any() else chunk
+            if len(clicks):
+                parts.append(clicks)
         if state.exists:
-            ban_batch, keys, values = state.get
+            ban_batch, was_listed, keys, values = state.get
             counts = dict(zip(keys or [], values or []))
+            user_listed = user_listed or bool(was_listed)
         else:
             ban_batch, counts = None, {}
 
         new_ban = None
-        if ban_batch is None:
+        if user_listed:
+            counts = {}
+        elif ban_batch is None:
             crossing, counts = _first_crossing(parts, counts, threshold)
             if crossing is not None:
                 # The batch that reaches the threshold passes whole; the ban starts at the next.
                 new_ban = ban_batch = crossing + 1
-        state.update((ban_batch, list(counts.keys()), [int(v) for v in counts.values()]))
+        state.update((ban_batch, user_listed, list(counts.keys()), [int(v) for v in counts.values()]))
 
         for part in parts:
-            yield _classified(part, ban_batch)
+            yield _classified(part, ban_batch, user_listed)
         if new_ban is not None:
             yield pd.DataFrame([{c: None for c in _OUT_COLUMNS} | {"kind": "ban", "user_id": user_id,
                                                                      "ban_batch": new_ban}])[_OUT_COLUMNS]
@@ -142,11 +160,23 @@ def gate_user_clicks(threshold: int):
 def gate_clicks(clicks: DataFrame, listed: DataFrame, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
     """Run a stream of parsed clicks through the gate.
 
-    ``listed`` holds user ids banned from outside the stream (the shared
-    blacklist); it is joined to every micro-batch as it stands then.
+    ``listed`` is the shared blacklist of users banned from outside the
+    stream. As a stream of its rows (see ``blacklist_stream``), each
+    micro-batch reads the rows added since the last one, and a user listed
+    there is blocked from that micro-batch on. As a static table it is joined
+    to every micro-batch, which suits a list fixed for the stream's life.
     """
-    flags = listed.select("user_id").distinct().withColumn("_listed", F.lit(True))
-    flagged = clicks.join(bounded_broadcast(flags, MAX_LISTED_USERS), "user_id", "left")
-    return flagged.groupBy("user_id").applyInPandasWithState(
+    no_flag = F.lit(None).cast("boolean")
+    if listed.isStreaming:
+        marks = listed.where(F.col("user_id").isNotNull()).select(
+            *[F.col("user_id") if f.name == "user_id" else F.lit(None).cast(f.dataType).alias(f.name)
+              for f in clicks.schema.fields],
+            no_flag.alias("_listed"), F.lit(True).alias("_mark"),
+        )
+        rows = clicks.withColumn("_listed", no_flag).withColumn("_mark", no_flag).unionByName(marks)
+    else:
+        flags = listed.select("user_id").distinct().withColumn("_listed", F.lit(True))
+        rows = clicks.join(bounded_broadcast(flags, MAX_LISTED_USERS), "user_id", "left").withColumn("_mark", no_flag)
+    return rows.groupBy("user_id").applyInPandasWithState(
         gate_user_clicks(threshold), GATE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )

@@ -36,7 +36,7 @@ def _clicks(n, seed, batches=30):
         rows.append({
             "log_offset": i, "arrival_time": None, "ts": None, "area": "north", "city": "c1", "user_id": "7",
             "ad_id": str(rng.randrange(3)), "day": day0 + dt.timedelta(days=rng.randrange(2)),
-            "batch_id": batch, "_listed": None,
+            "batch_id": batch, "_listed": None, "_mark": None,
         })
     return pd.DataFrame(rows)
 
@@ -93,3 +93,16 @@ def test_listed_user_is_blocked_and_never_banned_again():
     clicks = _clicks(50, 9).assign(_listed=True)
     out = pd.concat(list(gate_user_clicks(1)(("7",), iter(_chunks(clicks, 8, 0)), MemoryState())))
     assert set(out["kind"]) == {"blocked"} and set(out["reason"]) == {"listed"}
+
+
+def test_listing_mid_stream_blocks_the_user_from_that_micro_batch_on():
+    clicks = _clicks(90, 12)
+    gate, state = gate_user_clicks(1000), MemoryState()
+    first, _ = _run(gate, state, _chunks(clicks[clicks["batch_id"] < 10], 7, 0))
+    mark = pd.DataFrame([{c: None for c in clicks.columns} | {"user_id": "7", "_mark": True}])
+    later = clicks[clicks["batch_id"] >= 10]
+    second = pd.concat(list(gate(("7",), iter(_chunks(later, 7, 1) + [mark]), state)))
+    third, bans = _run(gate, state, _chunks(later, 11, 2))
+    assert set(first.values()) == {"accepted"}
+    assert len(second) == len(later) and set(second["reason"]) == {"listed"}
+    assert set(third.values()) == {"blocked"} and bans == []

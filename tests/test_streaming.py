@@ -3,11 +3,12 @@
 import os
 import tempfile
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from shoplens.plans import ads
-from shoplens.streaming.app import AdStreamApp, ads_log_stream, replay
+from shoplens.streaming.app import AdStreamApp, ads_log_stream, blacklist_stream, replay
 
 THRESHOLD = 3
 
@@ -70,3 +71,40 @@ def test_stream_replay_with_restart_equals_batch(spark, data_dir, odd_log_parts)
     assert _multiset(rejects) == _multiset(ads.ad_log_rejects(log))
     assert app.watermarked_daily().count() > 0
 
+
+
+def test_users_listed_while_the_stream_runs_are_blocked_from_then_on(spark, data_dir, odd_log_parts):
+    _, parts = odd_log_parts
+    odd = os.path.join(data_dir, "odd")
+    log_folder, listed_folder = tempfile.mkdtemp(prefix="shoplens-log-"), tempfile.mkdtemp(prefix="shoplens-bl-")
+    listed_table = pq.read_table(os.path.join(odd, "ad_blacklist.parquet"))
+    pq.write_table(listed_table, os.path.join(listed_folder, "listed-0.parquet"))
+    listed = spark.read.parquet(os.path.join(odd, "ad_blacklist.parquet"))
+    log = spark.read.parquet(os.path.join(odd, "ads_log.parquet"))
+    clicks = ads.parse_ad_log(log)
+    accepted = ads.accepted_clicks(clicks, listed, THRESHOLD)
+
+    # A user with accepted clicks in both halves of the log, never banned, is listed half way.
+    later_offsets = {o for p in parts[2:] for o in p.column("log_offset").to_pylist()}
+    by_user = {}
+    for r in accepted.select("user_id", "log_offset").collect():
+        by_user.setdefault(r.user_id, []).append(r.log_offset)
+    user = sorted(u for u, offs in by_user.items()
+                  if any(o in later_offsets for o in offs) and any(o not in later_offsets for o in offs))[0]
+    late_clicks = {o for o in by_user[user] if o in later_offsets}
+
+    app = AdStreamApp(spark, tempfile.mkdtemp(prefix="shoplens-app-"), threshold=THRESHOLD)
+    for i in (0, 1):
+        _write_part(log_folder, i, parts[i])
+    replay(app, ads_log_stream(spark, log_folder, max_files_per_trigger=1), blacklist_stream(spark, listed_folder))
+    added = listed_table.slice(0, 1).set_column(0, "user_id", pa.array([user]))
+    pq.write_table(added, os.path.join(listed_folder, "listed-1.parquet"))
+    for i in (2, 3):
+        _write_part(log_folder, i, parts[i])
+    replay(app, ads_log_stream(spark, log_folder, max_files_per_trigger=1), blacklist_stream(spark, listed_folder))
+
+    got = {r.log_offset for r in app.accepted_clicks().select("log_offset").collect()}
+    want = {r.log_offset for r in accepted.select("log_offset").collect()} - late_clicks
+    assert late_clicks and got == want
+    newly_listed = app.blocked_clicks().where(f"user_id = '{user}'").select("log_offset", "reason").collect()
+    assert {r.log_offset for r in newly_listed} == late_clicks and {r.reason for r in newly_listed} == {"listed"}
