@@ -232,11 +232,23 @@ def ad_window_counts(accepted: DataFrame, window_ms: int = DEFAULT_WINDOW_MS,
     return windows_from_panes(panes, window_ms, slide_ms)
 
 
-def windows_from_panes(panes: DataFrame, window_ms: int = DEFAULT_WINDOW_MS,
-                       slide_ms: int = DEFAULT_SLIDE_MS) -> DataFrame:
-    """Sliding-window counts from per-(ad, pane) counts ``n``; pane k covers ``(k*slide - slide, k*slide]``."""
+def windows_of_panes(panes: DataFrame, window_ms: int = DEFAULT_WINDOW_MS,
+                     slide_ms: int = DEFAULT_SLIDE_MS) -> DataFrame:
+    """Each (ad, pane) row once for every window ``w`` (its end in slides) that contains the pane."""
     per_window = window_ms // slide_ms
-    spread = panes.select("ad_id", "n", F.explode(F.sequence("pane", F.col("pane") + (per_window - 1))).alias("w"))
+    return panes.withColumn("w", F.explode(F.sequence("pane", F.col("pane") + (per_window - 1))))
+
+
+def windows_from_panes(panes: DataFrame, window_ms: int = DEFAULT_WINDOW_MS,
+                       slide_ms: int = DEFAULT_SLIDE_MS, only: DataFrame | None = None) -> DataFrame:
+    """Sliding-window counts from per-(ad, pane) counts ``n``; pane k covers ``(k*slide - slide, k*slide]``.
+
+    ``only`` (ad_id, w) limits the result to those windows, e.g. the ones a
+    micro-batch touched.
+    """
+    spread = windows_of_panes(panes.select("ad_id", "pane", "n"), window_ms, slide_ms)
+    if only is not None:
+        spread = spread.join(only.select("ad_id", "w"), ["ad_id", "w"], "left_semi")
     counts = spread.groupBy("ad_id", "w").agg(F.sum("n").cast("bigint").alias("click_count"))
     end = F.timestamp_millis(F.col("w") * F.lit(slide_ms))
     return counts.select(

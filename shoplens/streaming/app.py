@@ -110,6 +110,7 @@ class AdStreamApp:
         self.top_ads_store = KeyedStore(spark, f.table("area_top_ads_json"), ["day", "area"], ["day"])
         self.pane_store = KeyedStore(spark, f.table("ad_panes"), ["ad_id", "minute", "pane"], ["day"])
         self.trend_store = KeyedStore(spark, f.table("ad_click_trend"), ["snapshot"])
+        self.window_store = KeyedStore(spark, f.table("ad_window_counts"), ["ad_id", "window_end"], ["day"])
 
     # ---- stage 1 ------------------------------------------------------------
 
@@ -202,9 +203,14 @@ class AdStreamApp:
         self.top_ads_store.upsert(top, version)
 
     def _publish_trend(self, changed: DataFrame, version: int) -> None:
-        """Upsert changed pane counts, then replace the trend snapshot as of the latest batch."""
-        self.pane_store.upsert(changed.drop("last_batch"), version)
-        last = changed.agg(F.max("last_batch")).first()[0]
+        """Upsert changed pane counts and the windows holding them, then replace the trend snapshot."""
+        changed = changed.persist()
+        try:
+            self.pane_store.upsert(changed.drop("last_batch"), version)
+            self._publish_windows(changed, version)
+            last = changed.agg(F.max("last_batch")).first()[0]
+        finally:
+            changed.unpersist()
         if last is None:
             return
         as_of = -(-((last + 1) * ads.BATCH_MILLIS) // self.slide_ms) * self.slide_ms
@@ -226,6 +232,33 @@ class AdStreamApp:
         )
         self.trend_store.upsert(rows.unionByName(marker), version)
 
+    def _publish_windows(self, changed: DataFrame, version: int) -> None:
+        """Recount every sliding window that holds a changed pane, from the stored panes, and upsert its count.
+
+        Counts only grow, so each stored value is the window's absolute count as
+        of this micro-batch. Panes are grouped in blocks of one window's length:
+        every pane a touched window holds lies in the changed pane's block or a
+        neighbouring one, so the stored panes are matched to the changed ones by
+        an equi-join on (ad, block), and only those blocks' days are read.
+        """
+        per_window = self.window_ms // self.slide_ms
+        touched = ads.windows_of_panes(changed.select("ad_id", "pane"), self.window_ms, self.slide_ms).select(
+            "ad_id", "w").distinct()
+        block = F.floor(F.col("pane") / F.lit(per_window))
+        blocks = changed.select("ad_id", F.explode(F.array(block - 1, block, block + 1)).alias("block")).distinct()
+        block_ms = per_window * self.slide_ms
+        # A block holds panes ((block * n - 1) * slide, (block * n + n - 1) * slide]; read every day it spans.
+        first_day = F.to_date(F.timestamp_millis(F.col("block") * F.lit(block_ms) - F.lit(self.slide_ms)))
+        last_day = F.to_date(F.timestamp_millis(F.col("block") * F.lit(block_ms) + F.lit(block_ms - self.slide_ms)))
+        days = [r[0] for r in blocks.select(F.explode(F.sequence(first_day, last_day))).distinct().collect()]
+        if not days:
+            return
+        stored = self.pane_store.raw().where(F.col("day").isin(days)).withColumn("block", block).join(
+            blocks, ["ad_id", "block"], "left_semi")
+        panes = self.pane_store.latest(stored).groupBy("ad_id", "pane").agg(F.sum("click_count").alias("n"))
+        counts = ads.windows_from_panes(panes, self.window_ms, self.slide_ms, only=touched)
+        self.window_store.upsert(counts.withColumn("day", F.to_date("window_end")), version)
+
     def trend(self) -> DataFrame:
         """The latest trend snapshot: clicks per (ad, minute) in the trailing window."""
         raw = self.trend_store.raw()
@@ -233,9 +266,8 @@ class AdStreamApp:
         return raw.join(newest, "snapshot").where(F.col("ad_id").isNotNull()).select("ad_id", "minute", "click_count")
 
     def window_counts(self) -> DataFrame:
-        """Accepted clicks per ad in every sliding window, from the stored pane counts."""
-        panes = self.pane_store.latest().groupBy("ad_id", "pane").agg(F.sum("click_count").alias("n"))
-        return ads.windows_from_panes(panes, self.window_ms, self.slide_ms)
+        """Accepted clicks per ad in every sliding window, as emitted to the window store."""
+        return self.window_store.latest().select("window_start", "window_end", "ad_id", "click_count")
 
     def daily_totals(self) -> DataFrame:
         return self.daily_store.latest().select("day", "area", "city", "ad_id", "click_count")
