@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import simhash
+from shoplens.llm import mixing, simhash
 
 
 def _documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -16,3 +16,8 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's SimHash and the group of near copies it belongs to."""
     found = simhash.near_duplicates(_documents(spark, tables_dir), shingle_words=3, max_bits=2)
     return found.select("doc_id", F.lpad(F.lower(F.hex("simhash")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words a mix of all sources by weight takes of every document."""
+    return mixing.words_taken(_documents(spark, tables_dir)).select("doc_id", "size", "source_size", "target", "taken", "source")
