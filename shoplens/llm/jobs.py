@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import mixing, simhash
+from shoplens.llm import mixing, secrets, simhash
 
 
 def _documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -21,3 +21,9 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words a mix of all sources by weight takes of every document."""
     return mixing.words_taken(_documents(spark, tables_dir)).select("doc_id", "size", "source_size", "target", "taken", "source")
+
+
+def secret_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Credentials in every document, with their places and how many look live."""
+    found = secrets.span_digest(secrets.scan(_documents(spark, tables_dir)))
+    return found.select("doc_id", "n_assign", "n_access", "n_hex", "base_sha256", F.col("places").alias("spans"), "n_live")
