@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import mixing, secrets, simhash
+from shoplens.llm import mixing, pieces, secrets, simhash
 
 
 def _documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -27,3 +27,8 @@ def secret_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Credentials in every document, with their places and how many look live."""
     found = secrets.span_digest(secrets.scan(_documents(spark, tables_dir)))
     return found.select("doc_id", "n_assign", "n_access", "n_hex", "base_sha256", F.col("places").alias("spans"), "n_live")
+
+
+def piece_encoding(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document as piece ids, and whether they decode to the same text."""
+    return pieces.encode_documents(_documents(spark, tables_dir)).select("doc_id", "n_ids", "ids", "restored")
