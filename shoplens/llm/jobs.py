@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import mixing, pieces, secrets, simhash
+from shoplens.llm import language, mixing, pieces, secrets, simhash
 
 
 def _documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -32,3 +32,9 @@ def secret_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 def piece_encoding(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document as piece ids, and whether they decode to the same text."""
     return pieces.encode_documents(_documents(spark, tables_dir)).select("doc_id", "n_ids", "ids", "restored")
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's language, how sure it is, and whether the document is accepted."""
+    return language.identify(_documents(spark, tables_dir), keep=("doc_id",)).select(
+        "doc_id", "language", "confidence", F.col("accepted").alias("kept"))

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoplens.llm.rows import content_key
 from shoplens.session import materialize
 
 # kind: pattern, group that holds the value, least characters of that group
@@ -113,7 +114,8 @@ def span_digest(scanned: DataFrame) -> DataFrame:
     def of_kind(rank: int) -> Column:
         return F.size(F.filter("spans", lambda s: s["rank"] == rank)).cast("long")
 
-    return scanned.select("*", *[of_kind(r).alias(f"n_{k}") for r, k in enumerate(BASE_KINDS)], F.sha2(_text(base), 256).alias("base_sha256"), _text(F.col("spans")).alias("places"),
+    return scanned.select("*", *[of_kind(r).alias(f"n_{k}") for r, k in enumerate(BASE_KINDS)],
+                          F.sha2(_text(base), 256).alias("base_sha256"), _text(F.col("spans")).alias("places"),
                           F.size(F.filter("spans", lambda s: s["live"])).cast("long").alias("n_live"))
 
 
@@ -133,18 +135,15 @@ def mask_live_secrets(docs: DataFrame, owner: str = "source", repository: str =
 
     A column n_chars is brought up to date where the text changes.
     """
-    columns = docs.columns
-    rows = docs.select(F.struct(*columns).alias("_doc"), F.col(owner).alias("owner"), F.col(repository).alias("repository"))
-    rows = materialize(with_candidates(rows, F.coalesce("_doc.text", F.lit(""))).withColumn(
-        "row_id", F.monotonically_increasing_id()), "secret_documents")
-    some = F.size("base") + F.size("bare") > 0
-    live = verdicts(rows.drop("_doc"), max_owners).select("row_id", F.filter("spans", lambda s: s["live"]).alias("spans"))
-    found = rows.where(some).select("row_id", "_doc").join(live.where(F.size("spans") > 0), "row_id", "left")
-    new = F.when(F.col("spans").isNotNull(), masked(F.col("_doc.text"), F.col("spans")))
-    changed = found.withColumn("_new", new)
-    kept = [F.col(f"_doc.`{c}`").alias(c) for c in columns]
-    updated = {"text": F.coalesce("_new", "_doc.text").alias("text")}
-    if "n_chars" in columns:
-        updated["n_chars"] = F.coalesce(F.length("_new").cast(docs.schema["n_chars"].dataType), "_doc.n_chars").alias("n_chars")
-    return rows.where(~some).select(*kept).unionByName(
-        changed.select(*[updated.get(c, k) for c, k in zip(columns, kept)]))
+    keyed = docs.withColumn("_key", content_key(docs))
+    found = keyed.select(F.col("_key").alias("row_id"), F.col(owner).alias("owner"), F.col(repository).alias("repository"),
+                         F.coalesce("text", F.lit("")).alias("_text"))
+    found = with_candidates(found, F.col("_text")).drop("_text").where(F.size("base") + F.size("bare") > 0)
+    found = materialize(found.dropDuplicates(["row_id"]), "secret_candidates")
+    live = verdicts(found, max_owners).select(F.col("row_id").alias("_key"), F.filter("spans", lambda s: s["live"]).alias("_spans"))
+    joined = keyed.join(live.where(F.size("_spans") > 0), "_key", "left")
+    joined = joined.withColumn("_new", F.when(F.col("_spans").isNotNull(), masked(F.col("text"), F.col("_spans"))))
+    new = {"text": F.coalesce("_new", "text").alias("text")}
+    if "n_chars" in docs.columns:
+        new["n_chars"] = F.coalesce(F.length("_new").cast(docs.schema["n_chars"].dataType), "n_chars").alias("n_chars")
+    return joined.select(*[new.get(c, F.col(f"`{c}`")) for c in docs.columns])

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.llm.components import connected_components
+from shoplens.llm.rows import content_key
 from shoplens.session import materialize
 
 SEED = 42
@@ -213,3 +214,12 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2,
     names = joined.groupBy("component").agg(F.min("first_id").alias("component_id"))
     named = joined.join(names, "component").select("simhash", "component_id")
     return found.join(named, "simhash", "left").select(F.col("_id").alias(id_column), "simhash", "component_id")
+
+
+def distinct_documents(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2, id_column: str = "doc_id") -> DataFrame:
+    """docs with one row left of each near-duplicate group: the one with the least id, nulls last."""
+    order = F.struct(F.col(id_column).isNull().alias("no_id"), F.col(id_column).alias("id"), content_key(docs).alias("key"))
+    keyed = docs.withColumn("_order", order)
+    groups = near_duplicates(keyed, shingle_words, max_bits, "_order")
+    first = groups.select(F.col("component_id.key").alias("_key")).distinct()
+    return keyed.withColumn("_key", F.col("_order.key")).join(first, "_key", "left_semi").dropDuplicates(["_key"]).select(*docs.columns)

@@ -70,3 +70,12 @@ def test_documents_with_odd_rows(spark):
     got = [(r.doc_id, r.component_id) for r in simhash.near_duplicates(docs).collect()]
     assert sorted(got, key=str) == sorted([(5, 2), (2, 2), (2, 2), (None, 2), (9, 8), (8, 8), (7, 7)], key=str)
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_one_document_of_each_group_stays(spark):
+    rows = [(5, "a b c d e"), (2, "A b c d e"), (2, "A b c d e"), (None, "a b c d e"), (None, None), (None, " "), (7, "other words are here")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "1 as key")
+    left = simhash.distinct_documents(docs)
+    assert left.columns == docs.columns
+    assert sorted(((r.doc_id, (r.text or " ").strip()) for r in left.collect()), key=str) == [(2, "A b c d e"), (7, "other words are here"), (None, "")]
+    assert simhash.distinct_documents(docs.limit(0)).count() == 0
