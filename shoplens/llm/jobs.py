@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import language, mixing, pieces, secrets, simhash
+from shoplens.llm import language, mixing, pieces, quality_rules, secrets, simhash
 
 
 def _documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -38,3 +38,10 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's language, how sure it is, and whether the document is accepted."""
     return language.identify(_documents(spark, tables_dir), keep=("doc_id",)).select(
         "doc_id", "language", "confidence", F.col("accepted").alias("kept"))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's measures and whether the quality rules keep it."""
+    found = quality_rules.judged(_documents(spark, tables_dir), report=quality_rules.BASE).select("doc_id", "quality.*")
+    failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
+    return found.select("doc_id", *quality_rules.BASE, failed.alias("base_failed"), "kept")
