@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import language, mixing, pieces, quality_rules, secrets, simhash
+from shoplens.llm import language, mixing, pieces, quality_model, quality_rules, secrets, simhash
 
 
 def _documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -45,3 +45,11 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = quality_rules.judged(_documents(spark, tables_dir), report=quality_rules.BASE).select("doc_id", "quality.*")
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     return found.select("doc_id", *quality_rules.BASE, failed.alias("base_failed"), "kept")
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's quality score, learned from two thirds of the ids; the others are held out."""
+    docs = _documents(spark, tables_dir).withColumn("held_out", F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1)
+    model = quality_model.train(docs.where("not held_out"), spark.read.parquet(f"{tables_dir}/labels.parquet"))
+    return docs.select("doc_id", "held_out", quality_model.scored(F.col("text"), model).alias("score")).withColumn(
+        "predicted", (F.col("score") >= 0.5).cast("int"))
