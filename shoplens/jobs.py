@@ -185,7 +185,7 @@ def ad_click_rejects_by_reason(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def ad_click_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ads.click_lines(_clicks(spark, tables_dir))
+    return ads.click_lines(ads.parse_ad_log(_t(spark, tables_dir).ads_log, keep_millis=True))
 
 
 def click_blacklist(spark: SparkSession, tables_dir: str, threshold: int = ads.DEFAULT_THRESHOLD) -> DataFrame:

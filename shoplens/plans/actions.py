@@ -17,8 +17,8 @@ TYPED_ACTION_SCHEMA = (
     "pay_category_ids array<string>, pay_product_ids array<string>, city_id bigint"
 )
 
-_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def _utc_wall_time(text: Column, session_time_zone: str) -> Column:

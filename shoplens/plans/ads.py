@@ -56,19 +56,21 @@ def _checked_lines(ads_log: DataFrame) -> DataFrame:
     f = _fields(F.col("value"))
     ts_text = F.get(f, 0)
     ms = ts_text.try_cast("bigint")
-    good_ts = ts_text.rlike(r"^-?[0-9]+$") & ms.isNotNull()
+    good_ts = ts_text.rlike(r"^-?[0-9]+\z") & ms.isNotNull()
     reason = F.when(F.size(f) < 5, F.lit("short")).when(~good_ts, F.lit("bad_ts"))
     return ads_log.select("log_offset", "arrival_time", "value", f.alias("_f"), ms.alias("_ms"), reason.alias("reason"))
 
 
-def parse_ad_log(ads_log: DataFrame) -> DataFrame:
+def parse_ad_log(ads_log: DataFrame, keep_millis: bool = False) -> DataFrame:
     """Good lines as typed clicks: ts, area, city, user and ad text, event day and micro-batch.
 
     A good line has at least five comma fields (after trailing empty fields are
     dropped) and an epoch-milliseconds first field; later fields are ignored and
-    quotes mean nothing. Redelivered lines stay separate rows.
+    quotes mean nothing. Redelivered lines stay separate rows. A first field
+    beyond what a timestamp can hold gives a null ts and day; ``keep_millis``
+    adds the number itself as column ``millis``.
     """
-    ms = F.when(F.abs(F.col("_ms")) <= _MAX_MILLIS, F.col("_ms"))
+    ms = F.when(F.col("_ms").between(-_MAX_MILLIS, _MAX_MILLIS), F.col("_ms"))
     return _checked_lines(ads_log).where(F.col("reason").isNull()).select(
         "log_offset",
         "arrival_time",
@@ -79,6 +81,7 @@ def parse_ad_log(ads_log: DataFrame) -> DataFrame:
         F.get("_f", 4).alias("ad_id"),
         epoch_millis_day(ms).alias("day"),
         batch_of("arrival_time").alias("batch_id"),
+        *([F.col("_ms").alias("millis")] if keep_millis else []),
     )
 
 
@@ -97,8 +100,8 @@ def ad_log_rejects_by_reason(rejects: DataFrame) -> DataFrame:
 
 
 def click_lines(clicks: DataFrame) -> DataFrame:
-    """Parsed clicks rendered back as ``ts,area,city,user_id,ad_id`` lines."""
-    value = F.concat_ws(",", F.unix_millis("ts").cast("string"), "area", "city", "user_id", "ad_id")
+    """Clicks parsed with ``keep_millis`` rendered back as ``ts,area,city,user_id,ad_id`` lines."""
+    value = F.concat_ws(",", F.col("millis").cast("string"), "area", "city", "user_id", "ad_id")
     return clicks.select("log_offset", value.alias("value"))
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from shoplens.functions import action_kind
 
-_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def strict_action_instant(c: str = "action_time") -> Column:
