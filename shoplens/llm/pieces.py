@@ -20,15 +20,21 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 SPACE = "▁"
 UNIGRAM, BPE = 1, 2
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = 1, 2, 3, 4, 5, 6
 UNKNOWN_PENALTY = 10.0
-CACHED = 400_000    # words and pairs whose result a task keeps
+# Ways to cut a text: letters from other characters, at spaces and line breaks, or not at all.
+RAISED = "²³¹¼½¾"  # signs that regular expressions count as letters
+CUTS = (rf"\n|{SPACE}*[^\W\d_{RAISED}]+|{SPACE}*(?:(?![{SPACE}\n])[\W\d_{RAISED}])+|{SPACE}+", rf"\n|{SPACE}*[^{SPACE}\n]+|{SPACE}+", r"(?s).+")
+CACHED = 300_000    # words and pairs whose result a task keeps
 CACHED_CHARS = 48
+ROWS_AT_ONCE = 256
 
 
 def default_model() -> str:
@@ -63,7 +69,7 @@ class PieceTransducer:
     """A model compiled for encoding and decoding. ``model`` is the content of a .model file."""
 
     def __init__(self, model: bytes):
-        self.ids, self.scores, self.texts, self.bytes = {}, {}, [], [-1] * 256
+        self.ids, self.scores, self.names, self.texts, self.bytes = {}, {}, [], [], [-1] * 256
         self.kind, self.unknown = UNIGRAM, 0
         spec = {}
         for field, value in _fields(model):
@@ -78,11 +84,11 @@ class PieceTransducer:
         if self.kind not in (UNIGRAM, BPE):
             raise ValueError("only unigram and BPE models have a shortest-path encoding")
         self.prefix = SPACE if spec.get(3, 1) else ""
-        self.longest = max(map(len, self.ids), default=1)
+        self.prefixes = {p[:i] for p in self.ids for i in range(1, len(p) + 1)}
         self.penalty = UNKNOWN_PENALTY - min(self.scores.values(), default=0.0)
-        # No piece runs on into a mark or holds a line break, so paths can be found between those places.
-        inner = any(SPACE in p.lstrip(SPACE) or ("\n" in p and len(p) > 1) for p in self.ids)
-        self.chunks = re.compile(r"(?s).+" if inner else f"\n|{SPACE}*[^{SPACE}\n]+|{SPACE}+").findall
+        # Paths are found between the places that no piece spans, by the finest way of cutting that fits the model.
+        cut = next(c for c in CUTS if all(len(re.findall(c, p)) == 1 for p in self.ids))
+        self.chunks = re.compile(cut).findall
         self.pairs, self.words = {}, {}
 
     def _add(self, piece: dict) -> None:
@@ -94,6 +100,7 @@ class PieceTransducer:
             self.bytes[int(text[3:-1], 16)] = len(self.texts)
         elif kind == UNKNOWN:
             self.unknown = len(self.texts)
+        self.names.append(text)
         self.texts.append({BYTE: lambda: bytes([int(text[3:-1], 16)]), CONTROL: lambda: b"", UNKNOWN: lambda: " ⁇ ".encode()}
                           .get(kind, lambda: text.replace(SPACE, " ").encode())())
 
@@ -108,45 +115,47 @@ class PieceTransducer:
             i = -best[1]
             parts[i:i + 2] = [parts[i] + parts[i + 1]]
 
-    def _weight(self, before: str | None, piece: str) -> float:
-        """Weight of a piece's arc behind the piece before it; None stands for the start and for bytes."""
-        if self.kind == UNIGRAM:
-            return -self.scores[piece]
-        if before is None:
-            before = ""
-        key = (before, piece)
+    def _fits(self, before: int, piece: int, text: str) -> bool:
+        """Whether a piece may follow another one (-1: the start, or bytes) in a BPE encoding."""
+        key = before << 32 | piece
         fits = self.pairs.get(key)
         if fits is None:
             if len(self.pairs) >= CACHED:
                 self.pairs.clear()
-            fits = self.pairs[key] = self._merged(before + piece) == [p for p in key if p]
-        return 0.0 if fits else math.inf
+            parts = [self.names[before], text] if before >= 0 else [text]
+            fits = self.pairs[key] = self._merged("".join(parts)) == parts
+        return fits
 
     def shortest_path(self, text: str) -> list[int]:
         """Piece ids along the least-weight path over normalised text."""
-        n = len(text)
-        cost, last = [0.0] + [math.inf] * n, [None] * (n + 1)
-        for end in range(1, n + 1):
-            for start in range(max(0, end - self.longest), end):
+        n, ids, prefixes, bpe = len(text), self.ids, self.prefixes, self.kind == BPE
+        cost, last = [0.0] + [math.inf] * n, [-1] * (n + 1)
+        for start in range(n):
+            for end in range(start + 1, n + 1):
                 piece = text[start:end]
-                if piece in self.ids and cost[start] < cost[end]:
-                    total = cost[start] + self._weight(last[start], piece)
+                if piece not in prefixes:
+                    break
+                arc = ids.get(piece)
+                if arc is None:
+                    continue
+                if not bpe:
+                    total = cost[start] - self.scores[piece]
                     if total < cost[end]:
-                        cost[end], last[end] = total, piece
-                        if self.kind == BPE:
-                            break
-            if text[end - 1] not in self.ids and cost[end] == math.inf:
-                cost[end] = cost[end - 1] + (self.penalty if self.kind == UNIGRAM else 0.0)
-        ids, end = [], n
+                        cost[end], last[end] = total, arc
+                elif cost[end] and self._fits(last[start], arc, piece):
+                    cost[end], last[end] = 0.0, arc
+            if text[start] not in ids:
+                cost[start + 1] = cost[start] + (0.0 if bpe else self.penalty)
+        path, end = [], n
         while end:
-            if last[end] is not None:
-                ids.append(self.ids[last[end]])
-                end -= len(last[end])
+            if last[end] >= 0:
+                path.append(last[end])
+                end -= len(self.names[last[end]])
             else:
                 end -= 1
                 spelled = [self.bytes[b] for b in text[end].encode("utf-8", "surrogatepass")]
-                ids += [self.unknown] if -1 in spelled else spelled[::-1]
-        return ids[::-1]
+                path += [self.unknown] if -1 in spelled else spelled[::-1]
+        return path[::-1]
 
     def encode(self, text: str | None) -> np.ndarray:
         """Ids of a text; none for a null or empty one."""
@@ -175,19 +184,6 @@ def _model(path: str | None) -> bytes:
         return f.read()
 
 
-def encoded(text: Column, model_path: str | None = None) -> Column:
-    """array<int> of piece ids; an empty array for a null or empty text."""
-    model = _model(model_path)
-
-    @F.pandas_udf("array<int>")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        transducer = PieceTransducer(model)
-        for texts in batches:
-            yield pd.Series([transducer.encode(t) for t in texts], dtype=object)
-
-    return encode(text)
-
-
 def decoded(ids: Column, model_path: str | None = None) -> Column:
     """The texts that arrays of piece ids spell; null for a null array."""
     model = _model(model_path)
@@ -208,6 +204,21 @@ def encode_documents(docs: DataFrame, model_path: str | None = None, text: str =
     a text that holds the space mark itself comes back with a space instead.
     Columns of docs with these names are replaced.
     """
-    docs = docs.withColumn("ids", encoded(F.col(text), model_path))
-    return docs.withColumn("n_ids", F.size("ids")).withColumn(
-        "restored", decoded(F.col("ids"), model_path) == F.coalesce(text, F.lit("")))
+    model, own = _model(model_path), ("ids", "n_ids", "restored")
+    docs = docs.drop(*own)
+    schema = T.StructType(docs.schema.fields + [T.StructField("ids", T.ArrayType(T.IntegerType())), T.StructField("n_ids", T.IntegerType()),
+                                                T.StructField("restored", T.BooleanType())])
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        transducer = PieceTransducer(model)
+        for batch in batches:
+            for at in range(0, len(batch), ROWS_AT_ONCE):
+                part = batch.slice(at, ROWS_AT_ONCE)
+                texts = [t or "" for t in part.column(text).to_pylist()]
+                ids = [transducer.encode(t) for t in texts]
+                ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+                restored = [transducer.decode(i.tolist()) == t for i, t in zip(ids, texts)]
+                new = [pa.ListArray.from_arrays(ends, np.concatenate(ids)), pa.array(np.diff(ends)), pa.array(restored)]
+                yield pa.RecordBatch.from_arrays([*part.columns, *new], names=[*part.schema.names, *own])
+
+    return docs.mapInArrow(encode, schema)

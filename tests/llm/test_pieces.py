@@ -63,7 +63,8 @@ def test_unigram_path_is_the_likeliest(both):
 
 def test_documents_round_trip(spark):
     docs = spark.createDataFrame([(i, t) for i, t in enumerate([None, *TEXTS])], "doc_id long, text string").withColumn("ids", F.lit("x"))
-    rows = pieces.encode_documents(docs).collect()
+    rows = pieces.encode_documents(docs).withColumn("again", pieces.decoded(F.col("ids"))).collect()
     assert len(rows) == len(TEXTS) + 1
+    assert all(r.again == (r.text or "").replace(pieces.SPACE, " ") for r in rows)
     assert all(r.restored == (pieces.SPACE not in (r.text or "")) and r.n_ids == len(r.ids) for r in rows)
     assert pieces.encode_documents(docs.limit(0)).count() == 0
