@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import language, mixing, pieces, quality_model, quality_rules, secrets, simhash
+from shoplens.llm import html_text, language, mixing, pieces, quality_model, quality_rules, secrets, simhash
 
 
 def _documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -53,3 +53,9 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = quality_model.train(docs.where("not held_out"), spark.read.parquet(f"{tables_dir}/labels.parquet"))
     return docs.select("doc_id", "held_out", quality_model.scored(F.col("text"), model).alias("score")).withColumn(
         "predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    found = html_text.main_texts(spark.read.parquet(f"{tables_dir}/pages.parquet"))
+    return found.select("page_id", "url", F.col("main_text").alias("text"), F.length("main_text").cast("long").alias("n_chars"))
