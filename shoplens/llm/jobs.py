@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import html_text, language, mixing, pieces, quality_model, quality_rules, secrets, simhash
+from shoplens.llm import html_text, language, mixing, passages, pieces, quality_model, quality_rules, secrets, simhash
 
 
 def _documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -59,3 +59,8 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of every web page."""
     found = html_text.main_texts(spark.read.parquet(f"{tables_dir}/pages.parquet"))
     return found.select("page_id", "url", F.col("main_text").alias("text"), F.length("main_text").cast("long").alias("n_chars"))
+
+
+def shared_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passages that more than one document has, with the first document of each cluster."""
+    return passages.repeated_passages(_documents(spark, tables_dir))
