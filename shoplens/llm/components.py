@@ -42,9 +42,8 @@ def connected_components(edges: DataFrame, name: str = "components") -> DataFram
     edges = materialize(edges, name)
     state = None
     while True:
-        found = edges.agg(F.count("*").alias("n"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)")).alias("h"),
-                          F.countDistinct("a").alias("nodes")).first()
-        # Done when every node has one link, to a root that hangs on nothing, and a round changes nothing.
+        # Done when a round changes nothing: then every node hangs on its root.
+        found = edges.agg(F.count("*").alias("n"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)")).alias("h")).first()
         if found["n"] == 0 or (found["n"], found["h"]) == state:
             break
         state = (found["n"], found["h"])
