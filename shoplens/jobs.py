@@ -19,19 +19,27 @@ from shoplens.plans import cohort as coh
 from shoplens.plans import conversion as conv
 from shoplens.plans import sessions
 from shoplens.plans.conditions import parse_task_conditions, rejected_task_conditions
-from shoplens.plans.report import run_offline_report
+from shoplens.plans.report import (
+    AREA_TABLE, CATEGORY_TABLE, CONVERSION_TABLE, NAMED_AREA_TABLE, SESSION_TABLE, conversion_result, run_offline_report,
+)
 from shoplens.session import materialize, new_work_path
-from shoplens.sources.sinks import ResultStore
+from shoplens.sources.sinks import ResultStore, write_lines
 from shoplens.sources.tables import ShopTables
 from shoplens.streaming.app import AdStreamApp, ads_log_stream, blacklist_stream, replay
 
 TYPED_ACTIONS_TABLE = "user_visit_action_typed"
+REJECTED_LINES_TABLE = "ads_log_rejects"
 
 
 def _t(spark: SparkSession, tables_dir: str) -> ShopTables:
     return ShopTables(spark, tables_dir)
 
 
+def _results(spark: SparkSession) -> ResultStore:
+    """Where jobs put their result tables: the session's catalog, over fresh folders of the shared work folder."""
+    return ResultStore(spark, location_root=new_work_path(spark, "results"))
+
+
 # ---- the action log -------------------------------------------------------
 
 def visit_action_load(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -98,16 +106,20 @@ def category_session_clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def top_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = _t(spark, tables_dir)
-    return cat.top_categories(coh.cohort_actions(t.actions, t.users, t.tasks))
+    """Each task's top ten categories, inserted into the emptied result table and read back."""
+    t, store = _t(spark, tables_dir), _results(spark)
+    store.truncate_insert(cat.top_categories(coh.cohort_actions(t.actions, t.users, t.tasks)), CATEGORY_TABLE)
+    return store.read(CATEGORY_TABLE)
 
 
 def top_category_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = _t(spark, tables_dir)
-    # The cohort is aggregated once and kept, so both rankings read the small aggregate.
-    counts = materialize(cat.category_session_counts(coh.cohort_actions(t.actions, t.users, t.tasks)),
-                         "category_session_counts")
-    return cat.top_sessions_from_counts(counts, cat.top_categories_from_counts(counts))
+    """The top ten sessions of each task's top categories, inserted into the emptied result table and read back."""
+    t, store = _t(spark, tables_dir), _results(spark)
+    cohort = coh.cohort_actions(t.actions, t.users, t.tasks)
+    # The few top categories are found first, so only clicks on them are counted and shuffled by session.
+    categories = materialize(cat.top_categories(cohort), "top_categories")
+    store.truncate_insert(cat.top_category_sessions(cohort, categories), SESSION_TABLE)
+    return store.read(SESSION_TABLE)
 
 
 # ---- page flow ------------------------------------------------------------
@@ -130,8 +142,12 @@ def page_jump_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def page_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each task's conversion rates; their percent texts are inserted into the emptied result table."""
     t = _t(spark, tables_dir)
-    return conv.page_conversion(coh.cohort_actions(t.actions, t.users, t.tasks), parse_task_conditions(t.tasks))
+    cohort = coh.cohort_actions(t.actions, t.users, t.tasks)
+    rates = materialize(conv.page_conversion(cohort, parse_task_conditions(t.tasks)), "page_conversion")
+    _results(spark).truncate_insert(conversion_result(rates), CONVERSION_TABLE)
+    return rates
 
 
 # ---- areas ----------------------------------------------------------------
@@ -147,13 +163,17 @@ def area_product_city_remark(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def area_top_products(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = _t(spark, tables_dir)
-    return areas.area_top_products(t.actions, t.cities)
+    """The top products of each area, written to a result table that replaces the last one, and read back."""
+    t, store = _t(spark, tables_dir), _results(spark)
+    store.replace(areas.area_top_products(t.actions, t.cities), AREA_TABLE)
+    return store.read(AREA_TABLE)
 
 
 def area_top_products_named(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = _t(spark, tables_dir)
-    return areas.area_top_products_named(t.actions, t.cities, t.products)
+    """The named top products of each area, written to a result table that replaces the last one, and read back."""
+    t, store = _t(spark, tables_dir), _results(spark)
+    store.replace(areas.area_top_products_named(t.actions, t.cities, t.products), NAMED_AREA_TABLE)
+    return store.read(NAMED_AREA_TABLE)
 
 
 def offline_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -176,7 +196,10 @@ def ad_log_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ad_log_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ads.ad_log_rejects(_t(spark, tables_dir).ads_log)
+    """Click-log lines that do not parse, written to a quarantine table and read back."""
+    store = _results(spark)
+    store.replace(ads.ad_log_rejects(_t(spark, tables_dir).ads_log), REJECTED_LINES_TABLE)
+    return store.read(REJECTED_LINES_TABLE)
 
 
 def ad_click_rejects_by_reason(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -185,7 +208,10 @@ def ad_click_rejects_by_reason(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def ad_click_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ads.click_lines(ads.parse_ad_log(_t(spark, tables_dir).ads_log, keep_millis=True))
+    """Parsed clicks as lines again, published to a new text folder of the shared work folder."""
+    lines = ads.click_lines(ads.parse_ad_log(_t(spark, tables_dir).ads_log, keep_millis=True))
+    write_lines(lines, "value", new_work_path(spark, "click_lines"))
+    return lines
 
 
 def click_blacklist(spark: SparkSession, tables_dir: str, threshold: int = ads.DEFAULT_THRESHOLD) -> DataFrame:

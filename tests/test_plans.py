@@ -8,12 +8,36 @@ import pytest
 
 from shoplens import jobs
 from shoplens.catalog import JOBS
+from shoplens.plans import ads, areas, categories, cohort, conditions, conversion
+from shoplens.sources.tables import ShopTables
 
 # Jobs that run whole applications or write tables are checked elsewhere.
 APPLICATIONS = {"offline_report", "ad_stream_app", "visit_action_load"}
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
 
 
+
+def _cohort(t):
+    return cohort.cohort_actions(t.actions, t.users, t.tasks)
+
+
+# Jobs that write their result and read it back: the query whose rows they write.
+WRITTEN = {
+    "top_categories": lambda t: categories.top_categories(_cohort(t)),
+    "top_category_sessions": lambda t: categories.top_category_sessions(_cohort(t), categories.top_categories(_cohort(t))),
+    "page_conversion": lambda t: conversion.page_conversion(_cohort(t), conditions.parse_task_conditions(t.tasks)),
+    "area_top_products": lambda t: areas.area_top_products(t.actions, t.cities),
+    "area_top_products_named": lambda t: areas.area_top_products_named(t.actions, t.cities, t.products),
+    "ad_log_rejects": lambda t: ads.ad_log_rejects(t.ads_log),
+}
+
+
+def job_plan(spark, name, tables_dir) -> str:
+    if name in WRITTEN:
+        return plan_text(WRITTEN[name](ShopTables(spark, tables_dir)))
+    return plan_text(JOBS[name](spark, tables_dir))
+
+
 def plan_text(df) -> str:
     buf = io.StringIO()
     with contextlib.redirect_stdout(buf):
@@ -28,7 +52,7 @@ def odd(data_dir):
 
 @pytest.mark.parametrize("name", sorted(set(JOBS) - APPLICATIONS))
 def test_batch_plans_stay_in_the_jvm_and_never_form_all_pairs(spark, odd, name):
-    text = plan_text(JOBS[name](spark, odd))
+    text = job_plan(spark, name, odd)
     assert "CartesianProduct" not in text
     for node in PYTHON_NODES:
         assert node not in text, node
@@ -36,7 +60,7 @@ def test_batch_plans_stay_in_the_jvm_and_never_form_all_pairs(spark, odd, name):
 
 @pytest.mark.parametrize("name", ["top_categories", "top_category_sessions", "area_top_products", "area_top_ads"])
 def test_per_group_top_k_is_cut_before_the_shuffle(spark, odd, name):
-    assert "WindowGroupLimit" in plan_text(JOBS[name](spark, odd))
+    assert "WindowGroupLimit" in job_plan(spark, name, odd)
 
 
 def test_scans_read_only_the_columns_they_need(spark, odd):
