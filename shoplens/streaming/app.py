@@ -109,7 +109,7 @@ class AdStreamApp:
                                            ["day"])
         self.top_ads_store = KeyedStore(spark, f.table("area_top_ads_json"), ["day", "area"], ["day"])
         self.pane_store = KeyedStore(spark, f.table("ad_panes"), ["ad_id", "minute", "pane"], ["day"])
-        self.trend_store = KeyedStore(spark, f.table("ad_click_trend"), ["snapshot"])
+        self.trend_store = KeyedStore(spark, f.table("ad_click_trend"), ["snapshot", "ad_id", "minute"])
         self.window_store = KeyedStore(spark, f.table("ad_window_counts"), ["ad_id", "window_end"], ["day"])
 
     # ---- stage 1 ------------------------------------------------------------
@@ -152,15 +152,14 @@ class AdStreamApp:
 
     # ---- stage 2 ------------------------------------------------------------
 
-    def _accepted_stream(self) -> DataFrame:
-        gate = self.spark.readStream.schema(GATE_SCHEMA).parquet(self.folders.table("gate"))
-        return gate.where(F.col("kind") == "accepted").select(*ads.CLICK_COLUMNS)
+    def _gate_stream(self) -> DataFrame:
+        return self.spark.readStream.schema(GATE_SCHEMA).parquet(self.folders.table("gate"))
 
     def start_statistics(self, trigger: dict | None = None) -> list[StreamingQuery]:
         """Start the running totals, the top ads per area and the trend snapshot."""
         trigger = trigger or {"processingTime": "2 seconds"}
         f = self.folders
-        accepted = self._accepted_stream()
+        accepted = self._gate_stream().where(F.col("kind") == "accepted").select(*ads.CLICK_COLUMNS)
 
         def start(df: DataFrame, name: str, fn) -> StreamingQuery:
             return (df.writeStream.outputMode("update").foreachBatch(fn)
@@ -169,10 +168,11 @@ class AdStreamApp:
         daily = accepted.groupBy("day", "area", "city", "ad_id").agg(F.count(F.lit(1)).alias("click_count"))
         user_daily = accepted.groupBy("day", "user_id", "ad_id").agg(F.count(F.lit(1)).alias("click_count"))
         # The pane's UTC day only partitions the stored panes, so a trend reads just the days of its window.
-        panes = accepted.groupBy(
+        # Blocked clicks count for nothing but move the trend's window on.
+        panes = self._gate_stream().where(F.col("kind") != "ban").groupBy(
             "ad_id", minute_start("ts").alias("minute"), ceil_div(F.unix_millis("ts"), self.slide_ms).alias("pane"),
             F.to_date(minute_start("ts")).alias("day"),
-        ).agg(F.count(F.lit(1)).alias("click_count"), F.max("batch_id").alias("last_batch"))
+        ).agg(F.count_if(F.col("kind") == "accepted").alias("click_count"), F.max("batch_id").alias("last_batch"))
         watermarked = (
             accepted.withWatermark("ts", f"{self.lateness_ms} milliseconds")
             .groupBy(F.window("ts", "1 day").alias("w"), "area", "city", "ad_id")
@@ -203,34 +203,40 @@ class AdStreamApp:
         self.top_ads_store.upsert(top, version)
 
     def _publish_trend(self, changed: DataFrame, version: int) -> None:
-        """Upsert changed pane counts and the windows holding them, then replace the trend snapshot."""
+        """Upsert changed pane counts and the windows holding them, then replace the trend snapshot.
+
+        The snapshot's window ends with the last micro-batch that any click came in, accepted or blocked.
+        """
         changed = changed.persist()
         try:
-            self.pane_store.upsert(changed.drop("last_batch"), version)
-            self._publish_windows(changed, version)
+            clicked = changed.where(F.col("click_count") > 0)
+            self.pane_store.upsert(clicked.drop("last_batch"), version)
+            self._publish_windows(clicked, version)
             last = changed.agg(F.max("last_batch")).first()[0]
         finally:
             changed.unpersist()
         if last is None:
             return
         as_of = -(-((last + 1) * ads.BATCH_MILLIS) // self.slide_ms) * self.slide_ms
-        first_pane, last_pane = (as_of - self.window_ms) // self.slide_ms + 1, as_of // self.slide_ms
-        first_day = F.to_date(F.timestamp_millis(F.lit((first_pane - 1) * self.slide_ms)))
-        last_day = F.to_date(F.timestamp_millis(F.lit(last_pane * self.slide_ms)))
-        raw = self.pane_store.raw().where(F.col("day").between(first_day, last_day)
-                                          & F.col("pane").between(first_pane, last_pane))
-        snapshot = (
-            self.pane_store.latest(raw).groupBy("ad_id", "minute")
-            .agg(F.sum("click_count").cast("bigint").alias("click_count"))
-        )
-        # One row per (snapshot, ad, minute); an empty snapshot is written as a single marker row.
-        rows = snapshot.select(F.lit(version).alias("snapshot"), F.lit(as_of).alias("as_of_ms"),
-                               "ad_id", "minute", "click_count")
-        marker = self.spark.createDataFrame(
+        # One row per (snapshot, ad, minute), and a marker row that stands for the snapshot even when it is empty.
+        rows = self.spark.createDataFrame(
             [(version, as_of, None, None, None)],
             "snapshot long, as_of_ms long, ad_id string, minute timestamp, click_count long",
         )
-        self.trend_store.upsert(rows.unionByName(marker), version)
+        panes = self.pane_store.raw()
+        if panes is not None:  # there is an accepted click
+            rows = rows.unionByName(self._clicks_in_window(panes, as_of).select(
+                F.lit(version).alias("snapshot"), F.lit(as_of).alias("as_of_ms"), "ad_id", "minute", "click_count"))
+        self.trend_store.upsert(rows, version)
+
+    def _clicks_in_window(self, panes: DataFrame, as_of: int) -> DataFrame:
+        """Clicks per (ad, minute) in the window that ends at ``as_of``, from the newest version of its panes."""
+        first_pane, last_pane = (as_of - self.window_ms) // self.slide_ms + 1, as_of // self.slide_ms
+        first_day = F.to_date(F.timestamp_millis(F.lit((first_pane - 1) * self.slide_ms)))
+        last_day = F.to_date(F.timestamp_millis(F.lit(last_pane * self.slide_ms)))
+        inside = panes.where(F.col("day").between(first_day, last_day) & F.col("pane").between(first_pane, last_pane))
+        return self.pane_store.latest(inside).groupBy("ad_id", "minute").agg(
+            F.sum("click_count").cast("bigint").alias("click_count"))
 
     def _publish_windows(self, changed: DataFrame, version: int) -> None:
         """Recount every sliding window that holds a changed pane, from the stored panes, and upsert its count.
@@ -262,8 +268,9 @@ class AdStreamApp:
     def trend(self) -> DataFrame:
         """The latest trend snapshot: clicks per (ad, minute) in the trailing window."""
         raw = self.trend_store.raw()
-        newest = raw.agg(F.max("snapshot").alias("snapshot"))
-        return raw.join(newest, "snapshot").where(F.col("ad_id").isNotNull()).select("ad_id", "minute", "click_count")
+        newest = raw.join(raw.agg(F.max("snapshot").alias("snapshot")), "snapshot")
+        # A retried micro-batch stores its snapshot again; the store's keys make one of the two.
+        return self.trend_store.latest(newest).where(F.col("minute").isNotNull()).select("ad_id", "minute", "click_count")
 
     def window_counts(self) -> DataFrame:
         """Accepted clicks per ad in every sliding window, as emitted to the window store."""

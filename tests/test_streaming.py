@@ -1,5 +1,6 @@
 """The streaming application, replayed in several micro-batches with a restart, equals the batch jobs."""
 
+import datetime as dt
 import os
 import tempfile
 
@@ -62,7 +63,7 @@ def test_stream_replay_with_restart_equals_batch(spark, data_dir, odd_log_parts)
     assert _multiset(app.user_daily_totals()) == _multiset(ads.user_ad_daily_clicks(accepted))
     top = ads.area_top_ads_json(ads.area_top_ads(ads.area_ad_daily_clicks(daily)))
     assert _multiset(app.top_ads_json()) == _multiset(top)
-    as_of = ads.trend_as_of_millis(accepted, 4000)
+    as_of = ads.trend_as_of_millis(clicks, 4000)
     trend = ads.ad_click_trend(accepted, as_of, 60 * 60 * 1000)
     assert _multiset(app.trend()) == _multiset(trend)
     windows, batch_windows = app.window_counts(), ads.ad_window_counts(accepted, 60 * 60 * 1000, 4000)
@@ -72,6 +73,23 @@ def test_stream_replay_with_restart_equals_batch(spark, data_dir, odd_log_parts)
     assert app.watermarked_daily().count() > 0
 
 
+def test_trend_survives_a_retry_and_moves_on_with_blocked_clicks(spark):
+    app = AdStreamApp(spark, tempfile.mkdtemp(prefix="shoplens-app-"), window_ms=8000, slide_ms=4000)
+    schema = "ad_id string, minute timestamp, pane long, day date, click_count long, last_batch long"
+    start = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+
+    def batch(clicks, pane, last_batch):
+        return spark.createDataFrame([("7", start, pane, start.date(), clicks, last_batch)], schema)
+
+    app._publish_trend(batch(0, 1, 1), 0)
+    assert app.trend().collect() == []
+    for _ in range(2):
+        app._publish_trend(batch(5, 1, 1), 1)
+    assert [(r.ad_id, r.click_count) for r in app.trend().collect()] == [("7", 5)]
+    # Only blocked clicks arrive, much later: the window has left the five behind.
+    app._publish_trend(batch(0, 50, 99), 2)
+    assert app.trend().collect() == []
+
 
 def test_users_listed_while_the_stream_runs_are_blocked_from_then_on(spark, data_dir, odd_log_parts):
     _, parts = odd_log_parts
