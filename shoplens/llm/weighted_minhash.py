@@ -57,17 +57,20 @@ def fingerprints(docs: DataFrame, key: list[str], text: str = "text", samples: i
     docs are already partitioned by columns of the key, nothing is shuffled.
     """
     words = docs.select(*key, F.explode(F.split(F.coalesce(text, F.lit("")), SPACES)).alias("_word"))
-    # An empty word keeps the document in the table and never beats a real one.
-    weights = words.groupBy(*key, F.when(F.col("_word") != "", F.xxhash64("_word")).alias("_word")).agg(F.log(F.count("*")).alias("_log"))
+    # An empty word keeps the document in the table; its weight is null, and so are its entries, which no minimum takes.
+    weights = words.groupBy(*key, F.when(F.col("_word") != "", F.xxhash64("_word")).alias("_word")).agg(
+        F.count("*").alias("_n")).select(*key, "_word", F.when(F.col("_word").isNotNull(), F.log("_n")).alias("_log"))
     r = _gamma_quantiles()
     tables = [F.array(*map(F.lit, x.tolist())) for x in (r, np.log(r))]
     # A few samples a row: one aggregation of all samples would be too long a method for the JVM to compile.
     rows = weights.select("*", F.explode(F.array(*map(F.lit, range(0, samples, AT_ONCE)))).alias("_first"))
-    codes = [F.min(F.when(F.col("_word").isNotNull(), sample_code(F.col("_word"), F.col("_log"), F.col("_first") + i, *tables)))
-             for i in range(AT_ONCE)]
+    # As columns of their own and free of conditions, entries have their repeated parts (the hash, the step) computed once.
+    entries = rows.select(*key, "_first", *[sample_code(F.col("_word"), F.col("_log"), F.col("_first") + i, *tables).alias(f"_entry{i}")
+                                            for i in range(AT_ONCE)])
+    codes = [F.min(f"_entry{i}") for i in range(AT_ONCE)]
     mask = (1 << 4 * DIGITS) - 1
     parts = [F.lpad(F.lower(F.hex(F.coalesce(c.bitwiseAND(mask), F.lit(0)))), DIGITS, "0") for c in codes]
-    found = rows.groupBy(*key, "_first").agg(F.concat(*parts).alias("_part"))
+    found = entries.groupBy(*key, "_first").agg(F.concat(*parts).alias("_part"))
     sorted_parts = F.array_sort(F.collect_list(F.struct("_first", "_part")))
     return found.groupBy(*key).agg(F.array_join(F.transform(sorted_parts, lambda p: p["_part"]), "").alias("fingerprint"))
 
