@@ -16,7 +16,9 @@ import math
 import os
 import re
 import struct
+import uuid
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -32,7 +34,7 @@ UNKNOWN_PENALTY = 10.0
 # Ways to cut a text: letters from other characters, at spaces and line breaks, or not at all.
 RAISED = "²³¹¼½¾"  # signs that regular expressions count as letters
 CUTS = (rf"\n|{SPACE}*[^\W\d_{RAISED}]+|{SPACE}*(?:(?![{SPACE}\n])[\W\d_{RAISED}])+|{SPACE}+", rf"\n|{SPACE}*[^{SPACE}\n]+|{SPACE}+", r"(?s).+")
-CACHED = 300_000    # words and pairs whose result a task keeps
+CACHED = 1_000_000  # words, and pairs of pieces, whose result a Python worker keeps; about 250 MB of words at most
 CACHED_CHARS = 48
 ROWS_AT_ONCE = 256
 
@@ -84,7 +86,8 @@ class PieceTransducer:
         if self.kind not in (UNIGRAM, BPE):
             raise ValueError("only unigram and BPE models have a shortest-path encoding")
         self.prefix = SPACE if spec.get(3, 1) else ""
-        self.prefixes = {p[:i] for p in self.ids for i in range(1, len(p) + 1)}
+        # Every beginning of a piece, with the piece's id where it is a whole one.
+        self.prefixes = {p[:i]: -1 for p in self.ids for i in range(1, len(p))} | self.ids
         self.penalty = UNKNOWN_PENALTY - min(self.scores.values(), default=0.0)
         # Paths are found between the places that no piece spans, by the finest way of cutting that fits the model.
         cut = next(c for c in CUTS if all(len(re.findall(c, p)) == 1 for p in self.ids))
@@ -115,48 +118,80 @@ class PieceTransducer:
             i = -best[1]
             parts[i:i + 2] = [parts[i] + parts[i + 1]]
 
-    def _fits(self, before: int, piece: int, text: str) -> bool:
-        """Whether a piece may follow another one (-1: the start, or bytes) in a BPE encoding."""
-        key = before << 32 | piece
-        fits = self.pairs.get(key)
-        if fits is None:
-            if len(self.pairs) >= CACHED:
-                self.pairs.clear()
-            parts = [self.names[before], text] if before >= 0 else [text]
-            fits = self.pairs[key] = self._merged("".join(parts)) == parts
+    def _fits(self, before: int, piece: int) -> bool:
+        """Whether a piece may follow another one (-1: the start, or bytes) in a BPE encoding; remembered in ``pairs``."""
+        if len(self.pairs) >= CACHED:
+            self.pairs.clear()
+        parts = [self.names[i] for i in (before, piece) if i >= 0]
+        fits = self.pairs[before << 32 | piece] = self._merged("".join(parts)) == parts
         return fits
 
-    def shortest_path(self, text: str) -> list[int]:
-        """Piece ids along the least-weight path over normalised text."""
-        n, ids, prefixes, bpe = len(text), self.ids, self.prefixes, self.kind == BPE
+    def _weighed_path(self, text: str) -> list[int]:
+        """The unigram path: its pieces, with -1 for every character that no piece has."""
+        n = len(text)
         cost, last = [0.0] + [math.inf] * n, [-1] * (n + 1)
         for start in range(n):
             for end in range(start + 1, n + 1):
-                piece = text[start:end]
-                if piece not in prefixes:
-                    break
-                arc = ids.get(piece)
+                arc = self.prefixes.get(text[start:end])
                 if arc is None:
-                    continue
-                if not bpe:
-                    total = cost[start] - self.scores[piece]
-                    if total < cost[end]:
-                        cost[end], last[end] = total, arc
-                elif cost[end] and self._fits(last[start], arc, piece):
-                    cost[end], last[end] = 0.0, arc
-            if text[start] not in ids:
-                cost[start + 1] = cost[start] + (0.0 if bpe else self.penalty)
+                    break
+                if arc >= 0 and (total := cost[start] - self.scores[self.names[arc]]) < cost[end]:
+                    cost[end], last[end] = total, arc
+            if text[start] not in self.ids:
+                cost[start + 1] = cost[start] + self.penalty
         path, end = [], n
         while end:
-            if last[end] >= 0:
-                path.append(last[end])
-                end -= len(self.names[last[end]])
-            else:
-                end -= 1
-                spelled = [self.bytes[b] for b in text[end].encode("utf-8", "surrogatepass")]
-                path += [self.unknown] if -1 in spelled else spelled[::-1]
+            path.append(last[end])
+            end -= len(self.names[last[end]]) if last[end] >= 0 else 1
         return path[::-1]
 
+    def _weightless_path(self, text: str) -> list[int]:
+        """The BPE path, whose arcs all weigh nothing: a walk that tries the longest piece first.
+
+        Only one such path leads to any place in the text, so a place that
+        leads nowhere is tried once and the walk takes linear time.
+        """
+        path, at, dead, before = [], 0, set(), -1
+        ids, pairs, n = self.prefixes, self.pairs, len(text)
+        while at < n:
+            arcs = []
+            for end in range(at + 1, n + 1):
+                arc = ids.get(text[at:end])
+                if arc is None:
+                    break
+                if arc >= 0:
+                    arcs.append((arc, end))
+            while arcs:
+                arc, end = arcs.pop()
+                if end not in dead:
+                    fits = pairs.get(before << 32 | arc)
+                    if self._fits(before, arc) if fits is None else fits:
+                        break
+            else:
+                arc, end = -1, at + 1
+                if text[at] in self.ids or end in dead:
+                    dead.add(at)
+                    gone = path.pop()
+                    at -= len(self.names[gone]) if gone >= 0 else 1
+                    before = path[-1] if path else -1
+                    continue
+            path.append(arc)
+            at, before = end, arc
+        return path
+
+    def shortest_path(self, text: str) -> list[int]:
+        """Piece ids along the least-weight path over normalised text."""
+        found, at = [], 0
+        for arc in self._weightless_path(text) if self.kind == BPE else self._weighed_path(text):
+            if arc >= 0:
+                found.append(arc)
+                at += len(self.names[arc])
+            else:
+                spelled = [self.bytes[b] for b in text[at].encode("utf-8", "surrogatepass")]
+                found += [self.unknown] if -1 in spelled else spelled
+                at += 1
+        return found
+
     def encode(self, text: str | None) -> np.ndarray:
         """Ids of a text; none for a null or empty one."""
         if not text:
@@ -184,13 +219,19 @@ def _model(path: str | None) -> bytes:
         return f.read()
 
 
+@lru_cache(maxsize=1)
+def compiled(model: bytes, job: str) -> PieceTransducer:
+    """The model's transducer, kept with the words it has seen for a Python worker's later tasks of the same job."""
+    return PieceTransducer(model)
+
+
 def decoded(ids: Column, model_path: str | None = None) -> Column:
     """The texts that arrays of piece ids spell; null for a null array."""
-    model = _model(model_path)
+    model, job = _model(model_path), uuid.uuid4().hex
 
     @F.pandas_udf("string")
     def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        transducer = PieceTransducer(model)
+        transducer = compiled(model, job)
         for arrays in batches:
             yield pd.Series([None if a is None else transducer.decode(a.tolist()) for a in arrays], dtype=object)
 
@@ -204,13 +245,13 @@ def encode_documents(docs: DataFrame, model_path: str | None = None, text: str =
     a text that holds the space mark itself comes back with a space instead.
     Columns of docs with these names are replaced.
     """
-    model, own = _model(model_path), ("ids", "n_ids", "restored")
+    model, job, own = _model(model_path), uuid.uuid4().hex, ("ids", "n_ids", "restored")
     docs = docs.drop(*own)
     schema = T.StructType(docs.schema.fields + [T.StructField("ids", T.ArrayType(T.IntegerType())), T.StructField("n_ids", T.IntegerType()),
                                                 T.StructField("restored", T.BooleanType())])
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        transducer = PieceTransducer(model)
+        transducer = compiled(model, job)
         for batch in batches:
             for at in range(0, len(batch), ROWS_AT_ONCE):
                 part = batch.slice(at, ROWS_AT_ONCE)
