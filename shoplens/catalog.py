@@ -11,7 +11,7 @@ application, the watermarked totals) have no reference SQL.
 from __future__ import annotations
 
 from shoplens import jobs
-from shoplens.plans import actions, ads, areas, categories, cohort, conditions, conversion, sessions
+from shoplens.plans import actions, ads, areas, audience, categories, cohort, conditions, conversion, journeys, sessions
 
 JOBS = {
     "visit_action_load": jobs.visit_action_load,
@@ -38,6 +38,10 @@ JOBS = {
     "area_product_city_remark": jobs.area_product_city_remark,
     "area_top_products": jobs.area_top_products,
     "area_top_products_named": jobs.area_top_products_named,
+    "traffic_report": jobs.traffic_report,
+    "user_retention": jobs.user_retention,
+    "purchase_funnel": jobs.purchase_funnel,
+    "search_click_through": jobs.search_click_through,
     "offline_report": jobs.offline_report,
     "ad_log_parse": jobs.ad_log_parse,
     "ad_log_rejects": jobs.ad_log_rejects,
@@ -84,6 +88,10 @@ REFERENCE_SQL = {
     "area_product_city_remark": areas.AREA_PRODUCT_CITY_REMARK_SQL,
     "area_top_products": areas.AREA_TOP_PRODUCTS_SQL,
     "area_top_products_named": areas.AREA_TOP_PRODUCTS_NAMED_SQL,
+    "traffic_report": audience.TRAFFIC_REPORT_SQL,
+    "user_retention": audience.USER_RETENTION_SQL,
+    "purchase_funnel": journeys.PURCHASE_FUNNEL_SQL,
+    "search_click_through": journeys.SEARCH_CLICK_THROUGH_SQL,
     "ad_log_parse": ads.AD_LOG_PARSE_SQL,
     "ad_log_rejects": ads.AD_LOG_REJECTS_SQL,
     "ad_click_lines": ads.AD_CLICK_LINES_SQL,

@@ -14,9 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from shoplens.plans import actions as act
 from shoplens.plans import ads
 from shoplens.plans import areas
+from shoplens.plans import audience
 from shoplens.plans import categories as cat
 from shoplens.plans import cohort as coh
 from shoplens.plans import conversion as conv
+from shoplens.plans import journeys
 from shoplens.plans import sessions
 from shoplens.plans.conditions import parse_task_conditions, rejected_task_conditions
 from shoplens.plans.report import (
@@ -150,6 +152,30 @@ def page_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rates
 
 
+# ---- visitors and journeys --------------------------------------------------
+
+def traffic_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Page views, sessions and visitors per day, area and city, with subtotals."""
+    t = _t(spark, tables_dir)
+    return audience.traffic_report(t.actions, t.cities)
+
+
+def user_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Of the users first seen on each day, how many are active again on each later day."""
+    return audience.user_retention(_t(spark, tables_dir).actions)
+
+
+def purchase_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per task and category, sessions that clicked, then ordered, then paid."""
+    t = _t(spark, tables_dir)
+    return journeys.purchase_funnel(coh.cohort_actions(t.actions, t.users, t.tasks))
+
+
+def search_click_through(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often each search phrase leads to a click."""
+    return journeys.search_click_through(_t(spark, tables_dir).actions)
+
+
 # ---- areas ----------------------------------------------------------------
 
 def area_product_clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
