@@ -266,16 +266,24 @@ def windows_from_panes(panes: DataFrame, window_ms: int = DEFAULT_WINDOW_MS,
 WATERMARK_BLOCK_BATCHES = 1800
 
 
+def seen_time() -> Column:
+    """A click's event time, or its arrival where the click claims a later one: how far it may move a watermark on.
+
+    A click dated far ahead still counts, but closes no day for the others.
+    """
+    return F.least("ts", "arrival_time")
+
+
 def batch_watermarks(clicks: DataFrame, lateness_ms: int = DEFAULT_LATENESS_MS,
                      block_batches: int = WATERMARK_BLOCK_BATCHES) -> DataFrame:
-    """Per micro-batch, the event-time watermark in force: max event time of earlier batches minus the bound.
+    """Per micro-batch, the event-time watermark in force: max seen time of earlier batches minus the bound.
 
     One row per batch present; a batch with no earlier batch has a null
     watermark. The running maximum is computed in two levels so that no task
     sorts every batch: within blocks of ``block_batches`` batches (one window
     per block), and across blocks from one row per block.
     """
-    per_batch = clicks.groupBy("batch_id").agg(F.max(F.unix_millis("ts")).alias("max_ms")).withColumn(
+    per_batch = clicks.groupBy("batch_id").agg(F.max(F.unix_millis(seen_time())).alias("max_ms")).withColumn(
         "block", F.floor(F.col("batch_id") / block_batches)
     )
     per_block = per_batch.groupBy("block").agg(F.max("max_ms").alias("block_max"))
@@ -292,7 +300,7 @@ def daily_ad_clicks_watermarked(accepted: DataFrame, clicks: DataFrame,
                                 lateness_ms: int = DEFAULT_LATENESS_MS) -> DataFrame:
     """Daily accepted clicks per (area, city, ad) with a lateness bound.
 
-    A day closes once the watermark (max event time of earlier micro-batches
+    A day closes once the watermark (max ``seen_time`` of earlier micro-batches
     minus ``lateness_ms``) passes its end; clicks for a closed day are dropped,
     which is what lets the stream free that day's state.
     """

@@ -174,11 +174,10 @@ class AdStreamApp:
             F.to_date(minute_start("ts")).alias("day"),
         ).agg(F.count_if(F.col("kind") == "accepted").alias("click_count"), F.max("batch_id").alias("last_batch"))
         watermarked = (
-            accepted.withWatermark("ts", f"{self.lateness_ms} milliseconds")
-            .groupBy(F.window("ts", "1 day").alias("w"), "area", "city", "ad_id")
+            accepted.withColumn("seen", ads.seen_time()).withWatermark("seen", f"{self.lateness_ms} milliseconds")
+            .groupBy(F.window("seen", "1 day"), "day", "area", "city", "ad_id")
             .agg(F.count(F.lit(1)).alias("click_count"))
-            .select(F.date_from_unix_date((F.unix_seconds(F.col("w.start")) / 86400).cast("int")).alias("day"),
-                    "area", "city", "ad_id", "click_count")
+            .select("day", "area", "city", "ad_id", "click_count")
             .writeStream.outputMode("append").format("parquet")
             .option("path", f.table("daily_ad_clicks_watermarked"))
             .option("checkpointLocation", f.checkpoint("daily_ad_clicks_watermarked"))
@@ -286,7 +285,9 @@ class AdStreamApp:
         return self.top_ads_store.latest().select("day", "area", "top_ads_json")
 
     def watermarked_daily(self) -> DataFrame:
-        return self.spark.read.parquet(self.folders.table("daily_ad_clicks_watermarked"))
+        """Totals of the closed days; clicks dated after their arrival are stored apart and added here."""
+        stored = self.spark.read.parquet(self.folders.table("daily_ad_clicks_watermarked"))
+        return stored.groupBy("day", "area", "city", "ad_id").agg(F.sum("click_count").cast("bigint").alias("click_count"))
 
 
 def replay(app: AdStreamApp, log: DataFrame, listed: DataFrame) -> None:
