@@ -6,6 +6,8 @@ then counted by host, domain, address suffix and declared language. Those
 counts give each document a prior from its host, smoothed towards its domain
 and that towards the corpus, and the likelihood of what it declares and of its
 suffix. A document's own guess is left out of its host's and domain's counts.
+A text unlike all languages with enough text to learn from is in the rarer
+language that it or its host declares, if there is one.
 """
 
 from __future__ import annotations
@@ -23,8 +25,8 @@ from shoplens.session import materialize
 BUCKET_BITS = 15
 UNDETERMINED = "und"
 TRIGRAM_WEIGHT = 1 / 3     # each byte is in three trigrams
-LEAST_SHARE = 0.001        # of documents that declare a language for it to be told apart
-MOST_LANGUAGES = 200
+LEAST_DOCUMENTS = 20       # that declare a language, for its trigrams to be more than one text's
+LEAST_TRIGRAMS = 2_000
 PRIOR_DOCUMENTS = 20.0     # weight of the level above in a smoothed share
 LEAST_CONFIDENCE = 0.5
 SUFFIX = r"\.([a-z]{2,})$"
@@ -70,14 +72,13 @@ def trigram_model(docs: DataFrame, text: str, declared: str) -> tuple[list[str],
 
     counts = materialize(docs.mapInPandas(count, "language string, bucket long, n long").groupBy("language", "bucket")
                          .agg(F.sum("n").alias("n")), "language_trigrams")
-    declared_by = counts.where("bucket = -1 and language <> ''").orderBy(F.desc("n"), "language").limit(MOST_LANGUAGES).collect()
-    total = sum(r["n"] for r in declared_by)
-    languages = sorted(r["language"] for r in declared_by if r["n"] >= LEAST_SHARE * total)
-    rows = counts.where(F.col("bucket") >= 0).where(F.col("language").isin(languages)).toPandas()
+    sizes = counts.where(~F.col("language").isin("", UNDETERMINED)).groupBy("language").agg(
+        F.sum(F.when(F.col("bucket") < 0, F.col("n"))).alias("documents"), F.sum(F.when(F.col("bucket") >= 0, F.col("n"))).alias("trigrams"))
+    languages = sorted(r["language"] for r in sizes.where((F.col("documents") >= LEAST_DOCUMENTS) & (F.col("trigrams") >= LEAST_TRIGRAMS)).collect())
+    place = F.array_position(F.array(*map(F.lit, [*languages, UNDETERMINED])), F.col("language")).cast("int") - 1
+    rows = counts.where((F.col("bucket") >= 0) & F.col("language").isin(languages)).select("bucket", place.alias("place"), "n").toPandas()
     table = np.full((1 << BUCKET_BITS, len(languages) + 1), 0.0)
-    for i, language in enumerate(languages):
-        own = rows[rows["language"] == language]
-        table[own["bucket"], i] = own["n"]
+    table[rows["bucket"].to_numpy(np.int64), rows["place"].to_numpy(np.int64)] = rows["n"]
     table += 0.1
     table /= table.sum(axis=0)
     return [*languages, UNDETERMINED], np.log(table).astype(np.float32)
@@ -95,9 +96,10 @@ def identify(docs: DataFrame, text: str = "text", declared: str = "lang", host:
     """keep's columns with ``language``, ``confidence`` and ``accepted`` for every row of docs.
 
     ``declared`` is the language that the markup names and ``host`` the name
-    of the site; either may be null. A text without a letter, and one that fits
-    no language better than random letters do, is ``und`` and not accepted; so
-    is one whose language stays in doubt.
+    of the site; either may be null. A text without a letter is ``und`` and not
+    accepted. So is one that fits no language better than random letters do,
+    unless it or its host declares a language too rare to know its texts; then
+    it is in that one. One whose language stays in doubt isn't accepted either.
     """
     languages, table = trigram_model(docs, text, declared)
     shared, n = docs.sparkSession.sparkContext.broadcast(table), len(languages)
@@ -120,6 +122,9 @@ def identify(docs: DataFrame, text: str = "text", declared: str = "lang", host:
     counted = F.array(*[F.sum(F.when(F.col("_guess") == i, 1.0).otherwise(0.0)) for i in range(n)])
     overall = [(x or 0.0) + 1 for x in rows.agg(counted.alias("c")).first()["c"]]
     shares = [x / sum(overall) for x in overall]
+    rare = F.when(~F.col("_declared").isin("", *languages), F.col("_declared"))
+    of_host = rows.where((F.col("_guess") == n - 1) & (F.col("_host") != "")).groupBy("_host").agg(F.mode(rare, True).alias("_host_rare"))
+    rows = rows.withColumn("_rare", rare).join(of_host, "_host", "left")
     for level in ("_host", "_domain", "_suffix", "_declared"):
         rows = rows.join(rows.groupBy(level).agg(counted.alias(f"{level}_n"), F.count("*").alias(f"{level}_rows")), level)
 
@@ -137,7 +142,9 @@ def identify(docs: DataFrame, text: str = "text", declared: str = "lang", host:
         scores.append(F.col("_text")[i] * TRIGRAM_WEIGHT + F.log(site) + said("_suffix", i) + said("_declared", i))
     rows = rows.withColumn("_scores", F.array(*scores)).withColumn("_best", F.array_max("_scores"))
     names = F.array(*map(F.lit, languages))
-    language = F.when(F.col("_letters"), F.element_at(names, F.array_position("_scores", F.col("_best")).cast("int"))).otherwise(UNDETERMINED)
+    known = F.element_at(names, F.array_position("_scores", F.col("_best")).cast("int"))
+    unlike = F.when(F.col("_declared").isin("", UNDETERMINED), F.col("_host_rare")).otherwise(F.col("_rare"))
+    language = F.when(~F.col("_letters"), UNDETERMINED).when(known == UNDETERMINED, F.coalesce(unlike, known)).otherwise(known)
     confidence = 1 / F.aggregate("_scores", F.lit(0.0), lambda a, s: a + F.exp(s - F.col("_best")))
     return rows.select(*keep, language.alias("language"), F.when(F.col("_letters"), confidence).otherwise(0.0).alias("confidence")).withColumn(
         "accepted", (F.col("language") != UNDETERMINED) & (F.col("confidence") >= LEAST_CONFIDENCE))

@@ -28,6 +28,15 @@ def test_text_beats_a_wrong_declaration(docs):
     assert (got[904].language, got[905].language, got[906].language) == ("fr", "de", "en")
 
 
+def test_rare_languages_stay_in_a_large_table(spark):
+    rows = [(i, "მე და შენ მივდივართ ტყეში ღამით რომ ვნახოთ მთვარე " * 3, "ka", "a.example.com") for i in range(25)]
+    rows += [(i, "ես և դու գնում ենք անտառ գիշերը որ տեսնենք լուսինը " * 3, None if i == 32 else "hy", "b.example.com") for i in range(30, 33)]
+    many = spark.range(100, 40_100).selectExpr("id", "'the and of that with which have this from they would there'", "'en'", "'www.example.com'")
+    found = language.identify(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string").union(many), keep=("doc_id",))
+    assert {(r.doc_id, r.language, r.accepted) for r in found.where("doc_id < 100").collect()} == {
+        (i, "ka" if i < 30 else "hy", True) for i in (*range(25), 30, 31, 32)}
+
+
 def test_only_rejected_documents_go(docs):
     left = language.accepted_documents(docs)
     assert left.columns == docs.columns
