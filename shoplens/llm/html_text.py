@@ -36,6 +36,9 @@ OTHER_ELEMENTS = frozenset("head nav header footer aside form button fieldset".s
 OTHER_NAMES = re.compile(r"""(?ix) (?:^|[^a-z]) (?: ads? | adverts? | advertisement | sponsor(?:ed)? | promo | banner | cookies? | consent | gdpr | notices? | alert
     | popup | modal | sidebar | side-?bar | menu | nav | navbar | navigation | breadcrumbs? | header | footer | comments? | disqus | repl(?:y|ies)
     | responses | share | sharing | social | related | recommended | newsletter | subscribe | signup | login | search | widget | toolbar ) (?:$|[^a-z])""")
+# Only these can be a host's article container; text of lists, tables, quotes and sections belongs to what holds them.
+WHOLE = frozenset("html body main article div".split())
+MOST = 0.8             # of a wrapper's text, for a container to hold the article
 ALIGNED_AT_ONCE = 16   # parts that a host's expressions are first aligned in
 
 
@@ -103,21 +106,42 @@ def _aligned(rows: pd.DataFrame) -> list[list]:
 
 
 def article_container(wrapper: list[list]) -> str:
-    """The containers that lead to a host's articles: marked as such, or else with most text directly below.
+    """The containers that lead to a host's articles: marked as such, or else the innermost that hold most of the text.
 
-    Text counts by its logarithm for each page, so one huge page doesn't
-    outweigh the others.
+    Among marked ones text counts by its logarithm for each page. Otherwise a
+    slot counts for no more text a page than the slots of most pages have
+    together. So one huge page doesn't outweigh the others.
     """
-    sums: dict[str, tuple[bool, float, float]] = {}
+    marked: dict[str, tuple[float, float]] = {}
+    others = []
     for slot, chars, pages in wrapper:
         path = slot.rpartition(":")[0].split("/")
         if any(c.startswith("!") for c in path):
             continue
-        marked = [i for i, c in enumerate(path) if ARTICLE & set(c.split("."))]
-        key = "/".join(path[:marked[0] + 1] if marked else path)
-        _, all_chars, most_pages = sums.get(key, (False, 0, 0))
-        sums[key] = (bool(marked), all_chars + chars, max(most_pages, pages))
-    return max(sums, key=lambda k: (sums[k][0], sums[k][2] * math.log1p(sums[k][1] / sums[k][2]), k), default="")
+        at = next((i for i, c in enumerate(path) if ARTICLE & set(c.split("."))), None)
+        if at is None:
+            others.append((path, chars, pages))
+        else:
+            key = "/".join(path[:at + 1])
+            all_chars, most_pages = marked.get(key, (0, 0))
+            marked[key] = (all_chars + chars, max(most_pages, pages))
+    if marked:
+        return max(marked, key=lambda k: (marked[k][1] * math.log1p(marked[k][0] / marked[k][1]), k))
+    most_pages = max((pages for *_, pages in others), default=0)
+    usual = sum(chars / pages for _, chars, pages in others if 2 * pages >= most_pages)
+    below: dict[str, float] = {}
+    total = 0.0
+    for path, chars, pages in others:
+        if path == [""]:
+            continue
+        text = pages * min(chars / pages, usual)
+        total += text
+        for i, c in enumerate(path):
+            if c.split(".")[0] not in WHOLE:
+                break
+            key = "/".join(path[:i + 1])
+            below[key] = below.get(key, 0.0) + text
+    return max((k for k in below if below[k] >= MOST * total), key=len, default="")
 
 
 def article_text(page: str | None, container: str) -> str:
@@ -127,7 +151,7 @@ def article_text(page: str | None, container: str) -> str:
     if not inside and found:
         slots, chars = expression(page)
         own = article_container([[s, c, 1] for s, c in zip(slots, chars)])
-        inside = [text for path, text in found if path == own or path.startswith(own + "/")]
+        inside = [text for path, text in found if not own or path == own or path.startswith(own + "/")]
     return "\n".join(inside)
 
 

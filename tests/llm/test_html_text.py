@@ -19,6 +19,14 @@ def test_article_without_what_surrounds_it(element):
     assert h.article_text(page, "") == WANT
 
 
+@pytest.mark.parametrize("inner", ["<p>intro</p><ul><li>{0}</li><li>{0}</li></ul>", "<p>intro</p><blockquote><p>{0}</p></blockquote><table><tr><td>{0}</table>",
+                                   "<div class=intro><p>{0}</p></div><div class=body><p>{0}</p><p>{0}</p></div>"])
+def test_article_keeps_all_its_parts(inner):
+    long = "long text " * 40
+    page = f"<body><nav>menu</nav><div class=text>{inner.format(long)}</div></body>"
+    assert h.article_text(page, "").split("\n") == [x for x in re.sub("<[^>]*>", "\n", inner.format(long.strip())).split("\n") if x]
+
+
 def test_alignment_makes_missing_slots_optional():
     a = [["b:p+", 10, 1], ["b:ul", 5, 1]]
     b = [["b:h1", 3, 1], ["b:p", 7, 1]]
