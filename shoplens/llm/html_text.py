@@ -31,11 +31,16 @@ NAMED = re.compile(r"""(?is)\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)"
 CONTAINERS = frozenset("html head body main article section div nav header footer aside form ul ol dl table blockquote figure button fieldset".split())
 BLOCKS = CONTAINERS | frozenset("p h1 h2 h3 h4 h5 h6 li dt dd tr td th pre hr figcaption address caption summary details".split())
 ARTICLE = frozenset(("article", "main", "blogpost", "articlebody", "post-content", "entry-content"))
-# Containers that hold something else than the article, by element and by words in class, id or role.
+# Containers that hold something else than the article, by element and by class, id or role.
+# A name counts only as a whole: "site-footer" is a footer, but "has-comments" and "content-sidebar" tell of a layout.
 OTHER_ELEMENTS = frozenset("head nav header footer aside form button fieldset".split())
-OTHER_NAMES = re.compile(r"""(?ix) (?:^|[^a-z]) (?: ads? | adverts? | advertisement | sponsor(?:ed)? | promo | banner | cookies? | consent | gdpr | notices? | alert
+NEVER_OTHER = frozenset("html body main article".split())
+_OTHER = r"""(?: ads? | adverts? | advertisement | sponsor(?:ed)? | promo | banner | cookies? | consent | gdpr | notices? | alert
     | popup | modal | sidebar | side-?bar | menu | nav | navbar | navigation | breadcrumbs? | header | footer | comments? | disqus | repl(?:y|ies)
-    | responses | share | sharing | social | related | recommended | newsletter | subscribe | signup | login | search | widget | toolbar ) (?:$|[^a-z])""")
+    | responses | share | sharing | social | related | recommended | newsletter | subscribe | signup | login | search | widget | toolbar )"""
+_PLACE = r"""(?: site | page | main | top | bottom | global | primary | secondary | post | posts | entry | article | articles | user | google | js | wp
+    | wrap | wrapper | container | inner | outer | box | block | area | section | list | item | items | links? | buttons? | form | bar | slot | unit | text | thread )"""
+OTHER_NAMES = re.compile(rf"(?ix) [^a-z]*+ (?: {_PLACE} [^a-z]++ )* {_OTHER} (?: [^a-z]++ (?: {_PLACE} | {_OTHER} ) )* [^a-z]*+")
 # Only these can be a host's article container; text of lists, tables, quotes and sections belongs to what holds them.
 WHOLE = frozenset("html body main article div".split())
 MOST = 0.8             # of a wrapper's text, for a container to hold the article
@@ -45,8 +50,8 @@ ALIGNED_AT_ONCE = 16   # parts that a host's expressions are first aligned in
 def _container(name: str, attributes: str) -> str:
     """A container's element and names, marked with ``!`` if it holds no article text."""
     names = sorted({w for v in NAMED.findall(attributes) for w in v.strip("\"'").lower().split()}) if attributes else []
-    other = name in OTHER_ELEMENTS or any(OTHER_NAMES.search(n) for n in names)
-    return ("!" if other else "") + ".".join([name, *names])
+    other = name in OTHER_ELEMENTS or name not in NEVER_OTHER and any(OTHER_NAMES.fullmatch(n) for n in names)
+    return ("!" if other else "") + ".".join([name, *names]).replace("/", "_")
 
 
 def blocks(page: str | None) -> Iterator[tuple[str, str, str]]:
@@ -146,7 +151,7 @@ def article_container(wrapper: list[list]) -> str:
 
 def article_text(page: str | None, container: str) -> str:
     """Text of the container's blocks, one a line; of a page without it, by the page's own wrapper."""
-    found = [(path, text) for path, _, text in blocks(page) if "!" not in path]
+    found = [(path, text) for path, _, text in blocks(page) if "/!" not in f"/{path}"]
     inside = [text for path, text in found if path == container or path.startswith(container + "/")] if container else []
     if not inside and found:
         slots, chars = expression(page)

@@ -27,6 +27,18 @@ def test_article_keeps_all_its_parts(inner):
     assert h.article_text(page, "").split("\n") == [x for x in re.sub("<[^>]*>", "\n", inner.format(long.strip())).split("\n") if x]
 
 
+@pytest.mark.parametrize("opening", ["<body class='single right-sidebar'><article>", "<body><article class='post has-comments header'>",
+                                     "<body class=menu><div class='content-sidebar'>", "<body><article class='!mt-0 w-1/!2'>", "<html class=nav><main id=search>"])
+def test_layout_names_hide_no_article(opening):
+    page = opening + "<p>the text</p><div class='post-comments'>nice!</div><div id=site-footer_2>end</div><div class=sidebar>side</div>"
+    assert h.article_text(page, "") == "the text"
+
+
+@pytest.mark.parametrize("name", ["a-" * 20_000, "1" * 50_000 + "x", "ad-" * 20_000 + "x", "post-" * 20_000])
+def test_long_names_take_no_time(name):
+    assert not h.OTHER_NAMES.fullmatch(name)
+
+
 def test_alignment_makes_missing_slots_optional():
     a = [["b:p+", 10, 1], ["b:ul", 5, 1]]
     b = [["b:h1", 3, 1], ["b:p", 7, 1]]
