@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import html_text, language, mixing, passages, pieces, quality_model, quality_rules, secrets, simhash
+from shoplens.llm import byte_pairs, html_text, language, mixing, passages, pieces, quality_model, quality_rules, secrets, simhash
 
 
 def _documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -34,6 +34,14 @@ def piece_encoding(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pieces.encode_documents(_documents(spark, tables_dir)).select("doc_id", "n_ids", "ids", "restored")
 
 
+def byte_pair_encoding(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many byte-level BPE tokens every document has, and digests of its ids and of the bytes they spell."""
+    found = byte_pairs.encode_documents(_documents(spark, tables_dir).select("doc_id", "text"))
+    ids = F.array_join(F.col("ids").cast("array<string>"), ",")
+    return found.select("doc_id", F.col("n_ids").alias("n_tokens"), F.sha2(ids.cast("binary"), 256).alias("ids_sha256"),
+                        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's language, how sure it is, and whether the document is accepted."""
     return language.identify(_documents(spark, tables_dir), keep=("doc_id",)).select(
