@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import byte_pairs, html_text, language, mixing, passages, pieces, quality_model, quality_rules, secrets, simhash
+from shoplens.llm import byte_pairs, html_text, language, mixing, passages, pieces, quality_model, quality_rules, secrets, simhash, vector_codes
+from shoplens.session import materialize
 
 
 def _documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -72,3 +73,13 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def shared_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Passages that more than one document has, with the first document of each cluster."""
     return passages.repeated_passages(_documents(spark, tables_dir))
+
+
+def embedding_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every usable embedding's short code, its error, and the error summed over its label."""
+    vectors = spark.read.parquet(f"{tables_dir}/embeddings.parquet")
+    found, books = vector_codes.encode_vectors(vectors)
+    found = materialize(found.select("vec_id", "label", "code", "error"), "vector_codes")
+    by_label = found.groupBy(F.col("label").alias("_label")).agg(F.sum("error").alias("label_error"))
+    return found.join(by_label, F.col("label").eqNullSafe(F.col("_label"))).select(
+        "vec_id", "code", "error", "label_error", F.lit(books and books.digest()).cast("string").alias("codebooks_sha256"))
