@@ -139,18 +139,20 @@ class BytePairs:
     def _learn(self, chunks: list[str]) -> None:
         """Find and remember the ids of chunks not met before."""
         split = [self.words(c) for c in chunks]
-        words = list({w for found in split for w in found})
+        # A word that was met as a chunk has its ids already; others are whole tokens or have pairs to contract.
+        words = list({w for found in split for w in found}.difference(self.known))
         spelled = [w.encode() for w in words]
         whole = [self.ranks.get(s, -1) for s in spelled]
-        # Words that are tokens as they stand come first, then those that pairs are contracted in.
-        order = sorted(range(len(words)), key=lambda i: whole[i] < 0)
-        n = len(words) - whole.count(-1)
-        values, sizes = np.array([whole[i] for i in order[:n]], dtype=np.int32), np.ones(n, dtype=np.int64)
-        if n < len(words):
-            rest = self._contracted([spelled[i] for i in order[n:]])
-            values, sizes = np.concatenate([values, rest.flatten()]), np.concatenate([sizes, rest.value_lengths()])
-        number = {words[i]: at for at, i in enumerate(order)}
-        bounds, ids = _spread([number[w] for found in split for w in found], np.cumsum([0, *sizes]), values)
+        tokens, others = ([i for i, rank in enumerate(whole) if (rank >= 0) == kind] for kind in (True, False))
+        values, sizes = [self.found, np.array([whole[i] for i in tokens], dtype=np.int32)], [np.ones(len(tokens), dtype=np.int64)]
+        if others:
+            rest = self._contracted([spelled[i] for i in others])
+            values.append(rest.flatten().to_numpy())
+            sizes.append(rest.value_lengths().to_numpy())
+        number = {words[i]: at for at, i in enumerate(tokens + others, len(self.known))}
+        starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(np.concatenate(sizes))])
+        picks = [number[w] if w in number else self.known[w] for found in split for w in found]
+        bounds, ids = _spread(picks, starts, np.concatenate(values))
         self.known.update(zip(chunks, range(len(self.known), len(self.known) + len(chunks))))
         self.starts = np.concatenate([self.starts, self.starts[-1] + bounds[np.cumsum([len(found) for found in split])]])
         self.found = np.concatenate([self.found, ids])
