@@ -10,6 +10,7 @@ window of 2 minutes sliding every 4 seconds.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shoplens.plans import actions as act
 from shoplens.plans import ads
@@ -27,10 +28,11 @@ from shoplens.plans.report import (
 from shoplens.session import materialize, new_work_path
 from shoplens.sources.sinks import ResultStore, write_lines
 from shoplens.sources.tables import ShopTables
-from shoplens.streaming.app import AdStreamApp, ads_log_stream, blacklist_stream, replay
+from shoplens.streaming.app import AdStreamApp, ads_log_stream, cut_by_arrival
 
 TYPED_ACTIONS_TABLE = "user_visit_action_typed"
-REJECTED_LINES_TABLE = "ads_log_rejects"
+# Files of judged clicks that a micro-batch of a replay's statistics takes.
+FILES_PER_REPLAY_TRIGGER = 4
 
 
 def _t(spark: SparkSession, tables_dir: str) -> ShopTables:
@@ -209,23 +211,57 @@ def offline_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---- ad clicks --------------------------------------------------------------
 
-def _clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ads.parse_ad_log(_t(spark, tables_dir).ads_log)
+# Applications that have replayed a log, by session, log and settings.
+_replayed: dict[tuple, tuple[AdStreamApp, set[str]]] = {}
+
+
+def _stream(spark: SparkSession, tables_dir: str, *statistics: str, threshold: int = ads.DEFAULT_THRESHOLD,
+            window_ms: int = ads.DEFAULT_WINDOW_MS, slide_ms: int = ads.DEFAULT_SLIDE_MS) -> AdStreamApp:
+    """The streaming application, brought up to date with the folder's click log, with the named statistics.
+
+    The log is cut by arrival into a file for each micro-batch and replayed
+    through the gate, against a shared blacklist that starts with the users
+    listed in the folder. Jobs on one log read the stores of one application:
+    a query that has seen the whole log isn't run again.
+    """
+    t = _t(spark, tables_dir)
+    stamp = t.ads_log_files.agg(F.count("*"), F.max("_metadata.file_modification_time")).first()
+    key = (spark.sparkContext.applicationId, tables_dir, *stamp, threshold, window_ms, slide_ms)
+    if key not in _replayed:
+        root = new_work_path(spark, "ad_stream")
+        app = AdStreamApp(spark, root, threshold=threshold, window_ms=window_ms, slide_ms=slide_ms)
+        app.blacklist.add(t.blacklist.select("user_id"))
+        cut_by_arrival(t.ads_log, app.folders.table("ads_log"))
+        _replayed[key] = (app, set())
+    app, done = _replayed[key]
+    log = ads_log_stream(spark, app.folders.table("ads_log"), max_files_per_trigger=1)
+    now = {"availableNow": True}
+    if "ad_clicks" in statistics:
+        queries = [] if "ad_clicks" in done else app.start_parser(log, now)
+    else:
+        queries = [] if "gate" in done else app.start_gate(log, now)
+        done.add("gate")
+    for q in queries:
+        q.awaitTermination()
+    missing = [name for name in statistics if name not in done and name != "ad_clicks"]
+    for q in app.start_statistics(now, missing, max_files_per_trigger=FILES_PER_REPLAY_TRIGGER) if missing else []:
+        q.awaitTermination()
+    done.update(statistics)
+    return app
 
 
 def _accepted(spark: SparkSession, tables_dir: str, threshold: int) -> DataFrame:
-    return ads.accepted_clicks(_clicks(spark, tables_dir), _t(spark, tables_dir).blacklist, threshold)
+    return _stream(spark, tables_dir, threshold=threshold).accepted_clicks()
 
 
 def ad_log_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _clicks(spark, tables_dir)
+    """Good lines of the click log as typed clicks, written by the parser's stream and read back."""
+    return _stream(spark, tables_dir, "ad_clicks").clicks()
 
 
 def ad_log_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Click-log lines that do not parse, written to a quarantine table and read back."""
-    store = _results(spark)
-    store.replace(ads.ad_log_rejects(_t(spark, tables_dir).ads_log), REJECTED_LINES_TABLE)
-    return store.read(REJECTED_LINES_TABLE)
+    """Click-log lines that do not parse, from the quarantine table of the parser's stream."""
+    return _stream(spark, tables_dir, "ad_clicks").rejects()
 
 
 def ad_click_rejects_by_reason(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -241,69 +277,74 @@ def ad_click_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def click_blacklist(spark: SparkSession, tables_dir: str, threshold: int = ads.DEFAULT_THRESHOLD) -> DataFrame:
-    return ads.click_blacklist(_clicks(spark, tables_dir), _t(spark, tables_dir).blacklist, threshold)
+    """The shared blacklist after the whole log: users listed beforehand and those the stream has banned."""
+    return _stream(spark, tables_dir, threshold=threshold).blacklist.users()
 
 
 def accepted_clicks(spark: SparkSession, tables_dir: str, threshold: int = ads.DEFAULT_THRESHOLD) -> DataFrame:
+    """Clicks that the gate let pass."""
     return _accepted(spark, tables_dir, threshold)
 
 
 def blocked_clicks(spark: SparkSession, tables_dir: str, threshold: int = ads.DEFAULT_THRESHOLD) -> DataFrame:
-    return ads.blocked_clicks(_clicks(spark, tables_dir), _t(spark, tables_dir).blacklist, threshold)
+    """Clicks that the gate dropped, with the reason."""
+    return _stream(spark, tables_dir, threshold=threshold).blocked_clicks()
 
 
 def user_ad_daily_clicks(spark: SparkSession, tables_dir: str, threshold: int = ads.DEFAULT_THRESHOLD) -> DataFrame:
-    return ads.user_ad_daily_clicks(_accepted(spark, tables_dir, threshold))
+    """Running totals per day, user and ad, from their store."""
+    return _stream(spark, tables_dir, "user_ad_daily_clicks", threshold=threshold).user_daily_totals()
 
 
 def daily_ad_clicks(spark: SparkSession, tables_dir: str, threshold: int = ads.DEFAULT_THRESHOLD) -> DataFrame:
-    return ads.daily_ad_clicks(_accepted(spark, tables_dir, threshold))
+    """Running totals per day, area, city and ad, from their store."""
+    return _stream(spark, tables_dir, "daily_ad_clicks", threshold=threshold).daily_totals()
 
 
 def area_ad_daily_clicks(spark: SparkSession, tables_dir: str, threshold: int = ads.DEFAULT_THRESHOLD) -> DataFrame:
-    return ads.area_ad_daily_clicks(ads.daily_ad_clicks(_accepted(spark, tables_dir, threshold)))
+    """The running totals summed over cities."""
+    return ads.area_ad_daily_clicks(daily_ad_clicks(spark, tables_dir, threshold))
 
 
 def area_top_ads(spark: SparkSession, tables_dir: str, threshold: int = ads.DEFAULT_THRESHOLD) -> DataFrame:
-    daily = ads.daily_ad_clicks(_accepted(spark, tables_dir, threshold))
-    return ads.area_top_ads(ads.area_ad_daily_clicks(daily))
+    """The top ads of every day and area, re-ranked whenever their totals changed."""
+    return _stream(spark, tables_dir, "daily_ad_clicks", threshold=threshold).top_ads()
 
 
 def area_top_ads_json(spark: SparkSession, tables_dir: str, threshold: int = ads.DEFAULT_THRESHOLD) -> DataFrame:
+    """The stored top ads as JSON."""
     return ads.area_top_ads_json(area_top_ads(spark, tables_dir, threshold))
 
 
 def ad_minute_clicks(spark: SparkSession, tables_dir: str, threshold: int = ads.DEFAULT_THRESHOLD) -> DataFrame:
+    """Accepted clicks per ad and minute."""
     return ads.ad_minute_clicks(_accepted(spark, tables_dir, threshold))
 
 
 def ad_click_trend(spark: SparkSession, tables_dir: str, threshold: int = ads.DEFAULT_THRESHOLD,
                    window_ms: int = ads.DEFAULT_WINDOW_MS, slide_ms: int = ads.DEFAULT_SLIDE_MS) -> DataFrame:
-    clicks = _clicks(spark, tables_dir)
-    accepted = ads.accepted_clicks(clicks, _t(spark, tables_dir).blacklist, threshold)
-    return ads.ad_click_trend(accepted, ads.trend_as_of_millis(clicks, slide_ms), window_ms)
+    """The trend as the last micro-batch left it."""
+    return _stream(spark, tables_dir, "ad_panes", threshold=threshold, window_ms=window_ms, slide_ms=slide_ms).trend()
 
 
 def ad_click_trend_json(spark: SparkSession, tables_dir: str, threshold: int = ads.DEFAULT_THRESHOLD,
                         window_ms: int = ads.DEFAULT_WINDOW_MS, slide_ms: int = ads.DEFAULT_SLIDE_MS) -> DataFrame:
+    """The stored trend as JSON."""
     return ads.ad_click_trend_json(ad_click_trend(spark, tables_dir, threshold, window_ms, slide_ms))
 
 
 def ad_window_counts(spark: SparkSession, tables_dir: str, threshold: int = ads.DEFAULT_THRESHOLD,
                      window_ms: int = ads.DEFAULT_WINDOW_MS, slide_ms: int = ads.DEFAULT_SLIDE_MS) -> DataFrame:
-    return ads.ad_window_counts(_accepted(spark, tables_dir, threshold), window_ms, slide_ms)
+    """Clicks per ad in every sliding window, from the table the stream emits them to."""
+    return _stream(spark, tables_dir, "ad_panes", threshold=threshold, window_ms=window_ms, slide_ms=slide_ms).window_counts()
 
 
-def daily_ad_clicks_watermarked(spark: SparkSession, tables_dir: str, threshold: int = ads.DEFAULT_THRESHOLD,
-                                lateness_ms: int = ads.DEFAULT_LATENESS_MS) -> DataFrame:
-    clicks = _clicks(spark, tables_dir)
-    accepted = ads.accepted_clicks(clicks, _t(spark, tables_dir).blacklist, threshold)
-    return ads.daily_ad_clicks_watermarked(accepted, clicks, lateness_ms)
+def daily_ad_clicks_watermarked(spark: SparkSession, tables_dir: str, threshold: int = ads.DEFAULT_THRESHOLD) -> DataFrame:
+    """Totals of the days that the stream's watermark has closed."""
+    return _stream(spark, tables_dir, "daily_ad_clicks_watermarked", threshold=threshold).watermarked_daily()
 
 
 def ad_stream_app(spark: SparkSession, tables_dir: str, threshold: int = ads.DEFAULT_THRESHOLD) -> DataFrame:
-    """Replay the click log through the streaming application; returns the daily totals it stored."""
-    app = AdStreamApp(spark, new_work_path(spark, "ad_stream"), threshold=threshold)
-    log = ads_log_stream(spark, tables_dir, file_glob="ads_log.parquet")
-    replay(app, log, blacklist_stream(spark, tables_dir, file_glob="ad_blacklist.parquet"))
-    return app.daily_totals()
+    """Replay the click log through the whole application; returns the daily totals it stored."""
+    statistics = ("daily_ad_clicks", "user_ad_daily_clicks", "ad_panes", "daily_ad_clicks_watermarked")
+    return _stream(spark, tables_dir, *statistics, threshold=threshold).daily_totals()

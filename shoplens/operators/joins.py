@@ -8,6 +8,8 @@ Catalyst and adaptive execution (sort-merge join, with skew splitting).
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,3 +32,10 @@ def join_dimension(facts: DataFrame, dim: DataFrame, on: str | list[str], how: s
                    max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Equi-join facts to a dimension, broadcasting the dimension when its size allows."""
     return facts.join(bounded_broadcast(dim, max_rows), on, how)
+
+
+def semi_join_null_safe(rows: DataFrame, keys: DataFrame, on: list[str]) -> DataFrame:
+    """Rows whose ``on`` columns are among ``keys``, where a null equals a null."""
+    wanted = keys.select(*[F.col(c).alias(f"_key_{c}") for c in on])
+    same = [F.col(c).eqNullSafe(F.col(f"_key_{c}")) for c in on]
+    return rows.join(wanted, reduce(lambda a, b: a & b, same), "left_semi")

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions import ceil_div, epoch_millis_day, floor_multiple, minute_label, minute_start, pairs_to_json
-from shoplens.operators.joins import bounded_broadcast
+from shoplens.operators.joins import bounded_broadcast, semi_join_null_safe
 from shoplens.operators.ranking import top_k_per_group
 from shoplens.session import materialize
 
@@ -110,30 +110,31 @@ def listed_users(blacklist: DataFrame) -> DataFrame:
     return blacklist.select("user_id").where(F.col("user_id").isNotNull()).distinct()
 
 
-def ban_batches(clicks: DataFrame, listed: DataFrame, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
-    """Users the stream bans, with the first batch whose clicks are dropped.
+def clicks_per_batch(clicks: DataFrame) -> DataFrame:
+    """Clicks counted per (user, day, ad, batch): ``n``. Each task counts its own first, so a hot user stays spread out."""
+    return clicks.groupBy("user_id", "day", "ad_id", "batch_id").agg(F.count(F.lit(1)).alias("n"))
+
+
+def first_bans(per_batch: DataFrame, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
+    """(user_id, ban_batch): users with ``threshold`` clicks on one ad in one event day, and the first batch they miss.
 
-    For a user not listed beforehand, the reaching batch is the first batch
-    after which the user's clicks on one ad in one event day number at least
-    ``threshold``; that batch still passes whole, so ``ban_batch`` is the next.
-    Only (user, day, ad) groups whose total reaches the threshold are windowed.
+    The batch that reaches the threshold still passes whole, so the ban starts
+    with the next. A missing day or ad counts as one of its own. Only groups
+    whose total reaches the threshold are put in order.
     """
-    candidates = clicks.join(bounded_broadcast(listed, MAX_LISTED_USERS), "user_id", "left_anti")
-    per_batch = candidates.groupBy("user_id", "day", "ad_id", "batch_id").agg(F.count(F.lit(1)).alias("n"))
-    hot = per_batch.groupBy("user_id", "day", "ad_id").agg(F.sum("n").alias("total")).where(
-        F.col("total") >= threshold
-    )
-    w = Window.partitionBy("user_id", "day", "ad_id").orderBy("batch_id").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    crossings = (
-        per_batch.join(hot.select("user_id", "day", "ad_id"), ["user_id", "day", "ad_id"], "left_semi")
-        .withColumn("running", F.sum("n").over(w))
-        .where(F.col("running") >= threshold)
-    )
+    keys = ["user_id", "day", "ad_id"]
+    hot = per_batch.groupBy(*keys).agg(F.sum("n").alias("total")).where(F.col("total") >= threshold)
+    running = F.sum("n").over(Window.partitionBy(*keys).orderBy("batch_id").rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    crossings = semi_join_null_safe(per_batch, hot, keys).withColumn("running", running).where(F.col("running") >= threshold)
     return crossings.groupBy("user_id").agg((F.min("batch_id") + 1).alias("ban_batch"))
 
 
+def ban_batches(clicks: DataFrame, listed: DataFrame, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
+    """Users the stream bans, none of them listed beforehand, with the first batch whose clicks are dropped."""
+    candidates = clicks.join(bounded_broadcast(listed, MAX_LISTED_USERS), "user_id", "left_anti")
+    return first_bans(clicks_per_batch(candidates), threshold)
+
+
 def click_blacklist(clicks: DataFrame, blacklist: DataFrame, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
     """Every banned user: listed ones with a null ``ban_batch``, plus those the stream bans."""
     listed = listed_users(blacklist)
@@ -262,10 +263,6 @@ def windows_from_panes(panes: DataFrame, window_ms: int = DEFAULT_WINDOW_MS,
     )
 
 
-# Micro-batches per block when computing running maxima in two levels.
-WATERMARK_BLOCK_BATCHES = 1800
-
-
 def seen_time() -> Column:
     """A click's event time, or its arrival where the click claims a later one: how far it may move a watermark on.
 
@@ -274,44 +271,6 @@ def seen_time() -> Column:
     return F.least("ts", "arrival_time")
 
 
-def batch_watermarks(clicks: DataFrame, lateness_ms: int = DEFAULT_LATENESS_MS,
-                     block_batches: int = WATERMARK_BLOCK_BATCHES) -> DataFrame:
-    """Per micro-batch, the event-time watermark in force: max seen time of earlier batches minus the bound.
-
-    One row per batch present; a batch with no earlier batch has a null
-    watermark. The running maximum is computed in two levels so that no task
-    sorts every batch: within blocks of ``block_batches`` batches (one window
-    per block), and across blocks from one row per block.
-    """
-    per_batch = clicks.groupBy("batch_id").agg(F.max(F.unix_millis(seen_time())).alias("max_ms")).withColumn(
-        "block", F.floor(F.col("batch_id") / block_batches)
-    )
-    per_block = per_batch.groupBy("block").agg(F.max("max_ms").alias("block_max"))
-    before_block = per_block.select(
-        "block",
-        F.max("block_max").over(Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)).alias("prior"),
-    )
-    earlier_in_block = Window.partitionBy("block").orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)
-    marks = per_batch.withColumn("in_block", F.max("max_ms").over(earlier_in_block)).join(before_block, "block")
-    return marks.select("batch_id", (F.greatest("in_block", "prior") - F.lit(lateness_ms)).alias("watermark_ms"))
-
-
-def daily_ad_clicks_watermarked(accepted: DataFrame, clicks: DataFrame,
-                                lateness_ms: int = DEFAULT_LATENESS_MS) -> DataFrame:
-    """Daily accepted clicks per (area, city, ad) with a lateness bound.
-
-    A day closes once the watermark (max ``seen_time`` of earlier micro-batches
-    minus ``lateness_ms``) passes its end; clicks for a closed day are dropped,
-    which is what lets the stream free that day's state.
-    """
-    marks = batch_watermarks(clicks, lateness_ms)
-    day_end_ms = (F.unix_date("day").cast("bigint") + 1) * F.lit(86_400_000)
-    kept = accepted.join(marks, "batch_id", "left").where(
-        F.col("watermark_ms").isNull() | (day_end_ms > F.col("watermark_ms"))
-    )
-    return daily_ad_clicks(kept)
-
-
 _PARSE_CTE = r"""
 lines as (
   select log_offset, arrival_time, value,

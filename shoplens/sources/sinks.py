@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import uuid
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -93,38 +94,125 @@ def write_lines_to_kafka(df: DataFrame, value_col: str, servers: str, topic: str
 
 
 class KeyedStore:
-    """A keyed table of absolute values, kept as appended versions; the newest version of each key wins.
+    """A keyed table of absolute values; the newest version of each key wins.
 
     Writers append rows tagged with a version (a streaming batch id). A retried
     batch appends the same rows again under the same version, which readers
     collapse, so writes are idempotent and nothing is ever deleted or
     overwritten. ``partition_by`` lets readers prune by a key such as the day.
+
+    Every ``compact_every`` versions, the newest row of every key is written to
+    a fresh folder, named in a small table of starting points. Readers begin at
+    the last one and see only the changes made since, so the cost of a read
+    follows the number of keys and not the age of the stream.
     """
 
     VERSION = "_version"
 
-    def __init__(self, spark: SparkSession, folder: str, keys: list[str], partition_by: list[str] | None = None):
+    def __init__(self, spark: SparkSession, folder: str, keys: list[str], partition_by: list[str] | None = None,
+                 compact_every: int = 50):
         self.spark = spark
         self.folder = folder
         self.keys = keys
         self.partition_by = partition_by or []
+        self.compact_every = compact_every
 
-    def upsert(self, df: DataFrame, version: int) -> None:
-        writer = df.withColumn(self.VERSION, F.lit(version).cast("bigint")).write.mode("append")
+    def _start(self) -> tuple[int, str | None]:
+        """The last starting point: the first version that is not in it, and its folder."""
+        points = self._read(f"{self.folder}/starts")
+        last = points and points.orderBy(F.desc("version"), "path").first()
+        return (last.version, last.path) if last else (0, None)
+
+    def _read(self, folder: str) -> DataFrame | None:
+        try:
+            return self.spark.read.parquet(folder)
+        except AnalysisException:  # nothing has been written there yet
+            return None
+
+    def _write(self, df: DataFrame, folder: str) -> None:
+        writer = df.write.mode("append")
         if self.partition_by:
             writer = writer.partitionBy(*self.partition_by)
-        writer.parquet(self.folder)
+        writer.parquet(folder)
+
+    def upsert(self, df: DataFrame, version: int) -> None:
+        start, _ = self._start()
+        if version - start >= self.compact_every:
+            rows = self.latest(before=version, keep_version=True)
+            if rows is not None:
+                path = fresh_folder(self.folder, "whole")
+                self._write(rows, path)
+                self.spark.createDataFrame([(version, path)], "version long, path string").write.mode("append").parquet(f"{self.folder}/starts")
+                start = version
+        self._write(df.withColumn(self.VERSION, F.lit(version).cast("bigint")), f"{self.folder}/changes/since-{start}")
 
     def raw(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(self.folder)
-        except AnalysisException:
-            return None
+        """The rows at the last starting point and all changes since."""
+        start, path = self._start()
+        parts = [rows for rows in (path and self._read(path), self._read(f"{self.folder}/changes/since-{start}")) if rows is not None]
+        return reduce(DataFrame.unionByName, parts) if parts else None
 
-    def latest(self, raw: DataFrame | None = None) -> DataFrame | None:
-        """The newest row of every key (``raw`` may pre-filter the stored rows, e.g. by partition)."""
+    def latest(self, raw: DataFrame | None = None, before: int | None = None, keep_version: bool = False) -> DataFrame | None:
+        """The newest row of every key, or the newest older than version ``before``.
+
+        ``raw`` may pre-filter the stored rows, e.g. by partition.
+        """
         rows = self.raw() if raw is None else raw
         if rows is None:
             return None
+        if before is not None:
+            rows = rows.where(F.col(self.VERSION) < before)
         w = Window.partitionBy(*self.keys).orderBy(F.col(self.VERSION).desc())
-        return rows.withColumn("_n", F.row_number().over(w)).where(F.col("_n") == 1).drop("_n", self.VERSION)
+        newest = rows.withColumn("_n", F.row_number().over(w)).where(F.col("_n") == 1).drop("_n")
+        return newest if keep_version else newest.drop(self.VERSION)
+
+
+def publish_folder(spark: SparkSession, staged: str, target: str) -> bool:
+    """Move a finished folder to its place in one step; False, leaving both alone, if the place is taken."""
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    files = path(target).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    if files.exists(path(target)):
+        return False
+    files.mkdirs(path(target).getParent())
+    return files.rename(path(staged), path(target))
+
+
+def is_published(spark: SparkSession, target: str) -> bool:
+    """Whether a folder has been moved to its place."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(target)
+    return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).exists(path)
+
+
+class SharedBlacklist:
+    """Users banned from ads, in a table that any number of streams read and extend. It only grows.
+
+    A row names a user and, for users a stream has banned, the first 2-second
+    batch whose clicks are dropped; users listed by hand have none and are
+    blocked as soon as the next micro-batch reads the list.
+    """
+
+    SCHEMA = "user_id string, ban_batch bigint"
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self.folder = folder
+
+    def users(self) -> DataFrame:
+        """One row per banned user; a listing by hand counts before a stream's ban, and an earlier ban before a later one."""
+        try:
+            rows = self.spark.read.schema(self.SCHEMA).parquet(self.folder)
+        except AnalysisException:  # nobody is banned yet
+            rows = self.spark.createDataFrame([], self.SCHEMA)
+        by_hand = F.bool_or(F.col("ban_batch").isNull())
+        return rows.groupBy("user_id").agg(F.when(~by_hand, F.min("ban_batch")).alias("ban_batch"))
+
+    def add(self, users: DataFrame) -> None:
+        """Add users (user_id and, for a stream's bans, ban_batch) that the list does not have yet."""
+        batch = F.col("ban_batch") if "ban_batch" in users.columns else F.lit(None)
+        known = self.users()
+        if "ban_batch" not in users.columns:
+            known = known.where("ban_batch is null")  # someone a stream has banned can still be listed by hand
+        new = users.where("user_id is not null").select("user_id", batch.cast("bigint").alias("ban_batch")).distinct().join(
+            known, "user_id", "left_anti")
+        # Few users are new at a time, and an empty result writes no rows.
+        new.coalesce(1).write.mode("append").parquet(self.folder)

@@ -101,6 +101,11 @@ class ShopTables:
     def ads_log(self) -> DataFrame:
         return self.read("ads_log")
 
+    @property
+    def ads_log_files(self) -> DataFrame:
+        """The click log as stored, for questions about its files."""
+        return self.spark.read.parquet(table_path(self.tables_dir, "ads_log"))
+
     @property
     def tasks(self) -> DataFrame:
         return self.read("task_conditions")

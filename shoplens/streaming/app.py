@@ -4,11 +4,10 @@ Two stages, each a set of checkpointed streaming queries that resume after a
 stop from their offsets and state, losing and repeating nothing:
 
 1. **Gate** (``start_gate``): parse the click log in arrival order, route bad
-   lines to a quarantine table, and pass good clicks through the blacklist
-   gate. The gate's output (accepted clicks, blocked clicks with a reason, and
-   one ``ban`` row per newly banned user) goes to an append-only Parquet table
-   through Spark's exactly-once file sink; its ``ban`` rows are the shared
-   blacklist, which only grows.
+   lines to a quarantine table, and judge good clicks by the shared blacklist
+   as it stands before each micro-batch. Users who reach the threshold are
+   added to that list, which every other stream and job reads too. Judged
+   clicks (accepted, or blocked with a reason) go to a table, each once.
 2. **Statistics** (``start_statistics``): read the accepted clicks as a stream
    and keep running totals in the streaming state store (update mode). After
    each micro-batch the changed totals are upserted into keyed stores (absolute
@@ -17,7 +16,8 @@ stop from their offsets and state, losing and repeating nothing:
    snapshot is recomputed from per-pane counts and replaced.
 
 In production both stages run continuously (``trigger(processingTime=...)``);
-for a replay they run with ``availableNow`` one after the other.
+for a replay they run with ``availableNow`` one after the other, over a log
+that ``cut_by_arrival`` has cut into one file for each micro-batch.
 """
 
 from __future__ import annotations
@@ -30,16 +30,49 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shoplens.functions import ceil_div, minute_start
 from shoplens.plans import ads
-from shoplens.sources.sinks import KeyedStore
-from shoplens.sources.tables import ADS_LOG_SCHEMA, BLACKLIST_SCHEMA
-from shoplens.streaming.gate import GATE_SCHEMA, gate_clicks
+from shoplens.operators.joins import semi_join_null_safe
+from shoplens.sources.sinks import KeyedStore, SharedBlacklist
+from shoplens.sources.tables import ADS_LOG_SCHEMA
+from shoplens.streaming.gate import ClickGate
 
-
-# Most click lines one micro-batch takes from Kafka. The gate hands all of a
-# user's lines of one micro-batch to one task, so this cap also bounds what a
-# single hot user can put on one task; a backlog is worked off in several
+# Most click lines one micro-batch takes. A backlog is worked off in several
 # capped micro-batches, which the gate's results do not depend on.
 DEFAULT_MAX_LINES_PER_TRIGGER = 2_000_000
+DEFAULT_MAX_HOURS_PER_TRIGGER = 24
+
+
+def arrival_cuts(log: DataFrame, max_lines: int = DEFAULT_MAX_LINES_PER_TRIGGER,
+                 max_hours: int = DEFAULT_MAX_HOURS_PER_TRIGGER) -> list[tuple[int, int]]:
+    """Spans of minutes (first, one past the last) that cut a log by arrival time, each to be one micro-batch.
+
+    A span ends before it would hold more than ``max_lines`` lines or last
+    longer than ``max_hours``; a single minute is never cut. What comes to the
+    driver is one count a minute, however many lines there are.
+    """
+    minute = F.floor(F.unix_seconds("arrival_time") / 60)
+    spans, lines = [], 0
+    for m, n in log.groupBy(minute.alias("minute")).count().where("minute is not null").orderBy("minute").collect():
+        if not spans or lines + n > max_lines or m - spans[-1][0] >= max_hours * 60:
+            spans.append([m, m + 1])
+            lines = 0
+        spans[-1][1] = m + 1
+        lines += n
+    return [tuple(s) for s in spans]
+
+
+def cut_by_arrival(log: DataFrame, folder: str, max_lines: int = DEFAULT_MAX_LINES_PER_TRIGGER,
+                   max_hours: int = DEFAULT_MAX_HOURS_PER_TRIGGER) -> int:
+    """Write a finished log into a new folder as a stream would have brought it: one file for each span of arrivals.
+
+    Spans are written one after the other, so that the files' ages give their
+    order and a replay that takes one file at a time sees the log in arrival
+    order. Returns the number of files.
+    """
+    cuts = arrival_cuts(log, max_lines, max_hours)
+    for first, end in cuts:
+        span = (F.col("arrival_time") >= F.timestamp_seconds(F.lit(first * 60))) & (F.col("arrival_time") < F.timestamp_seconds(F.lit(end * 60)))
+        log.where(span).coalesce(1).sortWithinPartitions("arrival_time", "log_offset").write.mode("append").parquet(folder)
+    return len(cuts)
 
 
 def ads_log_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
@@ -57,11 +90,6 @@ def ads_log_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet
     return reader.parquet(folder)
 
 
-def blacklist_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet") -> DataFrame:
-    """The shared blacklist folder as a stream of its rows, so each micro-batch reads the users listed since the last."""
-    return spark.readStream.schema(BLACKLIST_SCHEMA).option("pathGlobFilter", file_glob).parquet(folder)
-
-
 def kafka_ads_log_stream(spark: SparkSession, servers: str, topic: str,
                          max_lines_per_trigger: int = DEFAULT_MAX_LINES_PER_TRIGGER) -> DataFrame:
     """The click topic as a stream of (log_offset, arrival_time, value); needs the Kafka connector.
@@ -76,6 +104,9 @@ def kafka_ads_log_stream(spark: SparkSession, servers: str, topic: str,
                       F.col("value").cast("string").alias("value"))
 
 
+EVERY_BATCH = {"processingTime": "2 seconds"}
+
+
 @dataclass
 class AdStreamFolders:
     """Where the application keeps its tables and checkpoints (a shared folder)."""
@@ -94,7 +125,8 @@ class AdStreamApp:
 
     def __init__(self, spark: SparkSession, root: str, threshold: int = ads.DEFAULT_THRESHOLD,
                  window_ms: int = ads.DEFAULT_WINDOW_MS, slide_ms: int = ads.DEFAULT_SLIDE_MS,
-                 lateness_ms: int = ads.DEFAULT_LATENESS_MS):
+                 lateness_ms: int = ads.DEFAULT_LATENESS_MS, blacklist: SharedBlacklist | None = None):
+        """``blacklist`` is the list shared with other streams; without it the application keeps one of its own."""
         if window_ms % slide_ms:
             raise ValueError("the window length must be a multiple of the slide")
         self.spark = spark
@@ -104,102 +136,110 @@ class AdStreamApp:
         self.slide_ms = slide_ms
         self.lateness_ms = lateness_ms
         f = self.folders
+        self.blacklist = blacklist or SharedBlacklist(spark, f.table("blacklist"))
+        self.gate = ClickGate(spark, f.table("gate"), self.blacklist, threshold)
         self.daily_store = KeyedStore(spark, f.table("daily_ad_clicks"), ["day", "area", "city", "ad_id"], ["day"])
         self.user_daily_store = KeyedStore(spark, f.table("user_ad_daily_clicks"), ["day", "user_id", "ad_id"],
                                            ["day"])
-        self.top_ads_store = KeyedStore(spark, f.table("area_top_ads_json"), ["day", "area"], ["day"])
+        self.top_ads_store = KeyedStore(spark, f.table("area_top_ads"), ["day", "area", "rank"], ["day"])
         self.pane_store = KeyedStore(spark, f.table("ad_panes"), ["ad_id", "minute", "pane"], ["day"])
         self.trend_store = KeyedStore(spark, f.table("ad_click_trend"), ["snapshot", "ad_id", "minute"])
         self.window_store = KeyedStore(spark, f.table("ad_window_counts"), ["ad_id", "window_end"], ["day"])
 
     # ---- stage 1 ------------------------------------------------------------
 
-    def start_gate(self, log: DataFrame, listed: DataFrame, trigger: dict | None = None) -> list[StreamingQuery]:
-        """Start the quarantine and the gate over a stream of (log_offset, arrival_time, value).
+    def start_parser(self, log: DataFrame, trigger: dict | None = None) -> list[StreamingQuery]:
+        """Start the parser alone: good lines to the table of typed clicks, bad lines to the quarantine table."""
+        clicks = self._append(ads.parse_ad_log(log), "ad_clicks", trigger)
+        return [clicks, self._append(ads.ad_log_rejects(log), "ad_log_rejects", trigger)]
 
-        ``listed`` is the shared blacklist, best given as ``blacklist_stream``
-        so that users listed while the stream runs are read before the next
-        micro-batch; a static table is read as it stood at the start.
-        """
-        trigger = trigger or {"processingTime": "2 seconds"}
-        f = self.folders
-        rejects = (
-            ads.ad_log_rejects(log).writeStream.format("parquet")
-            .option("path", f.table("ad_log_rejects"))
-            .option("checkpointLocation", f.checkpoint("ad_log_rejects"))
-            .trigger(**trigger).start()
-        )
-        gated = gate_clicks(ads.parse_ad_log(log), listed, self.threshold)
-        gate = (
-            gated.writeStream.format("parquet").partitionBy("kind")
-            .option("path", f.table("gate"))
-            .option("checkpointLocation", f.checkpoint("gate"))
-            .trigger(**trigger).start()
-        )
-        return [rejects, gate]
+    def start_gate(self, log: DataFrame, trigger: dict | None = None) -> list[StreamingQuery]:
+        """Start the gate over a stream of (log_offset, arrival_time, value)."""
+        return [(
+            ads.parse_ad_log(log).writeStream.foreachBatch(self.gate.judge)
+            .option("checkpointLocation", self.folders.checkpoint("gate"))
+            .trigger(**trigger or EVERY_BATCH).start()
+        )]
+
+    def _append(self, rows: DataFrame, name: str, trigger: dict | None) -> StreamingQuery:
+        """Write a stream's rows to a table through Spark's exactly-once file sink."""
+        return (rows.writeStream.format("parquet").option("path", self.folders.table(name))
+                .option("checkpointLocation", self.folders.checkpoint(name)).trigger(**trigger or EVERY_BATCH).start())
 
-    def gate_output(self) -> DataFrame:
-        return self.spark.read.schema(GATE_SCHEMA).parquet(self.folders.table("gate"))
+    def clicks(self) -> DataFrame:
+        """The typed clicks of all good lines."""
+        return self.spark.read.parquet(self.folders.table("ad_clicks"))
+
+    def rejects(self) -> DataFrame:
+        """The quarantined lines."""
+        return self.spark.read.parquet(self.folders.table("ad_log_rejects"))
 
     def accepted_clicks(self) -> DataFrame:
-        return self.gate_output().where(F.col("kind") == "accepted").select(*ads.CLICK_COLUMNS)
+        return self.gate.output().where(F.col("kind") == "accepted").select(*ads.CLICK_COLUMNS)
 
     def blocked_clicks(self) -> DataFrame:
-        return self.gate_output().where(F.col("kind") == "blocked").select(*ads.CLICK_COLUMNS, "reason")
+        return self.gate.output().where(F.col("kind") == "blocked").select(*ads.CLICK_COLUMNS, "reason")
 
     def stream_bans(self) -> DataFrame:
-        return self.gate_output().where(F.col("kind") == "ban").select("user_id", "ban_batch")
+        """Users on the shared list whom a stream has banned."""
+        return self.blacklist.users().where("ban_batch is not null")
 
     # ---- stage 2 ------------------------------------------------------------
 
-    def _gate_stream(self) -> DataFrame:
-        return self.spark.readStream.schema(GATE_SCHEMA).parquet(self.folders.table("gate"))
+    def start_statistics(self, trigger: dict | None = None, only: list[str] | None = None,
+                         max_files_per_trigger: int | None = None) -> list[StreamingQuery]:
+        """Start the running totals, the top ads per area, the trend and its windows, and the totals of closed days.
 
-    def start_statistics(self, trigger: dict | None = None) -> list[StreamingQuery]:
-        """Start the running totals, the top ads per area and the trend snapshot."""
-        trigger = trigger or {"processingTime": "2 seconds"}
+        ``only`` names the queries to start; ``max_files_per_trigger`` caps
+        how much of the judged clicks one micro-batch takes.
+        """
         f = self.folders
-        accepted = self._gate_stream().where(F.col("kind") == "accepted").select(*ads.CLICK_COLUMNS)
+        judged = self.gate.output_stream(max_files_per_trigger)
+        accepted = judged.where(F.col("kind") == "accepted").select(*ads.CLICK_COLUMNS)
 
         def start(df: DataFrame, name: str, fn) -> StreamingQuery:
             return (df.writeStream.outputMode("update").foreachBatch(fn)
-                    .option("checkpointLocation", f.checkpoint(name)).trigger(**trigger).start())
-
-        daily = accepted.groupBy("day", "area", "city", "ad_id").agg(F.count(F.lit(1)).alias("click_count"))
-        user_daily = accepted.groupBy("day", "user_id", "ad_id").agg(F.count(F.lit(1)).alias("click_count"))
-        # The pane's UTC day only partitions the stored panes, so a trend reads just the days of its window.
-        # Blocked clicks count for nothing but move the trend's window on.
-        panes = self._gate_stream().where(F.col("kind") != "ban").groupBy(
-            "ad_id", minute_start("ts").alias("minute"), ceil_div(F.unix_millis("ts"), self.slide_ms).alias("pane"),
-            F.to_date(minute_start("ts")).alias("day"),
-        ).agg(F.count_if(F.col("kind") == "accepted").alias("click_count"), F.max("batch_id").alias("last_batch"))
-        watermarked = (
-            accepted.withColumn("seen", ads.seen_time()).withWatermark("seen", f"{self.lateness_ms} milliseconds")
-            .groupBy(F.window("seen", "1 day"), "day", "area", "city", "ad_id")
-            .agg(F.count(F.lit(1)).alias("click_count"))
-            .select("day", "area", "city", "ad_id", "click_count")
-            .writeStream.outputMode("append").format("parquet")
-            .option("path", f.table("daily_ad_clicks_watermarked"))
-            .option("checkpointLocation", f.checkpoint("daily_ad_clicks_watermarked"))
-            .trigger(**trigger).start()
-        )
-        return [
-            start(daily, "daily_ad_clicks", self._publish_daily),
-            start(user_daily, "user_ad_daily_clicks", lambda df, v: self.user_daily_store.upsert(df, v)),
-            start(panes, "ad_panes", self._publish_trend),
-            watermarked,
-        ]
+                    .option("checkpointLocation", f.checkpoint(name)).trigger(**trigger or EVERY_BATCH).start())
+
+        def daily() -> StreamingQuery:
+            totals = accepted.groupBy("day", "area", "city", "ad_id").agg(F.count(F.lit(1)).alias("click_count"))
+            return start(totals, "daily_ad_clicks", self._publish_daily)
+
+        def user_daily() -> StreamingQuery:
+            totals = accepted.groupBy("day", "user_id", "ad_id").agg(F.count(F.lit(1)).alias("click_count"))
+            return start(totals, "user_ad_daily_clicks", self.user_daily_store.upsert)
+
+        def panes() -> StreamingQuery:
+            # The pane's UTC day only partitions the stored panes, so a trend reads just the days of its window.
+            # Blocked clicks count for nothing but move the trend's window on.
+            counts = judged.groupBy(
+                "ad_id", minute_start("ts").alias("minute"), ceil_div(F.unix_millis("ts"), self.slide_ms).alias("pane"),
+                F.to_date(minute_start("ts")).alias("day"),
+            ).agg(F.count_if(F.col("kind") == "accepted").alias("click_count"), F.max("batch_id").alias("last_batch"))
+            return start(counts, "ad_panes", self._publish_trend)
+
+        def closed_days() -> StreamingQuery:
+            totals = (
+                accepted.withColumn("seen", ads.seen_time()).withWatermark("seen", f"{self.lateness_ms} milliseconds")
+                .groupBy(F.window("seen", "1 day"), "day", "area", "city", "ad_id")
+                .agg(F.count(F.lit(1)).alias("click_count"))
+                .select("day", "area", "city", "ad_id", "click_count")
+            )
+            return self._append(totals, "daily_ad_clicks_watermarked", trigger)
+
+        starters = {"daily_ad_clicks": daily, "user_ad_daily_clicks": user_daily, "ad_panes": panes,
+                    "daily_ad_clicks_watermarked": closed_days}
+        return [starters[name]() for name in only or starters]
 
     def _publish_daily(self, changed: DataFrame, version: int) -> None:
         """Upsert changed daily totals, then re-rank every (day, area) whose totals changed."""
         self.daily_store.upsert(changed, version)
-        touched = changed.select("day", "area").distinct()
         # Matching the stored rows to the touched groups before taking the newest
         # version reads only the touched days' folders (the store is partitioned by day).
-        stored = self.daily_store.raw().join(F.broadcast(touched), ["day", "area"], "left_semi")
+        touched = F.broadcast(changed.select("day", "area").distinct())
+        stored = semi_join_null_safe(self.daily_store.raw(), touched, ["day", "area"])
         totals = self.daily_store.latest(stored)
-        top = ads.area_top_ads_json(ads.area_top_ads(ads.area_ad_daily_clicks(totals)))
-        self.top_ads_store.upsert(top, version)
+        self.top_ads_store.upsert(ads.area_top_ads(ads.area_ad_daily_clicks(totals)), version)
 
     def _publish_trend(self, changed: DataFrame, version: int) -> None:
         """Upsert changed pane counts and the windows holding them, then replace the trend snapshot.
@@ -281,8 +321,9 @@ class AdStreamApp:
     def user_daily_totals(self) -> DataFrame:
         return self.user_daily_store.latest().select("day", "user_id", "ad_id", "click_count")
 
-    def top_ads_json(self) -> DataFrame:
-        return self.top_ads_store.latest().select("day", "area", "top_ads_json")
+    def top_ads(self) -> DataFrame:
+        """The ranked ads of every (day, area); a group only ever gains ads, so each rank has a newest row."""
+        return self.top_ads_store.latest().select("day", "area", "ad_id", "click_count", "rank")
 
     def watermarked_daily(self) -> DataFrame:
         """Totals of the closed days; clicks dated after their arrival are stored apart and added here."""
@@ -290,9 +331,13 @@ class AdStreamApp:
         return stored.groupBy("day", "area", "city", "ad_id").agg(F.sum("click_count").cast("bigint").alias("click_count"))
 
 
-def replay(app: AdStreamApp, log: DataFrame, listed: DataFrame) -> None:
-    """Run both stages over everything the log stream has now, one stage after the other."""
-    for q in app.start_gate(log, listed, trigger={"availableNow": True}):
+def replay(app: AdStreamApp, log: DataFrame, statistics: list[str] | None = None, max_files_per_trigger: int | None = 8) -> None:
+    """Run both stages over everything the log stream has now, one stage after the other.
+
+    ``statistics`` names the queries of the second stage to run, all by default.
+    """
+    now = {"availableNow": True}
+    for q in app.start_gate(log, trigger=now):
         q.awaitTermination()
-    for q in app.start_statistics(trigger={"availableNow": True}):
+    for q in app.start_statistics(now, statistics, max_files_per_trigger) if statistics != [] else []:
         q.awaitTermination()

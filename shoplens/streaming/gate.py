@@ -1,182 +1,87 @@
-"""The blacklist gate: a stateful per-user filter on the click stream.
-
-Each user's state holds the batch from which the user is banned (if any),
-whether the user is on the shared blacklist, and, while neither, the running
-count of the user's clicks per (event day, ad).
-Within a Spark micro-batch, a user's clicks are judged by their 2-second
-``batch_id``: every click of a batch passes while the user is not yet banned;
-the first batch after which some (day, ad) count reaches the threshold still
-passes whole, and the ban starts at the next batch. Because the state is
-keyed by ``batch_id`` rather than by Spark's own micro-batch, the outcome is
-the same however the stream is cut into micro-batches, as long as they arrive
-in order.
-
-The gate emits one row per click (``accepted``, or ``blocked`` with a reason)
-and one ``ban`` row when a user is newly banned. Its per-user work is a
-count per (day, ad, batch) over that user's clicks of one micro-batch, chunk
-by chunk; the sources cap how many lines one micro-batch
-takes, which bounds a hot user's share of a task.
+"""The blacklist gate: judge every micro-batch of clicks by the shared blacklist and extend the list.
+
+Spark's micro-batches can hold many of the log's 2-second batches. Clicks are
+counted per (user, day, ad, 2-second batch), first within each task and then
+together, so no task ever holds all clicks of a hot user. The totals of
+earlier micro-batches lie in a keyed table; added in front, they make the
+running counts that tell in which batch a user reaches the threshold. That
+batch still passes whole and the ban starts with the next, so the outcome is
+the same however the log is cut into micro-batches, as long as it arrives in
+order.
+
+A micro-batch that is repeated after a failure changes nothing: its users are
+on the list already, its totals are absolute values built on older versions,
+and its clicks are moved to their place as one folder, once.
 """
 
 from __future__ import annotations
 
-import sys
-from collections import Counter
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from shoplens.operators.joins import bounded_broadcast
-from shoplens.plans.ads import CLICK_COLUMNS, DEFAULT_THRESHOLD, MAX_LISTED_USERS
+from shoplens.operators.joins import bounded_broadcast, semi_join_null_safe
+from shoplens.plans import ads
+from shoplens.sources.sinks import KeyedStore, SharedBlacklist, fresh_folder, is_published, publish_folder
 
+# Clicks as they leave the gate: ``accepted``, or ``blocked`` with a reason (``listed`` or ``banned``).
 GATE_SCHEMA = (
     "kind string, reason string, log_offset bigint, arrival_time timestamp, ts timestamp, area string, "
-    "city string, user_id string, ad_id string, day date, batch_id bigint, ban_batch bigint"
+    "city string, user_id string, ad_id string, day date, batch_id bigint"
 )
-STATE_SCHEMA = "ban_batch bigint, listed boolean, count_keys array<string>, count_values array<bigint>"
-
-_OUT_COLUMNS = ["kind", "reason", *CLICK_COLUMNS, "ban_batch"]
-
-# The state function and its helpers travel to the executors by value, so the
-# Python workers need pandas but not this package on their import path.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
-def _listed(chunk: pd.DataFrame) -> np.ndarray:
-    """Rows of a chunk whose user is on the list given before the stream."""
-    return chunk["_listed"].eq(True).to_numpy(dtype=bool, na_value=False)
-
-
-def _count_key(day, ad) -> str:
-    """The state key of a (day, ad) count; a missing day or ad is empty text, however pandas holds it."""
-    return ("" if pd.isna(day) else str(day)) + "|" + ("" if pd.isna(ad) else str(ad))
-
-
-def _first_crossing(chunks: list[pd.DataFrame], counts: dict[str, int], threshold: int) -> tuple[int | None, dict]:
-    """The first batch after which some (day, ad) count reaches the threshold, and the counts after all chunks.
-
-    The user's clicks are first counted per (day, ad, batch), chunk by chunk;
-    the running counts then walk those few entries in batch order, so the
-    first entry that reaches the threshold is the earliest crossing. When even
-    the largest stored count plus every new click stays below the threshold,
-    the walk is skipped.
-    """
-    live_rows = []
-    for chunk in chunks:
-        live = ~_listed(chunk)
-        if live.any():
-            live_rows.append((chunk["day"].to_numpy()[live].tolist(), chunk["ad_id"].to_numpy()[live].tolist(),
-                              chunk["batch_id"].to_numpy()[live].tolist()))
-    merged = dict(counts)
-    if max(counts.values(), default=0) + sum(len(days) for days, _, _ in live_rows) < threshold:
-        per_key: Counter = Counter()
-        for days, ads, _ in live_rows:
-            per_key.update(zip(days, ads))
-        for (day, ad), n in per_key.items():
-            key = _count_key(day, ad)
-            merged[key] = merged.get(key, 0) + n
-        return None, merged
-    per_batch: Counter = Counter()
-    for days, ads, batches in live_rows:
-        per_batch.update(zip(days, ads, batches))
-    for (day, ad, batch), n in sorted(per_batch.items(), key=lambda entry: entry[0][2]):
-        key = _count_key(day, ad)
-        merged[key] = merged.get(key, 0) + n
-        if merged[key] >= threshold:
-            return int(batch), {}
-    return None, merged
-
-
-def _marks(chunk: pd.DataFrame) -> np.ndarray:
-    """Rows of a chunk that list the user on the shared blacklist rather than record a click."""
-    return chunk["_mark"].eq(True).to_numpy(dtype=bool, na_value=False)
-
-
-def _classified(chunk: pd.DataFrame, ban_batch: int | None, user_listed: bool = False) -> pd.DataFrame:
-    """A chunk's clicks tagged ``accepted``, or ``blocked`` with reason ``listed`` or ``banned``."""
-    listed = _listed(chunk) | user_listed
-    kind = np.where(listed, "blocked", "accepted").astype(object)
-    reason = np.where(listed, "listed", None).astype(object)
-    if ban_batch is not None:
-        late = ~listed & (chunk["batch_id"].to_numpy() >= ban_batch)
-        kind[late] = "blocked"
-        reason[late] = "banned"
-    return pd.DataFrame({"kind": pd.Series(kind, index=chunk.index), "reason": pd.Series(reason, index=chunk.index),
-                         **{c: chunk[c] for c in CLICK_COLUMNS}, "ban_batch": None})
-
-
-def gate_user_clicks(threshold: int):
-    """The state function for ``applyInPandasWithState``, closed over the ban threshold.
-
-    The user's clicks of one micro-batch arrive as Arrow-sized chunks. A first
-    pass finds the batch after which the user is banned (if any) from per-chunk
-    counts; a second pass tags each chunk and yields it at once, so no frame
-    of all the user's clicks is ever built, sorted or copied. A listing of the
-    user on the shared blacklist (a mark row, or a click flagged as listed)
-    is kept in the state: from that micro-batch on, every click of the user is
-    blocked as ``listed`` and the user is never banned by the stream.
-    """
-
-    def gate(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        user_id = key[0]
-        parts, user_listed = [], False
-        for chunk in chunks:
-            marks = _marks(chunk)
-            user_listed = user_listed or bool(marks.any()) or bool(_listed(chunk).any())
-            clicks = chunk.loc[~marks] if marks.any() else chunk
-            if len(clicks):
-                parts.append(clicks)
-        if state.exists:
-            ban_batch, was_listed, keys, values = state.get
-            counts = dict(zip(keys or [], values or []))
-            user_listed = user_listed or bool(was_listed)
-        else:
-            ban_batch, counts = None, {}
-
-        new_ban = None
-        if user_listed:
-            counts = {}
-        elif ban_batch is None:
-            crossing, counts = _first_crossing(parts, counts, threshold)
-            if crossing is not None:
-                # The batch that reaches the threshold passes whole; the ban starts at the next.
-                new_ban = ban_batch = crossing + 1
-        state.update((ban_batch, user_listed, list(counts.keys()), [int(v) for v in counts.values()]))
-
-        for part in parts:
-            yield _classified(part, ban_batch, user_listed)
-        if new_ban is not None:
-            yield pd.DataFrame([{c: None for c in _OUT_COLUMNS} | {"kind": "ban", "user_id": user_id,
-                                                                     "ban_batch": new_ban}])[_OUT_COLUMNS]
-
-    return gate
-
-
-def gate_clicks(clicks: DataFrame, listed: DataFrame, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
-    """Run a stream of parsed clicks through the gate.
-
-    ``listed`` is the shared blacklist of users banned from outside the
-    stream. As a stream of its rows (see ``blacklist_stream``), each
-    micro-batch reads the rows added since the last one, and a user listed
-    there is blocked from that micro-batch on. As a static table it is joined
-    to every micro-batch, which suits a list fixed for the stream's life.
-    """
-    no_flag = F.lit(None).cast("boolean")
-    if listed.isStreaming:
-        marks = listed.where(F.col("user_id").isNotNull()).select(
-            *[F.col("user_id") if f.name == "user_id" else F.lit(None).cast(f.dataType).alias(f.name)
-              for f in clicks.schema.fields],
-            no_flag.alias("_listed"), F.lit(True).alias("_mark"),
-        )
-        rows = clicks.withColumn("_listed", no_flag).withColumn("_mark", no_flag).unionByName(marks)
-    else:
-        flags = listed.select("user_id").distinct().withColumn("_listed", F.lit(True))
-        rows = clicks.join(bounded_broadcast(flags, MAX_LISTED_USERS), "user_id", "left").withColumn("_mark", no_flag)
-    return rows.groupBy("user_id").applyInPandasWithState(
-        gate_user_clicks(threshold), GATE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
+COUNT_KEYS = ["day", "user_id", "ad_id"]
+
+
+class ClickGate:
+    """Passes micro-batches of clicks through the shared blacklist into a table of judged clicks."""
+
+    def __init__(self, spark: SparkSession, folder: str, blacklist: SharedBlacklist, threshold: int = ads.DEFAULT_THRESHOLD):
+        self.spark = spark
+        self.folder = folder
+        self.blacklist = blacklist
+        self.threshold = threshold
+        self.counts = KeyedStore(spark, f"{folder}-counts", COUNT_KEYS, ["day"])
+
+    def judge(self, clicks: DataFrame, version: int) -> None:
+        """Judge the clicks of micro-batch ``version`` by the list as it stands, ban who reaches the threshold, publish both."""
+        target = f"{self.folder}/{version:012d}"
+        if is_published(self.spark, target):
+            return
+        known = self.blacklist.users()
+        candidates = clicks.join(bounded_broadcast(known.select("user_id"), ads.MAX_LISTED_USERS), "user_id", "left_anti")
+        counted = self._with_earlier_counts(ads.clicks_per_batch(candidates), version).persist()
+        totals = counted.groupBy(*COUNT_KEYS).agg(F.sum("n").cast("bigint").alias("n")).persist()
+        if not totals.where(F.col("n") >= self.threshold).isEmpty():
+            self.blacklist.add(ads.first_bans(counted, self.threshold))
+        self.counts.upsert(totals, version)
+        staged = fresh_folder(f"{self.folder}-staged", "clicks")
+        self._judged(clicks).write.parquet(staged)
+        publish_folder(self.spark, staged, target)
+        totals.unpersist()
+        counted.unpersist()
+
+    def _with_earlier_counts(self, per_batch: DataFrame, version: int) -> DataFrame:
+        """Counts of this micro-batch behind the totals that its users, days and ads had before, as a batch before all others."""
+        stored = self.counts.raw()
+        if stored is None:
+            return per_batch
+        days = per_batch.select("day").distinct()
+        touched = semi_join_null_safe(semi_join_null_safe(stored, F.broadcast(days), ["day"]), per_batch, COUNT_KEYS)
+        earlier = self.counts.latest(touched, before=version).select(*COUNT_KEYS, F.lit(-(2**62)).alias("batch_id"), "n")
+        return per_batch.unionByName(earlier)
+
+    def _judged(self, clicks: DataFrame) -> DataFrame:
+        bans = bounded_broadcast(self.blacklist.users().withColumn("_known", F.lit(True)), ads.MAX_LISTED_USERS)
+        reason = F.when(F.col("_known") & F.col("ban_batch").isNull(), "listed").when(F.col("batch_id") >= F.col("ban_batch"), "banned")
+        return clicks.join(bans, "user_id", "left").select(
+            F.when(reason.isNull(), "accepted").otherwise("blocked").alias("kind"), reason.alias("reason"), *ads.CLICK_COLUMNS)
+
+    def output(self) -> DataFrame:
+        """All judged clicks so far."""
+        return self.spark.read.schema(GATE_SCHEMA).option("recursiveFileLookup", "true").parquet(self.folder)
+
+    def output_stream(self, max_files_per_trigger: int | None = None) -> DataFrame:
+        """The judged clicks as a stream, in the order in which their micro-batches were published."""
+        reader = self.spark.readStream.schema(GATE_SCHEMA).option("recursiveFileLookup", "true")
+        if max_files_per_trigger:
+            reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+        return reader.parquet(self.folder)

@@ -82,18 +82,6 @@ def test_click_lines_parse_back_to_the_same_clicks(spark, data_dir):
     assert clicks.select(*cols).exceptAll(again.select(*cols)).count() == 0
 
 
-def test_two_level_watermarks_equal_a_single_running_max(spark, data_dir):
-    from pyspark.sql import Window
-
-    clicks = jobs.ad_log_parse(spark, os.path.join(data_dir, "odd"))
-    per_batch = clicks.groupBy("batch_id").agg(F.max(F.unix_millis(F.least("ts", "arrival_time"))).alias("m"))
-    w = Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)
-    plain = per_batch.select("batch_id", (F.max("m").over(w) - 3600000).alias("watermark_ms"))
-    for block in (1, 7, 1800):
-        two_level = ads.batch_watermarks(clicks, 3600000, block_batches=block)
-        assert sorted(map(tuple, two_level.collect()), key=str) == sorted(map(tuple, plain.collect()), key=str)
-
-
 def test_a_click_dated_far_ahead_closes_no_day(spark, tmp_path):
     """Made-up clicks: the second is dated 2100; the last comes two days late."""
     clicks = [("2026-05-04 10:00:00", "2026-05-04 10:00:01", 0), ("2100-01-01 00:00:00", "2026-05-04 10:00:02", 1),
@@ -102,16 +90,12 @@ def test_a_click_dated_far_ahead_closes_no_day(spark, tmp_path):
     values = ",".join(f"(timestamp'{t}', timestamp'{a}', {b}L)" for t, a, b in clicks)
     rows = spark.sql(f"""select batch_id log_offset, arrival_time, ts, 'North' area, 'A' city, 'u' user_id, '7' ad_id,
                          to_date(ts) day, batch_id from values {values} as t(ts, arrival_time, batch_id)""")
-    want = {"2026-05-04": 2, "2026-05-06": 1, "2100-01-01": 1}
-    batch = ads.daily_ad_clicks_watermarked(rows, rows, lateness_ms=3_600_000)
-    assert {str(r.day): r.click_count for r in batch.collect()} == want
-
     # The stream stores days as they close: the first two here, the others when later clicks arrive.
     app = AdStreamApp(spark, str(tmp_path), lateness_ms=3_600_000)
     gated = rows.select(*[rows[c] if c in rows.columns else F.lit("accepted" if c == "kind" else None).cast(t).alias(c)
                           for c, t in (f.split(" ") for f in GATE_SCHEMA.split(", "))])
     for arrived in ("0, 1", "2, 3", "4"):
         gated.where(f"batch_id in ({arrived})").coalesce(1).write.mode("append").parquet(app.folders.table("gate"))
-        for q in app.start_statistics(trigger={"availableNow": True}):
+        for q in app.start_statistics(trigger={"availableNow": True}, only=["daily_ad_clicks_watermarked"]):
             q.awaitTermination()
     assert {str(r.day): r.click_count for r in app.watermarked_daily().collect()} == {"2026-05-04": 2, "2100-01-01": 1}

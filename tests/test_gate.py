@@ -1,108 +1,66 @@
-"""The blacklist gate's state function against a brute-force, click-by-click replay."""
+"""The blacklist gate against a brute-force, click-by-click replay."""
 
 import datetime as dt
 import random
 
-import pandas as pd
 import pytest
 
-from shoplens.streaming.gate import gate_user_clicks
+from shoplens.sources.sinks import SharedBlacklist
+from shoplens.streaming.gate import ClickGate
 
-
-class MemoryState:
-    """Holds one key's state between calls, as Spark's group state does."""
-
-    def __init__(self):
-        self.value = None
-
-    @property
-    def exists(self):
-        return self.value is not None
-
-    @property
-    def get(self):
-        return self.value
-
-    def update(self, value):
-        self.value = value
+SCHEMA = ("log_offset long, arrival_time timestamp, ts timestamp, area string, city string, user_id string, ad_id string, "
+          "day date, batch_id long")
 
 
 def _clicks(n, seed, batches=30):
+    """Clicks of a few users, one of whom makes half of them; some have no event day."""
     rng = random.Random(seed)
-    day0 = dt.date(2026, 5, 4)
-    rows = []
-    for i in range(n):
-        batch = rng.randrange(batches)
-        rows.append({
-            "log_offset": i, "arrival_time": None, "ts": None, "area": "north", "city": "c1", "user_id": "7",
-            "ad_id": str(rng.randrange(3)), "day": day0 + dt.timedelta(days=rng.randrange(2)),
-            "batch_id": batch, "_listed": None, "_mark": None,
-        })
-    return pd.DataFrame(rows)
-
-
-def _brute_force(clicks, threshold):
-    """Walk the batches in order, counting per (day, ad); a batch that reaches the threshold passes whole."""
-    counts, ban, kinds = {}, None, {}
-    for batch in sorted(clicks["batch_id"].unique()):
-        rows = clicks[clicks["batch_id"] == batch]
-        for _, r in rows.iterrows():
-            kinds[r["log_offset"]] = "accepted" if ban is None else "blocked"
-        if ban is None:
-            for _, r in rows.iterrows():
-                key = (r["day"], r["ad_id"])
+    days = [dt.date(2026, 5, 4), dt.date(2026, 5, 5), None]
+    return [(i, None, None, "north", "c1", rng.choice(["7", "7", "7", "8", "9", None]), str(rng.randrange(3)), rng.choice(days),
+             rng.randrange(batches)) for i in range(n)]
+
+
+def _brute_force(clicks, threshold, listed=()):
+    """Walk the batches in order, counting per (user, day, ad); a batch that reaches the threshold passes whole."""
+    counts, bans, kinds = {}, {}, {}
+    for batch in sorted({c[8] for c in clicks}):
+        rows = [c for c in clicks if c[8] == batch]
+        for c in rows:
+            kinds[c[0]] = "listed" if c[5] in listed else "banned" if c[5] in bans else None
+        for c in rows:
+            if kinds[c[0]] is None:
+                key = c[5], c[7], c[6]
                 counts[key] = counts.get(key, 0) + 1
-            if any(v >= threshold for v in counts.values()):
-                ban = batch + 1
-    return kinds, ban
-
-
-def _run(gate, state, frames):
-    out = pd.concat(list(gate(("7",), iter(frames), state)), ignore_index=True)
-    clicks = out[out["kind"] != "ban"]
-    bans = out[out["kind"] == "ban"]
-    return dict(zip(clicks["log_offset"], clicks["kind"])), list(bans["ban_batch"])
-
-
-def _chunks(df, size, seed):
-    shuffled = df.sample(frac=1, random_state=seed).reset_index(drop=True)
-    return [shuffled.iloc[i:i + size] for i in range(0, len(shuffled), size)]
-
-
-@pytest.mark.parametrize("threshold,seed", [(4, 1), (9, 2), (25, 3), (1000, 4)])
-def test_gate_equals_click_by_click_replay(threshold, seed):
-    clicks = _clicks(200, seed)
-    want_kinds, want_ban = _brute_force(clicks, threshold)
-    got_kinds, got_bans = _run(gate_user_clicks(threshold), MemoryState(), _chunks(clicks, 17, seed))
-    assert got_kinds == want_kinds
-    assert got_bans == ([want_ban] if want_ban is not None else [])
-
-
-@pytest.mark.parametrize("threshold,cut", [(6, 5), (6, 15), (12, 22)])
-def test_gate_state_carries_over_micro_batches(threshold, cut):
-    clicks = _clicks(240, 7)
-    want_kinds, want_ban = _brute_force(clicks, threshold)
-    gate, state = gate_user_clicks(threshold), MemoryState()
-    first, bans_first = _run(gate, state, _chunks(clicks[clicks["batch_id"] < cut], 13, 1))
-    second, bans_second = _run(gate, state, _chunks(clicks[clicks["batch_id"] >= cut], 13, 2))
-    assert first | second == want_kinds
-    assert bans_first + bans_second == ([want_ban] if want_ban is not None else [])
-
-
-def test_listed_user_is_blocked_and_never_banned_again():
-    clicks = _clicks(50, 9).assign(_listed=True)
-    out = pd.concat(list(gate_user_clicks(1)(("7",), iter(_chunks(clicks, 8, 0)), MemoryState())))
-    assert set(out["kind"]) == {"blocked"} and set(out["reason"]) == {"listed"}
-
-
-def test_listing_mid_stream_blocks_the_user_from_that_micro_batch_on():
-    clicks = _clicks(90, 12)
-    gate, state = gate_user_clicks(1000), MemoryState()
-    first, _ = _run(gate, state, _chunks(clicks[clicks["batch_id"] < 10], 7, 0))
-    mark = pd.DataFrame([{c: None for c in clicks.columns} | {"user_id": "7", "_mark": True}])
-    later = clicks[clicks["batch_id"] >= 10]
-    second = pd.concat(list(gate(("7",), iter(_chunks(later, 7, 1) + [mark]), state)))
-    third, bans = _run(gate, state, _chunks(later, 11, 2))
-    assert set(first.values()) == {"accepted"}
-    assert len(second) == len(later) and set(second["reason"]) == {"listed"}
-    assert set(third.values()) == {"blocked"} and bans == []
+        for (user, _, _), n in counts.items():
+            if n >= threshold and user is not None:
+                bans.setdefault(user, batch + 1)
+    return kinds, bans
+
+
+@pytest.mark.parametrize("threshold,cuts,listed", [(4, [30], ()), (9, [5, 30], ()), (12, [11, 12, 22, 30], ("8",)), (1000, [9, 30], ("7",))])
+def test_gate_equals_click_by_click_replay(spark, tmp_path, threshold, cuts, listed):
+    clicks = _clicks(240, threshold)
+    blacklist = SharedBlacklist(spark, str(tmp_path / "blacklist"))
+    blacklist.add(spark.createDataFrame([(u,) for u in [*listed, None]], "user_id string"))
+    gate, rows = ClickGate(spark, str(tmp_path / "gate"), blacklist, threshold), spark.createDataFrame(clicks, SCHEMA)
+    for version, (low, high) in enumerate(zip([0, *cuts], cuts)):
+        for _ in range(2):  # a repeated micro-batch changes nothing
+            gate.judge(rows.where(f"batch_id >= {low} and batch_id < {high}"), version)
+    kinds, bans = _brute_force(clicks, threshold, listed)
+    assert {r.log_offset: r.reason for r in gate.output().collect()} == kinds and gate.output().count() == len(clicks)
+    assert {r.user_id: r.ban_batch for r in blacklist.users().collect()} == bans | dict.fromkeys(listed)
+
+
+def test_a_stop_before_clicks_are_published_loses_and_repeats_nothing(spark, tmp_path, monkeypatch):
+    clicks = _clicks(200, 3)
+    gate = ClickGate(spark, str(tmp_path / "gate"), SharedBlacklist(spark, str(tmp_path / "blacklist")), 6)
+    rows = spark.createDataFrame(clicks, SCHEMA)
+    gate.judge(rows.where("batch_id < 8"), 0)
+    with monkeypatch.context() as stopped:
+        stopped.setattr("shoplens.streaming.gate.publish_folder", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            gate.judge(rows.where("batch_id >= 8"), 1)
+    gate.judge(rows.where("batch_id >= 8"), 1)
+    kinds, bans = _brute_force(clicks, 6)
+    assert {r.log_offset: r.reason for r in gate.output().collect()} == kinds
+    assert {r.user_id: r.ban_batch for r in gate.blacklist.users().collect()} == bans

@@ -33,6 +33,21 @@ def test_keyed_store_newest_version_wins_and_retries_change_nothing(spark):
     assert _rows(store.latest().select("k", "n")) == [("a", 5), ("b", 1)]
 
 
+def test_keyed_store_starts_anew_now_and_then(spark, tmp_path):
+    store = KeyedStore(spark, str(tmp_path / "t"), ["k"], ["d"], compact_every=3)
+    for version in range(8):
+        rows = spark.createDataFrame([("a", version, "x"), (f"k{version}", version, None)], "k string, n long, d string")
+        store.upsert(rows, version)
+        if version in (3, 6):  # a repeated micro-batch
+            store.upsert(rows, version)
+        assert _rows(store.latest().select("k", "n")) == sorted([("a", version)] + [(f"k{v}", v) for v in range(version + 1)])
+        if version:
+            assert store.latest(before=version).where("k = 'a'").first().n == version - 1
+    # Reading starts at the last whole copy: older changes are not in the rows any more.
+    assert store.raw().where("k = 'a'").count() == 4
+    assert len(os.listdir(tmp_path / "t" / "whole")) == 2
+
+
 def test_click_lines_published_to_text_parse_back(spark, data_dir):
     tables = os.path.join(data_dir, "odd")
     clicks = jobs.ad_log_parse(spark, tables)
