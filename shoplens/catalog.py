@@ -11,7 +11,10 @@ application, the watermarked totals) have no reference SQL.
 from __future__ import annotations
 
 from shoplens import jobs
-from shoplens.plans import actions, ads, areas, audience, categories, cohort, conditions, conversion, journeys, sessions
+from shoplens.plans import (
+    actions, ads, areas, attribution, audience, baskets, categories, cohort, conditions, conversion, journeys, sessions,
+)
+from shoplens.streaming import bursts
 
 JOBS = {
     "visit_action_load": jobs.visit_action_load,
@@ -61,6 +64,9 @@ JOBS = {
     "ad_window_counts": jobs.ad_window_counts,
     "daily_ad_clicks_watermarked": jobs.daily_ad_clicks_watermarked,
     "ad_stream_app": jobs.ad_stream_app,
+    "ad_click_bursts": jobs.ad_click_bursts,
+    "ad_attribution": jobs.ad_attribution,
+    "products_bought_together": jobs.products_bought_together,
 }
 
 REFERENCE_SQL = {
@@ -108,4 +114,7 @@ REFERENCE_SQL = {
     "ad_click_trend": ads.ad_click_trend_sql(),
     "ad_click_trend_json": ads.ad_click_trend_json_sql(),
     "ad_window_counts": ads.ad_window_counts_sql(),
+    "ad_click_bursts": bursts.AD_CLICK_BURSTS_SQL,
+    "ad_attribution": attribution.ad_attribution_sql(),
+    "products_bought_together": baskets.PRODUCTS_BOUGHT_TOGETHER_SQL,
 }

@@ -14,10 +14,13 @@ from shoplens.functions.columns import (
     merge_count_maps,
     minute_label,
     minute_start,
+    number_tokens,
     pairs_to_json,
     ratio,
     split_key,
     trimmed_tokens,
+    wall_clock,
+    wall_micros,
 )
 
 __all__ = [
@@ -34,8 +37,11 @@ __all__ = [
     "merge_count_maps",
     "minute_label",
     "minute_start",
+    "number_tokens",
     "pairs_to_json",
     "ratio",
     "split_key",
     "trimmed_tokens",
+    "wall_clock",
+    "wall_micros",
 ]

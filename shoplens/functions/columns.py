@@ -81,6 +81,24 @@ def format_percent(r: Column | str) -> Column:
     return F.call_function("format_number", _col(r), F.lit("0.00%"))
 
 
+def wall_clock(text: Column | str) -> Column:
+    """A time as text read as a wall-clock time; null where it isn't one."""
+    return _col(text).try_cast("timestamp_ntz")
+
+
+def wall_micros(time: Column | str) -> Column:
+    """Microseconds since 1970-01-01 00:00 on the clock of a wall-clock time, whatever the session's time zone."""
+    t = _col(time)
+    seconds = F.unix_date(t.cast("date")).cast("bigint") * 86_400 + F.hour(t) * 3_600 + F.minute(t) * 60
+    return seconds * 1_000_000 + (F.extract(F.lit("SECOND"), t) * 1_000_000).cast("bigint")
+
+
+def number_tokens(c: Column | str) -> Column:
+    """The different ids in a comma list as numbers; blanks around them and tokens that aren't decimal digits are ignored."""
+    tokens = F.transform(F.split(_col(c), ",", -1), lambda t: F.when(F.trim(t).rlike("^[0-9]+$"), F.trim(t)).try_cast("bigint"))
+    return F.array_distinct(F.filter(tokens, lambda t: t.isNotNull()))
+
+
 def epoch_millis_day(ms: Column | str) -> Column:
     """UTC calendar day of an epoch-milliseconds value, independent of the session time zone."""
     return F.date_from_unix_date(F.floor(_col(ms) / F.lit(MILLIS_PER_DAY)).cast("int"))

@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from shoplens.plans import actions as act
 from shoplens.plans import ads
 from shoplens.plans import areas
+from shoplens.plans import attribution
 from shoplens.plans import audience
+from shoplens.plans import baskets
 from shoplens.plans import categories as cat
 from shoplens.plans import cohort as coh
 from shoplens.plans import conversion as conv
@@ -29,6 +31,7 @@ from shoplens.session import materialize, new_work_path
 from shoplens.sources.sinks import ResultStore, write_lines
 from shoplens.sources.tables import ShopTables
 from shoplens.streaming.app import AdStreamApp, ads_log_stream, cut_by_arrival
+from shoplens.streaming.bursts import ClickBursts
 
 TYPED_ACTIONS_TABLE = "user_visit_action_typed"
 # Files of judged clicks that a micro-batch of a replay's statistics takes.
@@ -178,6 +181,11 @@ def search_click_through(spark: SparkSession, tables_dir: str) -> DataFrame:
     return journeys.search_click_through(_t(spark, tables_dir).actions)
 
 
+def products_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of products that keep being ordered together."""
+    return baskets.products_bought_together(_t(spark, tables_dir).actions)
+
+
 # ---- areas ----------------------------------------------------------------
 
 def area_product_clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -211,10 +219,23 @@ def offline_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---- ad clicks --------------------------------------------------------------
 
-# Applications that have replayed a log, by session, log and settings.
+# Click logs that have been cut by arrival, and applications that have replayed them with the statistics each has run.
+_cut_logs: dict[tuple, str] = {}
 _replayed: dict[tuple, tuple[AdStreamApp, set[str]]] = {}
 
 
+def _cut_log(spark: SparkSession, tables_dir: str) -> tuple[tuple, DataFrame]:
+    """The folder's click log as a stream of one file for each micro-batch, with what tells it from other logs."""
+    t = _t(spark, tables_dir)
+    stamp = t.ads_log_files.agg(F.count("*"), F.max("_metadata.file_modification_time")).first()
+    log = (spark.sparkContext.applicationId, tables_dir, *stamp)
+    if log not in _cut_logs:
+        folder = new_work_path(spark, "ads_log")
+        cut_by_arrival(t.ads_log, folder)
+        _cut_logs[log] = folder
+    return log, ads_log_stream(spark, _cut_logs[log], max_files_per_trigger=1)
+
+
 def _stream(spark: SparkSession, tables_dir: str, *statistics: str, threshold: int = ads.DEFAULT_THRESHOLD,
             window_ms: int = ads.DEFAULT_WINDOW_MS, slide_ms: int = ads.DEFAULT_SLIDE_MS) -> AdStreamApp:
     """The streaming application, brought up to date with the folder's click log, with the named statistics.
@@ -224,17 +245,14 @@ def _stream(spark: SparkSession, tables_dir: str, *statistics: str, threshold: i
     listed in the folder. Jobs on one log read the stores of one application:
     a query that has seen the whole log isn't run again.
     """
-    t = _t(spark, tables_dir)
-    stamp = t.ads_log_files.agg(F.count("*"), F.max("_metadata.file_modification_time")).first()
-    key = (spark.sparkContext.applicationId, tables_dir, *stamp, threshold, window_ms, slide_ms)
+    source, log = _cut_log(spark, tables_dir)
+    key = (*source, threshold, window_ms, slide_ms)
     if key not in _replayed:
         root = new_work_path(spark, "ad_stream")
         app = AdStreamApp(spark, root, threshold=threshold, window_ms=window_ms, slide_ms=slide_ms)
-        app.blacklist.add(t.blacklist.select("user_id"))
-        cut_by_arrival(t.ads_log, app.folders.table("ads_log"))
+        app.blacklist.add(_t(spark, tables_dir).blacklist.select("user_id"))
         _replayed[key] = (app, set())
     app, done = _replayed[key]
-    log = ads_log_stream(spark, app.folders.table("ads_log"), max_files_per_trigger=1)
     now = {"availableNow": True}
     if "ad_clicks" in statistics:
         queries = [] if "ad_clicks" in done else app.start_parser(log, now)
@@ -348,3 +366,15 @@ def ad_stream_app(spark: SparkSession, tables_dir: str, threshold: int = ads.DEF
     """Replay the click log through the whole application; returns the daily totals it stored."""
     statistics = ("daily_ad_clicks", "user_ad_daily_clicks", "ad_panes", "daily_ad_clicks_watermarked")
     return _stream(spark, tables_dir, *statistics, threshold=threshold).daily_totals()
+
+
+def ad_click_bursts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bursts of clicks by one user on one ad, from the table a stream keeps them in."""
+    bursts = ClickBursts(spark, new_work_path(spark, "ad_click_bursts"))
+    bursts.start(_cut_log(spark, tables_dir)[1], {"availableNow": True}).awaitTermination()
+    return bursts.found()
+
+
+def ad_attribution(spark: SparkSession, tables_dir: str, threshold: int = ads.DEFAULT_THRESHOLD) -> DataFrame:
+    """Per ad, its clicks and the orders credited to it."""
+    return attribution.ad_attribution(_t(spark, tables_dir).actions, _accepted(spark, tables_dir, threshold))
