@@ -14,7 +14,7 @@ from shoplens import jobs
 from shoplens.plans import (
     actions, ads, areas, attribution, audience, baskets, categories, cohort, conditions, conversion, journeys, sessions,
 )
-from shoplens.streaming import bursts
+from shoplens.streaming import bursts, load_days
 
 JOBS = {
     "visit_action_load": jobs.visit_action_load,
@@ -67,6 +67,9 @@ JOBS = {
     "ad_click_bursts": jobs.ad_click_bursts,
     "ad_attribution": jobs.ad_attribution,
     "products_bought_together": jobs.products_bought_together,
+    "user_segments": jobs.user_segments,
+    "visitors_by_span": jobs.visitors_by_span,
+    "orders_after_clicks": jobs.orders_after_clicks,
 }
 
 REFERENCE_SQL = {
@@ -117,4 +120,5 @@ REFERENCE_SQL = {
     "ad_click_bursts": bursts.AD_CLICK_BURSTS_SQL,
     "ad_attribution": attribution.ad_attribution_sql(),
     "products_bought_together": baskets.PRODUCTS_BOUGHT_TOGETHER_SQL,
+    "orders_after_clicks": load_days.ORDERS_AFTER_CLICKS_SQL,
 }

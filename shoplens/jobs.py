@@ -22,6 +22,7 @@ from shoplens.plans import categories as cat
 from shoplens.plans import cohort as coh
 from shoplens.plans import conversion as conv
 from shoplens.plans import journeys
+from shoplens.plans import segments
 from shoplens.plans import sessions
 from shoplens.plans.conditions import parse_task_conditions, rejected_task_conditions
 from shoplens.plans.report import (
@@ -32,6 +33,7 @@ from shoplens.sources.sinks import ResultStore, write_lines
 from shoplens.sources.tables import ShopTables
 from shoplens.streaming.app import AdStreamApp, ads_log_stream, cut_by_arrival
 from shoplens.streaming.bursts import ClickBursts
+from shoplens.streaming.load_days import OrdersAfterClicks, VisitorSummaries, cut_by_load_day, load_day_stream
 
 TYPED_ACTIONS_TABLE = "user_visit_action_typed"
 # Files of judged clicks that a micro-batch of a replay's statistics takes.
@@ -181,6 +183,32 @@ def search_click_through(spark: SparkSession, tables_dir: str) -> DataFrame:
     return journeys.search_click_through(_t(spark, tables_dir).actions)
 
 
+def user_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every user's measures and the group of similar users they belong to."""
+    return segments.user_segments(_t(spark, tables_dir).actions)
+
+
+def _follow_load_days(spark: SparkSession, tables_dir: str, report: VisitorSummaries | OrdersAfterClicks) -> None:
+    """Give a report the action log as a stream, one load day after another."""
+    folder = new_work_path(spark, "load_days")
+    if cut_by_load_day(_t(spark, tables_dir).actions, folder):
+        report.start(load_day_stream(spark, folder), {"availableNow": True}).awaitTermination()
+
+
+def visitors_by_span(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Different visitors over any span of days, from the stored daily summaries."""
+    summaries = VisitorSummaries(spark, new_work_path(spark, "visitors_by_span"))
+    _follow_load_days(spark, tables_dir, summaries)
+    return summaries.spans()
+
+
+def orders_after_clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Product clicks soon followed by an order of that product, from the table a stream keeps them in."""
+    report = OrdersAfterClicks(spark, new_work_path(spark, "orders_after_clicks"))
+    _follow_load_days(spark, tables_dir, report)
+    return report.found()
+
+
 def products_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pairs of products that keep being ordered together."""
     return baskets.products_bought_together(_t(spark, tables_dir).actions)
