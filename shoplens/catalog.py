@@ -68,6 +68,7 @@ JOBS = {
     "ad_attribution": jobs.ad_attribution,
     "products_bought_together": jobs.products_bought_together,
     "user_segments": jobs.user_segments,
+    "product_recommendations": jobs.product_recommendations,
     "visitors_by_span": jobs.visitors_by_span,
     "orders_after_clicks": jobs.orders_after_clicks,
 }

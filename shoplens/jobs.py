@@ -22,6 +22,7 @@ from shoplens.plans import categories as cat
 from shoplens.plans import cohort as coh
 from shoplens.plans import conversion as conv
 from shoplens.plans import journeys
+from shoplens.plans import recommendations
 from shoplens.plans import segments
 from shoplens.plans import sessions
 from shoplens.plans.conditions import parse_task_conditions, rejected_task_conditions
@@ -183,6 +184,11 @@ def search_click_through(spark: SparkSession, tables_dir: str) -> DataFrame:
     return journeys.search_click_through(_t(spark, tables_dir).actions)
 
 
+def product_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten products for every user to see next."""
+    return recommendations.product_recommendations(_t(spark, tables_dir).actions)
+
+
 def user_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every user's measures and the group of similar users they belong to."""
     return segments.user_segments(_t(spark, tables_dir).actions)

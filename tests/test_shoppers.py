@@ -1,6 +1,8 @@
 """Reports about shoppers: baskets, segments, visitors of spans of days, and orders that follow clicks."""
 
 import os
+from collections import Counter
+from itertools import islice
 
 import numpy as np
 import pytest
@@ -46,6 +48,29 @@ def test_visitors_of_spans_are_nearly_exact(spark, data_dir, tables):
     assert all(abs(found[span] - n) <= max(1, 0.03 * n) for span, n in want.items())
 
 
+@pytest.mark.parametrize("tables", ["odd", "sf0.1"])
+def test_recommendations_are_new_to_the_user_and_hit_like_the_most_clicked(spark, data_dir, tables):
+    folder = os.path.join(data_dir, tables)
+    clicks = duck(folder).execute("""select user_id u, click_product_id p, cast(action_time as timestamp) < '2026-05-10' early
+                                     from user_visit_action where click_product_id <> -1""").fetchall()
+    seen, later, n = {}, set(), Counter(p for _, p, early in clicks if early)
+    for u, p, early in clicks:
+        if early:
+            seen.setdefault(u, set()).add(p)
+        else:
+            later.add((u, p))
+    found = {}
+    for r in jobs.product_recommendations(spark, folder).collect():
+        found.setdefault(r.user_id, {})[r.rank] = r.product_id
+    assert found.keys() == {u for u in seen if len(seen[u]) < len(n)}
+    for u, picks in found.items():
+        assert sorted(picks) == list(range(1, min(10, len(n) - len(seen[u])) + 1)) and len(set(picks.values())) == len(picks)
+        assert not seen[u] & set(picks.values()) and set(picks.values()) <= n.keys()
+    best = [p for p, _ in n.most_common()]
+    baseline = sum((u, p) in later for u in seen for p in islice((p for p in best if p not in seen[u]), 10))
+    assert sum((u, p) in later for u, picks in found.items() for p in picks.values()) >= 0.9 * baseline
+
+
 def test_an_earlier_order_that_is_loaded_late_replaces_the_later_one(spark, tmp_path):
     """Made-up actions of one shopper around midnight."""
     def day(date, *actions):
