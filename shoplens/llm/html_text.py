@@ -13,8 +13,10 @@ from __future__ import annotations
 import html
 import math
 import re
+from collections import Counter
 from collections.abc import Iterator
 from difflib import SequenceMatcher
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -33,30 +35,41 @@ BLOCKS = CONTAINERS | frozenset("p h1 h2 h3 h4 h5 h6 li dt dd tr td th pre hr fi
 ARTICLE = frozenset(("article", "main", "blogpost", "articlebody", "post-content", "entry-content"))
 # Containers that hold something else than the article, by element and by class, id or role.
 # A name counts only as a whole: "site-footer" is a footer, but "has-comments" and "content-sidebar" tell of a layout.
-OTHER_ELEMENTS = frozenset("head nav header footer aside form button fieldset".split())
+OTHER_ELEMENTS = frozenset("head nav header footer aside button".split())
+# These are left out too, unless they hold most of a page's text: some sites put whole pages in a form.
+FORMS = frozenset("form fieldset".split())
 NEVER_OTHER = frozenset("html body main article".split())
 _OTHER = r"""(?: ads? | adverts? | advertisement | sponsor(?:ed)? | promo | banner | cookies? | consent | gdpr | notices? | alert
     | popup | modal | sidebar | side-?bar | menu | nav | navbar | navigation | breadcrumbs? | header | footer | comments? | disqus | repl(?:y|ies)
-    | responses | share | sharing | social | related | recommended | newsletter | subscribe | signup | login | search | widget | toolbar )"""
+    | responses | share | sharing | social | related | recommended | feedback | discussion | newsletter | subscribe | signup | login | search | widget | toolbar )"""
 _PLACE = r"""(?: site | page | main | top | bottom | global | primary | secondary | post | posts | entry | article | articles | user | google | js | wp
     | wrap | wrapper | container | inner | outer | box | block | area | section | list | item | items | links? | buttons? | form | bar | slot | unit | text | thread )"""
 OTHER_NAMES = re.compile(rf"(?ix) [^a-z]*+ (?: {_PLACE} [^a-z]++ )* {_OTHER} (?: [^a-z]++ (?: {_PLACE} | {_OTHER} ) )* [^a-z]*+")
 # Only these can be a host's article container; text of lists, tables, quotes and sections belongs to what holds them.
-WHOLE = frozenset("html body main article div".split())
+WHOLE = frozenset("html body main article div form fieldset".split())
 MOST = 0.8             # of a wrapper's text, for a container to hold the article
 ALIGNED_AT_ONCE = 16   # parts that a host's expressions are first aligned in
 
 
-def _container(name: str, attributes: str) -> str:
-    """A container's element and names, marked with ``!`` if it holds no article text."""
+@lru_cache(maxsize=20_000)
+def _labelled(name: str, attributes: str, in_article: bool) -> str:
+    """An element and its names, marked with ``!`` if it holds no article text, or ``?`` if it is a form, which may.
+
+    What an article calls its header is the place of its title.
+    """
     names = sorted({w for v in NAMED.findall(attributes) for w in v.strip("\"'").lower().split()}) if attributes else []
-    other = name in OTHER_ELEMENTS or name not in NEVER_OTHER and any(OTHER_NAMES.fullmatch(n) for n in names)
-    return ("!" if other else "") + ".".join([name, *names]).replace("/", "_")
+    other = name in OTHER_ELEMENTS and not (in_article and name == "header")
+    other = other or name not in NEVER_OTHER and any(OTHER_NAMES.fullmatch(n) for n in names if not (in_article and "header" in n))
+    return ("!" if other else "?" if name in FORMS else "") + ".".join([name, *names]).replace("/", "_")
+
 
+def _is_article(label: str) -> bool:
+    return not label.startswith("!") and bool(ARTICLE & set(label.split(".")))
 
-def blocks(page: str | None) -> Iterator[tuple[str, str, str]]:
-    """(containers, element, text) of every block that has text, in page order; white space is one space."""
-    page, stack, element, parts, at = page or "", [], "", [], 0
+
+def _read(page: str) -> Iterator[tuple[tuple[str, ...], str, str]]:
+    """(containers, element, text) of every block that has text; forms aren't judged yet."""
+    stack, element, parts, at = [], "", [], 0
     for m in [*TOKEN.finditer(page), None]:
         parts.append(page[at:m.start() if m else len(page)])
         name = (m[3] or "").lower() if m else "html"
@@ -67,14 +80,39 @@ def blocks(page: str | None) -> Iterator[tuple[str, str, str]]:
             continue
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            yield "/".join(c for c, _ in stack), element, text
-        parts, element = [], name if m and not m[2] else ""
-        if name in CONTAINERS and m and not m[4].endswith("/"):
-            if not m[2]:
-                stack.append((_container(name, m[4]), name))
-            elif any(n == name for _, n in stack):
+            yield tuple(label for label, *_ in stack), element, text
+        parts, opens = [], m and not m[2]
+        in_article = bool(stack) and stack[-1][2]
+        label = (_labelled if len(m[4]) < 500 else _labelled.__wrapped__)(name, m[4], in_article) if opens else ""
+        element = name if opens else ""
+        if name in CONTAINERS:
+            if opens and not m[4].endswith("/"):
+                stack.append((label, name, in_article or _is_article(label)))
+            elif not opens and any(n == name for _, n, _ in stack):
                 while stack.pop()[1] != name:
                     pass
+        elif label.startswith("!"):
+            element = "!" + name
+
+
+def blocks(page: str | None) -> list[tuple[str, str, str]]:
+    """(containers, element, text) of every block that has text, in page order; white space is one space.
+
+    Containers and elements that hold no article text begin with ``!``.
+    """
+    found = list(_read(page or ""))
+    held, total = Counter(), 0
+    for path, _, text in found:
+        total += len(text)
+        for i, label in enumerate(path):
+            if label.startswith("?"):
+                held[path[:i + 1]] += len(text)
+
+    @lru_cache(maxsize=None)
+    def judged(path: tuple[str, ...]) -> str:
+        return "/".join(("" if 2 * held[path[:i + 1]] >= total else "!") + c[1:] if c.startswith("?") else c for i, c in enumerate(path))
+
+    return [(judged(path), element, text) for path, element, text in found]
 
 
 def expression(page: str | None) -> tuple[list[str], list[int]]:
@@ -120,8 +158,9 @@ def article_container(wrapper: list[list]) -> str:
     marked: dict[str, tuple[float, float]] = {}
     others = []
     for slot, chars, pages in wrapper:
-        path = slot.rpartition(":")[0].split("/")
-        if any(c.startswith("!") for c in path):
+        path, _, element = slot.rpartition(":")
+        path = path.split("/")
+        if element.startswith("!") or any(c.startswith("!") for c in path):
             continue
         at = next((i for i, c in enumerate(path) if ARTICLE & set(c.split("."))), None)
         if at is None:
@@ -151,7 +190,7 @@ def article_container(wrapper: list[list]) -> str:
 
 def article_text(page: str | None, container: str) -> str:
     """Text of the container's blocks, one a line; of a page without it, by the page's own wrapper."""
-    found = [(path, text) for path, _, text in blocks(page) if "/!" not in f"/{path}"]
+    found = [(path, text) for path, element, text in blocks(page) if "/!" not in f"/{path}/{element}"]
     inside = [text for path, text in found if path == container or path.startswith(container + "/")] if container else []
     if not inside and found:
         slots, chars = expression(page)
@@ -201,7 +240,7 @@ def main_texts(pages: DataFrame, url: str = "url", page: str = "html") -> DataFr
     """pages with ``main_text``: the article's blocks, one a line; empty for a page without text.
 
     Menus, headers, footers, sidebars, notices, adverts, forms and comments
-    are left out by the element or name of their container. A null page is an
+    are left out by the element or name of their block or container. A null page is an
     empty one, and pages without a host share one wrapper.
     """
     known = materialize(wrappers(pages, url, page).select(F.col("host").alias("_host"), "container"), "page_wrappers")

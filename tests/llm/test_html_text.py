@@ -34,6 +34,18 @@ def test_layout_names_hide_no_article(opening):
     assert h.article_text(page, "") == "the text"
 
 
+def test_a_page_within_a_form_keeps_its_text():
+    page = "<body><form id=aspnetForm><div class=menu>menu</div><div class=content><p>{}</p><form><p>your mail</p></form></div></form></body>"
+    assert h.article_text(page.format("the text " * 30), "") == ("the text " * 30).strip()
+
+
+@pytest.mark.parametrize("extra", ["<p class='cookie-notice'>We use cookies</p>", "<ul><li class=advert>Buy</li></ul>", "<div class='feedback'><p>Nice!</p></div>",
+                                   "<form><p>your mail</p></form>"])
+def test_blocks_that_are_named_otherwise_are_left_out(extra):
+    page = f"<body><article><header class=entry-header><h1>Title</h1></header><p>{'the text ' * 20}</p>{extra}</article><header><p>Site</p></header></body>"
+    assert h.article_text(page, "") == "Title\n" + ("the text " * 20).strip()
+
+
 @pytest.mark.parametrize("name", ["a-" * 20_000, "1" * 50_000 + "x", "ad-" * 20_000 + "x", "post-" * 20_000])
 def test_long_names_take_no_time(name):
     assert not h.OTHER_NAMES.fullmatch(name)
