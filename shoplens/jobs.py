@@ -37,6 +37,7 @@ from shoplens.streaming.bursts import ClickBursts
 from shoplens.streaming.load_days import OrdersAfterClicks, VisitorSummaries, cut_by_load_day, load_day_stream
 
 TYPED_ACTIONS_TABLE = "user_visit_action_typed"
+REJECTED_LINES_TABLE = "ads_log_rejects"
 # Files of judged clicks that a micro-batch of a replay's statistics takes.
 FILES_PER_REPLAY_TRIGGER = 4
 
@@ -312,8 +313,10 @@ def ad_log_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ad_log_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Click-log lines that do not parse, from the quarantine table of the parser's stream."""
-    return _stream(spark, tables_dir, "ad_clicks").rejects()
+    """Click-log lines that do not parse: what the parser's stream put aside, written to the quarantine table and read back."""
+    store = _results(spark)
+    store.replace(_stream(spark, tables_dir, "ad_clicks").rejects(), REJECTED_LINES_TABLE)
+    return store.read(REJECTED_LINES_TABLE)
 
 
 def ad_click_rejects_by_reason(spark: SparkSession, tables_dir: str) -> DataFrame:
