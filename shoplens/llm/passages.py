@@ -38,7 +38,7 @@ CACHED_WORDS = 500_000
 BAND_ROWS = 3            # MinHashes that make up a band
 RECALL = 0.97            # share of just similar paragraphs that meet in a band
 BATCH_SHINGLES = 500_000
-GROUP = 500              # most paragraphs of a band that one task compares with each other
+GROUP = 500              # most paragraphs of a piece; a task compares two pieces at most
 HOT_SHARE = 1000         # a key is hot if it has over a thousandth of all rows: so there are under a thousand
 
 
@@ -160,68 +160,90 @@ def _alike(a: str, b: str, similarity: float) -> Column:
 
 
 def _links_within_groups(members: DataFrame, similarity: float) -> DataFrame:
-    """Compare the paragraphs of every group with each other; a paragraph hangs on the first alike one that hangs on none."""
+    """Compare the paragraphs of every group with each other, but for those that are linked already.
+
+    Where a group holds two pieces, only paragraphs of different pieces are
+    compared. Jaccard distance keeps the triangle inequality, so two paragraphs
+    whose distances from the pivot differ by more than alike ones may be apart
+    needn't be compared.
+    """
     def link(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.drop_duplicates("content").sort_values("content")
-        leaders: list[tuple[int, set]] = []
+        contents, piece, away = group["content"].to_numpy(), group["piece"].to_numpy(), group["away"].to_numpy()
+        shingles = [set(s) for s in group["shingles"]]
+        linked = np.where(group["alike"], -1, np.arange(len(group)))
+        within = (piece == piece[0]).all()
         rows = []
-        for content, shingles in zip(group["content"], map(set, group["shingles"])):
-            for leader, others in leaders:
-                shared = len(shingles & others)
-                if shared >= similarity * (len(shingles) + len(others) - shared) - 1e-9:
-                    rows.append((content, leader))
-                    break
-            else:
-                leaders.append((content, shingles))
+        for i, mine in enumerate(shingles):
+            near = (linked[:i] != linked[i]) & (np.abs(away[:i] - away[i]) <= 1 - similarity + 1e-9)
+            for j in np.flatnonzero(near if within else near & (piece[:i] != piece[i])):
+                if linked[j] != linked[i]:
+                    shared = len(mine & shingles[j])
+                    if shared >= similarity * (len(mine) + len(shingles[j]) - shared) - 1e-9:
+                        rows.append((contents[i], contents[j]))
+                        linked[linked == linked[i]] = linked[j]
         return pd.DataFrame(rows, columns=["a", "b"])
 
-    return members.groupBy("band", "part", "piece").applyInPandas(link, "a long, b long")
+    return members.groupBy("pivot", "shingle", "low", "high").applyInPandas(link, "a long, b long")
+
+
+def _rarest_shingles(members: DataFrame, similarity: float) -> DataFrame:
+    """(pivot, content, shingle, n): of every paragraph so many of its rarest shingles that alike ones share one of them.
+
+    ``n`` is the number of the pivot's paragraphs that have the shingle.
+    """
+    each = members.select("pivot", "content", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+    rarity = each.groupBy("pivot", "shingle").agg(F.count("*").alias("n"))
+    ordered = each.join(rarity, ["pivot", "shingle"]).groupBy("pivot", "content", "size").agg(
+        F.array_sort(F.collect_list(F.struct("n", "shingle"))).alias("rarest"))
+    enough = F.col("size") - F.ceil(F.col("size") * similarity - 1e-9).cast("int") + 1
+    return ordered.select("pivot", "content", F.inline(F.slice("rarest", F.lit(1), enough)))
 
 
-def _dealt(members: DataFrame, sets: DataFrame, deal: int) -> DataFrame:
-    """(band, content, divided, part): bands of over 500 paragraphs are divided, by one more MinHash each time their size doubles."""
-    sizes = members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").withColumn(
-        "splits", F.greatest(F.lit(0), F.ceil(F.log2(F.col("n") / GROUP))).cast("int"))
-    least = F.transform(F.sequence(F.lit(1), "splits"), lambda i: F.array_min(
-        F.transform("shingles", lambda shingle: F.xxhash64(shingle, i, F.lit(deal)))))
-    members = members.join(sizes, "band")
-    whole = members.where("splits = 0").select("band", "content", F.lit(False).alias("divided"), F.lit(0).cast("long").alias("part"))
-    return whole.unionByName(members.where("splits > 0").join(sets, "content").select(
-        "band", "content", F.lit(True).alias("divided"), F.xxhash64(least).alias("part")))
+def _groups(members: DataFrame, similarity: float) -> DataFrame:
+    """Put paragraphs that may be alike into groups of at most two times 500: (pivot, shingle, low, high, piece, content).
+
+    The paragraphs of a pivot are one group if they are few. Of more, those
+    that share a rare shingle are a group, and those whose rarest shingles are
+    all over the place are cut into pieces, each two of which are a group.
+    """
+    sizes = members.groupBy("pivot").agg(F.count("*").alias("members"))
+    sized = members.join(sizes, "pivot")
+    no_shingle, whole = F.lit(None).cast("long").alias("shingle"), [F.lit(0).cast("long").alias(c) for c in ("low", "high", "piece")]
+    few = sized.where(F.col("members") <= GROUP).select("pivot", no_shingle, *whole, "content")
+    rarest = materialize(_rarest_shingles(sized.where(F.col("members") > GROUP), similarity), "paragraph_rarest")
+    rare = rarest.where(F.col("n").between(2, GROUP)).select("pivot", "shingle", *whole, "content")
+    common = rarest.where(F.col("n") > GROUP).select("pivot", "content").distinct()
+    pieces = common.groupBy("pivot").agg(F.ceil(F.count("*") / GROUP).alias("pieces"))
+    cut = common.join(pieces, "pivot").withColumn("piece", F.pmod(F.xxhash64("content"), "pieces"))
+    cut = cut.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("pieces") - 1)))
+    return few.unionByName(rare).unionByName(cut.select(
+        "pivot", no_shingle, F.least("piece", "other").alias("low"), F.greatest("piece", "other").alias("high"), "piece", "content"))
 
 
 def similar_paragraphs(contents: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
-    """(a, b) links between different paragraphs that are alike.
+    """(a, b) links between different paragraphs that are alike; they connect all that meet in a band and are alike.
 
-    All paragraphs of a band are first compared with the one that has the most
-    copies, which is what most variants of a text were made from. Those unlike
-    it are compared with each other. A band of over 500 is dealt into parts by
-    further MinHashes, so alike ones mostly get into the same part, and anew
-    until a deal links nothing.
+    All paragraphs of a band are first compared with its pivot, the one that
+    has the most copies, which is what most variants of a text were made from.
+    Those unlike it are compared with each other and with those that are alike,
+    however many they are: no task gets more than two pieces of 500 of them.
     """
     filed = contents.select("content", "copies", F.explode("bands").alias("band"))
     pivots = filed.groupBy("band").agg(F.max(F.struct("copies", "content")).alias("pivot"), F.count("*").alias("n")).where("n > 1")
     met = materialize(filed.drop("copies").join(pivots.select("band", F.col("pivot.content").alias("pivot")), "band")
-                      .where("content <> pivot"), "paragraph_bands")
+                      .where("content <> pivot").select("content", "pivot").distinct(), "paragraph_bands")
     sets = materialize(_shingle_sets(docs, met.select(F.explode(F.array("content", "pivot")).alias("content")).distinct()), "paragraph_shingles")
-    pairs = met.select("content", "pivot").distinct().join(sets, "content").join(
-        sets.select(F.col("content").alias("pivot"), F.col("shingles").alias("others")), "pivot")
-    pairs = materialize(pairs.select("content", "pivot", _alike("shingles", "others", similarity).alias("alike")), "paragraph_pairs")
+    pairs = met.join(sets, "content").join(sets.select(F.col("content").alias("pivot"), F.col("shingles").alias("others")), "pivot")
+    shared = F.size(F.array_intersect("shingles", "others"))
+    pairs = materialize(pairs.select("content", "pivot", _alike("shingles", "others", similarity).alias("alike"),
+                                     (1 - shared / (F.size("shingles") + F.size("others") - shared)).alias("away")), "paragraph_pairs")
     links = pairs.where("alike").select(F.col("content").alias("a"), F.col("pivot").alias("b"))
 
-    rest = met.join(pairs.where("not alike").drop("alike"), ["content", "pivot"]).select("band", "content")
-    deal = 0
-    while True:
-        dealt = materialize(_dealt(rest, sets, deal), "paragraph_parts")
-        parts = dealt.groupBy("band", "part").agg(F.ceil(F.count("*") / GROUP).alias("pieces"))
-        members = dealt.join(parts, ["band", "part"]).withColumn("piece", F.pmod(F.xxhash64("content", F.lit(deal)), "pieces"))
-        found = materialize(_links_within_groups(members.join(sets, "content"), similarity).distinct(), "paragraph_links")
-        if found.isEmpty():
-            return links
-        links = links.unionByName(found)
-        rest = dealt.where("divided").select("band", "content").join(
-            found.select(F.col("a").alias("content")).distinct(), "content", "left_anti")
-        deal += 1
+    unlike = pairs.where("not alike").groupBy("pivot").agg(F.min("away").alias("nearest"))
+    members = pairs.join(unlike, "pivot").where(~F.col("alike") | (F.col("away") >= F.col("nearest") - (1 - similarity) - 1e-9)).drop("nearest")
+    members = materialize(members.join(sets, "content"), "paragraph_members")
+    groups = _groups(members, similarity).join(members, ["pivot", "content"])
+    return links.unionByName(materialize(_links_within_groups(groups, similarity).distinct(), "paragraph_links"))
 
 
 def join_hot(rows: DataFrame, groups: DataFrame, key: str, total: int) -> DataFrame:

@@ -108,5 +108,31 @@ def test_variants_unlike_the_most_copied_one_are_still_linked(spark):
     assert links <= {frozenset((2 * i, 2 * i + 1)) for i in range(300)} and len(links) > 240
 
 
+def test_a_large_band_loses_no_link(spark, monkeypatch):
+    """Made-up variants of one text: each has some of its words changed, so that many are alike only by way of others."""
+    monkeypatch.setattr(p, "GROUP", 40)
+    rng, base, contents = random.Random(8), words(1, 60), []
+    for i in range(200):
+        text = list(base)
+        for at in rng.sample(range(60), rng.choice((1, 2, 3, 6))):
+            text[at] = f"w{rng.randrange(3)}"
+        contents.append(text)
+    contents += [words(2, 12) + words(900 + i // 2, 30) + [str(i % 2)] for i in range(100)]
+    contents = [list(t) for t in dict.fromkeys(map(tuple, contents))]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(contents)], "doc long, text string")
+    made = docs.selectExpr("xxhash64(text) as content", "1L as copies", "array(7L) as bands")
+    names = {r.content: r.doc for r in docs.selectExpr("xxhash64(text) as content", "doc").collect()}
+    links = [(names[r.a], names[r.b]) for r in p.similar_paragraphs(made, docs, 0.8).collect()]
+    assert all(alike(contents[a], contents[b]) for a, b in links)
+
+    def parts(pairs):
+        part = list(range(len(contents)))
+        for a, b in pairs:
+            part = [part[a] if x == part[b] else x for x in part]
+        return {frozenset(i for i, x in enumerate(part) if x == y) for y in part}
+
+    assert parts(links) == parts((a, b) for a in range(len(contents)) for b in range(a) if alike(contents[a], contents[b]))
+
+
 def test_bands_are_tuned_for_recall():
     assert [p.band_count(s) for s in (1.0, 0.9, 0.8)] == [1, 3, 5]
