@@ -32,13 +32,13 @@ from shoplens.plans.report import (
 from shoplens.session import materialize, new_work_path
 from shoplens.sources.sinks import ResultStore, write_lines
 from shoplens.sources.tables import ShopTables
-from shoplens.streaming.app import AdStreamApp, ads_log_stream, cut_by_arrival
+from shoplens.streaming.app import AdStreamApp, ads_log_stream, cut_by_arrival, files_per_trigger
 from shoplens.streaming.bursts import ClickBursts
 from shoplens.streaming.load_days import OrdersAfterClicks, VisitorSummaries, cut_by_load_day, load_day_stream
 
 TYPED_ACTIONS_TABLE = "user_visit_action_typed"
 REJECTED_LINES_TABLE = "ads_log_rejects"
-# Files of judged clicks that a micro-batch of a replay's statistics takes.
+# Files of judged clicks that a micro-batch of a replay's statistics takes at least.
 FILES_PER_REPLAY_TRIGGER = 4
 
 
@@ -255,27 +255,27 @@ def offline_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---- ad clicks --------------------------------------------------------------
 
 # Click logs that have been cut by arrival, and applications that have replayed them with the statistics each has run.
-_cut_logs: dict[tuple, str] = {}
+_cut_logs: dict[tuple, tuple[str, int]] = {}
 _replayed: dict[tuple, tuple[AdStreamApp, set[str]]] = {}
 
 
 def _cut_log(spark: SparkSession, tables_dir: str) -> tuple[tuple, DataFrame]:
-    """The folder's click log as a stream of one file for each micro-batch, with what tells it from other logs."""
+    """The folder's click log as a stream in arrival order, with what tells it from other logs."""
     t = _t(spark, tables_dir)
     stamp = t.ads_log_files.agg(F.count("*"), F.max("_metadata.file_modification_time")).first()
     log = (spark.sparkContext.applicationId, tables_dir, *stamp)
     if log not in _cut_logs:
         folder = new_work_path(spark, "ads_log")
-        cut_by_arrival(t.ads_log, folder)
-        _cut_logs[log] = folder
-    return log, ads_log_stream(spark, _cut_logs[log], max_files_per_trigger=1)
+        _cut_logs[log] = folder, cut_by_arrival(t.ads_log, folder)
+    folder, files = _cut_logs[log]
+    return log, ads_log_stream(spark, folder, max_files_per_trigger=files_per_trigger(files))
 
 
 def _stream(spark: SparkSession, tables_dir: str, *statistics: str, threshold: int = ads.DEFAULT_THRESHOLD,
             window_ms: int = ads.DEFAULT_WINDOW_MS, slide_ms: int = ads.DEFAULT_SLIDE_MS) -> AdStreamApp:
     """The streaming application, brought up to date with the folder's click log, with the named statistics.
 
-    The log is cut by arrival into a file for each micro-batch and replayed
+    The log is cut by arrival into files and replayed a few files at a time
     through the gate, against a shared blacklist that starts with the users
     listed in the folder. Jobs on one log read the stores of one application:
     a query that has seen the whole log isn't run again.
@@ -297,8 +297,10 @@ def _stream(spark: SparkSession, tables_dir: str, *statistics: str, threshold: i
     for q in queries:
         q.awaitTermination()
     missing = [name for name in statistics if name not in done and name != "ad_clicks"]
-    for q in app.start_statistics(now, missing, max_files_per_trigger=FILES_PER_REPLAY_TRIGGER) if missing else []:
-        q.awaitTermination()
+    if missing:
+        files = files_per_trigger(len(app.gate.output().inputFiles()), FILES_PER_REPLAY_TRIGGER)
+        for q in app.start_statistics(now, missing, max_files_per_trigger=files):
+            q.awaitTermination()
     done.update(statistics)
     return app
 

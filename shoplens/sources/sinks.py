@@ -9,12 +9,13 @@ writes from the executors in batches.
 
 from __future__ import annotations
 
+import time
 import uuid
 from dataclasses import dataclass, field
 from functools import reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
@@ -183,6 +184,43 @@ def is_published(spark: SparkSession, target: str) -> bool:
     return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).exists(path)
 
 
+def age_in_order(spark: SparkSession, paths: list[str]) -> None:
+    """Date files a millisecond apart from now on, so that a stream, which takes the oldest first, reads them in this order."""
+    path, now = spark._jvm.org.apache.hadoop.fs.Path, int(time.time() * 1000)
+    for i, file in enumerate(paths):
+        path(file).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).setTimes(path(file), now + i, -1)
+
+
+def data_files(spark: SparkSession, pattern: str) -> list[str]:
+    """The Parquet files that a pattern of paths names, by path."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).globStatus(path)
+    return sorted(f.getPath().toString() for f in found or [])
+
+
+def write_in_order(rows: DataFrame, part: Column, parts: int, folder: str, *order: str) -> None:
+    """Write rows into a new folder, one file for each part from 0 on, for a stream to read in the order of the parts.
+
+    All parts are written in one pass over the rows, side by side. A part
+    without rows gets an empty file, so that every part is one file.
+    """
+    spark, staged = rows.sparkSession, f"{folder}-staged"
+    dealt = rows.withColumn("part", part).repartition(parts, "part").sortWithinPartitions("part", *order)
+    # Small row groups let several tasks read one file.
+    dealt.write.option("parquet.block.size", 16 << 20).partitionBy("part").parquet(staged)
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    files = {int(f.split("/part=")[-1].split("/")[0]): f for f in data_files(spark, f"{staged}/part=*/*.parquet")}
+    for empty in set(range(parts)) - files.keys():
+        rows.limit(0).write.parquet(f"{staged}/empty={empty}")
+        files[empty] = data_files(spark, f"{staged}/empty={empty}/*.parquet")[0]
+    placed = [f"{folder}/{i:06d}.parquet" for i in range(parts)]
+    store = path(folder).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    store.mkdirs(path(folder))
+    for i, target in enumerate(placed):
+        store.rename(path(files[i]), path(target))
+    age_in_order(spark, placed)
+
+
 class SharedBlacklist:
     """Users banned from ads, in a table that any number of streams read and extend. It only grows.
 

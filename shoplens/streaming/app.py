@@ -17,7 +17,7 @@ stop from their offsets and state, losing and repeating nothing:
 
 In production both stages run continuously (``trigger(processingTime=...)``);
 for a replay they run with ``availableNow`` one after the other, over a log
-that ``cut_by_arrival`` has cut into one file for each micro-batch.
+that ``cut_by_arrival`` has cut into files by arrival.
 """
 
 from __future__ import annotations
@@ -31,7 +31,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shoplens.functions import ceil_div, minute_start
 from shoplens.plans import ads
 from shoplens.operators.joins import semi_join_null_safe
-from shoplens.sources.sinks import KeyedStore, SharedBlacklist
+from shoplens.sources.sinks import KeyedStore, SharedBlacklist, write_in_order
 from shoplens.sources.tables import ADS_LOG_SCHEMA
 from shoplens.streaming.gate import ClickGate
 
@@ -39,6 +39,9 @@ from shoplens.streaming.gate import ClickGate
 # capped micro-batches, which the gate's results do not depend on.
 DEFAULT_MAX_LINES_PER_TRIGGER = 2_000_000
 DEFAULT_MAX_HOURS_PER_TRIGGER = 24
+# Micro-batches that a replay of a finished log has at most. Each of them looks
+# up what earlier ones have stored, so their number must not grow with the log.
+REPLAY_TRIGGERS = 8
 
 
 def arrival_cuts(log: DataFrame, max_lines: int = DEFAULT_MAX_LINES_PER_TRIGGER,
@@ -64,17 +67,23 @@ def cut_by_arrival(log: DataFrame, folder: str, max_lines: int = DEFAULT_MAX_LIN
                    max_hours: int = DEFAULT_MAX_HOURS_PER_TRIGGER) -> int:
     """Write a finished log into a new folder as a stream would have brought it: one file for each span of arrivals.
 
-    Spans are written one after the other, so that the files' ages give their
-    order and a replay that takes one file at a time sees the log in arrival
+    The log is read once for all spans. The files' ages give their order, so a
+    replay that takes any number of files at a time sees the log in arrival
     order. Returns the number of files.
     """
     cuts = arrival_cuts(log, max_lines, max_hours)
-    for first, end in cuts:
-        span = (F.col("arrival_time") >= F.timestamp_seconds(F.lit(first * 60))) & (F.col("arrival_time") < F.timestamp_seconds(F.lit(end * 60)))
-        log.where(span).coalesce(1).sortWithinPartitions("arrival_time", "log_offset").write.mode("append").parquet(folder)
+    if cuts:
+        minute = F.floor(F.unix_seconds("arrival_time") / 60)
+        begun = F.filter(F.lit([first for first, _ in cuts]), lambda first: first <= minute)
+        write_in_order(log.where("arrival_time is not null"), F.size(begun) - 1, len(cuts), folder, "arrival_time", "log_offset")
     return len(cuts)
 
 
+def files_per_trigger(files: int, least: int = 1) -> int:
+    """How many files a micro-batch of a replay takes, so that a longer log has larger micro-batches and not more of them."""
+    return max(least, -(-files // REPLAY_TRIGGERS))
+
+
 def ads_log_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
                    max_files_per_trigger: int | None = None, max_bytes_per_trigger: int | None = None) -> DataFrame:
     """Replay click-log Parquet files of a folder as a stream, oldest files first.
@@ -233,6 +242,7 @@ class AdStreamApp:
 
     def _publish_daily(self, changed: DataFrame, version: int) -> None:
         """Upsert changed daily totals, then re-rank every (day, area) whose totals changed."""
+        changed = changed.persist()
         self.daily_store.upsert(changed, version)
         # Matching the stored rows to the touched groups before taking the newest
         # version reads only the touched days' folders (the store is partitioned by day).
@@ -240,6 +250,7 @@ class AdStreamApp:
         stored = semi_join_null_safe(self.daily_store.raw(), touched, ["day", "area"])
         totals = self.daily_store.latest(stored)
         self.top_ads_store.upsert(ads.area_top_ads(ads.area_ad_daily_clicks(totals)), version)
+        changed.unpersist()
 
     def _publish_trend(self, changed: DataFrame, version: int) -> None:
         """Upsert changed pane counts and the windows holding them, then replace the trend snapshot.

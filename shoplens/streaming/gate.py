@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from shoplens.operators.joins import bounded_broadcast, semi_join_null_safe
 from shoplens.plans import ads
-from shoplens.sources.sinks import KeyedStore, SharedBlacklist, fresh_folder, is_published, publish_folder
+from shoplens.sources.sinks import KeyedStore, SharedBlacklist, age_in_order, data_files, fresh_folder, is_published, publish_folder
 
 # Clicks as they leave the gate: ``accepted``, or ``blocked`` with a reason (``listed`` or ``banned``).
 GATE_SCHEMA = (
@@ -48,16 +48,20 @@ class ClickGate:
             return
         known = self.blacklist.users()
         candidates = clicks.join(bounded_broadcast(known.select("user_id"), ads.MAX_LISTED_USERS), "user_id", "left_anti")
-        counted = self._with_earlier_counts(ads.clicks_per_batch(candidates), version).persist()
+        per_batch = ads.clicks_per_batch(candidates).persist()
+        counted = self._with_earlier_counts(per_batch, version).persist()
         totals = counted.groupBy(*COUNT_KEYS).agg(F.sum("n").cast("bigint").alias("n")).persist()
         if not totals.where(F.col("n") >= self.threshold).isEmpty():
             self.blacklist.add(ads.first_bans(counted, self.threshold))
         self.counts.upsert(totals, version)
         staged = fresh_folder(f"{self.folder}-staged", "clicks")
-        self._judged(clicks).write.parquet(staged)
+        # Files that follow each other in time let a stream of them take part of a micro-batch without running ahead.
+        self._judged(clicks).repartitionByRange("batch_id").write.parquet(staged)
+        age_in_order(self.spark, data_files(self.spark, f"{staged}/*.parquet"))
         publish_folder(self.spark, staged, target)
         totals.unpersist()
         counted.unpersist()
+        per_batch.unpersist()
 
     def _with_earlier_counts(self, per_batch: DataFrame, version: int) -> DataFrame:
         """Counts of this micro-batch behind the totals that its users, days and ads had before, as a batch before all others."""

@@ -9,7 +9,7 @@ import pytest
 
 from shoplens.plans import ads
 from shoplens.sources.sinks import SharedBlacklist
-from shoplens.streaming.app import AdStreamApp, ads_log_stream, arrival_cuts, cut_by_arrival, replay
+from shoplens.streaming.app import AdStreamApp, ads_log_stream, arrival_cuts, cut_by_arrival, files_per_trigger, replay
 
 THRESHOLD = 3
 
@@ -143,6 +143,19 @@ def test_a_log_is_cut_by_arrival_into_one_file_for_each_micro_batch(spark, data_
     assert len(seen) == 4 and all(a[1] < b[0] for a, b in zip(seen, seen[1:]))
 
 
+def test_a_log_of_many_files_is_replayed_in_order_in_few_micro_batches(spark, data_dir, tmp_path):
+    log = spark.read.parquet(os.path.join(data_dir, "odd", "ads_log.parquet"))
+    folder, seen = str(tmp_path / "log"), []
+    files = cut_by_arrival(log, folder, max_lines=900)
+    assert files > 14 and [files_per_trigger(n) for n in (1, 7, 8, 9, 800)] == [1, 1, 1, 2, 100]
+    query = (ads_log_stream(spark, folder, max_files_per_trigger=files_per_trigger(files)).writeStream
+             .foreachBatch(lambda rows, _: seen.append(rows.selectExpr("min(arrival_time)", "max(arrival_time)", "count(*)").first()))
+             .option("checkpointLocation", str(tmp_path / "seen")).trigger(availableNow=True).start())
+    query.awaitTermination()
+    assert 1 < len(seen) <= 8 and sum(s[2] for s in seen) == log.count()
+    assert all(a[1] < b[0] for a, b in zip(seen, seen[1:]))
+
+
 def test_a_stream_started_later_reads_the_bans_of_an_earlier_one(spark, tmp_path):
     """Made-up clicks: one user clicks one ad three times in a batch, and again later."""
     shared = SharedBlacklist(spark, str(tmp_path / "blacklist"))
