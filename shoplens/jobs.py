@@ -198,8 +198,8 @@ def user_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _follow_load_days(spark: SparkSession, tables_dir: str, report: VisitorSummaries | OrdersAfterClicks) -> None:
     """Give a report the action log as a stream, one load day after another."""
     folder = new_work_path(spark, "load_days")
-    if cut_by_load_day(_t(spark, tables_dir).actions, folder):
-        report.start(load_day_stream(spark, folder), {"availableNow": True}).awaitTermination()
+    if files_per_day := cut_by_load_day(_t(spark, tables_dir).actions, folder):
+        report.start(load_day_stream(spark, folder, files_per_day), {"availableNow": True}).awaitTermination()
 
 
 def visitors_by_span(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,25 +8,34 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shoplens.functions import number_tokens
 from shoplens.plans.sessions import strict_action_instant
-from shoplens.sources.sinks import KeyedStore
+from shoplens.sources.sinks import KeyedStore, write_in_order
 from shoplens.sources.tables import ACTION_SCHEMA
 
 # 2 to the power of this is the number of a summary's buckets: 64 KB for any number of visitors, and a standard error of 0.4%.
 SUMMARY_BITS = 16
 DEFAULT_WINDOW_MINUTES = 30
+MAX_ROWS_PER_FILE = 2_000_000
 
 
-def cut_by_load_day(actions: DataFrame, folder: str) -> int:
-    """Write the action log into a new folder as it was loaded: one file a load day, oldest first. Returns their number."""
-    days = [r[0] for r in actions.select("date").distinct().where("date is not null").orderBy("date").collect()]
-    for day in days:
-        actions.where(F.col("date") == day).coalesce(1).write.mode("append").parquet(folder)
-    return len(days)
+def cut_by_load_day(actions: DataFrame, folder: str, max_rows: int = MAX_ROWS_PER_FILE) -> int:
+    """Write the action log into a new folder as it was loaded, oldest load day first.
 
-
-def load_day_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """The files of ``cut_by_load_day`` as a stream, each one micro-batch."""
-    return spark.readStream.schema(ACTION_SCHEMA).option("maxFilesPerTrigger", 1).parquet(folder)
+    Every load day has the same number of files, which is returned: so many
+    that the largest day has about ``max_rows`` rows in each. 0 if there is no day.
+    """
+    days = actions.where("date is not null").groupBy("date").count().orderBy("date").collect()
+    if not days:
+        return 0
+    files = -(-max(n for _, n in days) // max_rows)
+    day = F.array_position(F.lit([date for date, _ in days]), F.col("date")) - 1
+    file = F.pmod(F.xxhash64("user_id", "session_id", "action_time"), F.lit(files))
+    write_in_order(actions.where("date is not null"), (day * files + file).cast("int"), len(days) * files, folder)
+    return files
+
+
+def load_day_stream(spark: SparkSession, folder: str, files_per_day: int = 1) -> DataFrame:
+    """The files of ``cut_by_load_day`` as a stream, each load day one micro-batch."""
+    return spark.readStream.schema(ACTION_SCHEMA).option("maxFilesPerTrigger", files_per_day).parquet(folder)
 
 
 class VisitorSummaries:

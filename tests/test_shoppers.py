@@ -10,7 +10,7 @@ import pytest
 from shoplens import jobs
 from shoplens.plans.baskets import products_bought_together
 from shoplens.plans.conversion import session_page_jumps
-from shoplens.streaming.load_days import OrdersAfterClicks, VISITORS_BY_SPAN_SQL
+from shoplens.streaming.load_days import OrdersAfterClicks, VISITORS_BY_SPAN_SQL, cut_by_load_day, load_day_stream
 
 from oracle import duck
 
@@ -90,6 +90,19 @@ def test_an_earlier_order_that_is_loaded_late_replaces_the_later_one(spark, tmp_
     assert (8, "23:58", "23:59") in found and report.found().count() == 2
 
 
+def test_a_large_load_day_is_cut_into_files_and_stays_one_micro_batch(spark, data_dir, tmp_path):
+    actions = spark.read.parquet(os.path.join(data_dir, "sf0.001", "user_visit_action.parquet"))
+    small = actions.limit(1).selectExpr("'2026-05-20' as date", *[c for c in actions.columns if c != "date"])
+    log, folder, seen = actions.unionByName(small), str(tmp_path / "days"), []
+    files = cut_by_load_day(log, folder, max_rows=300)
+    assert files > 1
+    query = (load_day_stream(spark, folder, files).writeStream
+             .foreachBatch(lambda rows, _: seen.append(sorted(tuple(r) for r in rows.groupBy("date").count().collect())))
+             .option("checkpointLocation", str(tmp_path / "seen")).trigger(availableNow=True).start())
+    query.awaitTermination()
+    assert seen == [[tuple(r)] for r in log.groupBy("date").count().orderBy("date").collect()]
+
+
 def test_page_jumps_follow_the_clock_in_any_time_zone(spark):
     """New York's clocks went from 02:00 to 03:00 on this day."""
     rows = spark.createDataFrame([("s", "2026-03-08 02:59:00", 1), ("s", "2026-03-08 03:10:00", 2)], "session_id string, action_time string, page_id long")
