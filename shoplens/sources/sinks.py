@@ -18,6 +18,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shoplens.operators.joins import semi_join_null_safe
+
 
 def _quoted(table: str) -> str:
     return ".".join(f"`{p}`" for p in table.split("."))
@@ -168,6 +170,69 @@ class KeyedStore:
         return newest if keep_version else newest.drop(self.VERSION)
 
 
+class AddedCounts:
+    """Counts of keys that every micro-batch adds to, once, without looking up what is stored.
+
+    Each version is a folder that is moved to its place when it is finished.
+    Every ``compact_every`` versions, the sums so far become the first version
+    of a new folder, so reading takes time by the keys and not by the age of
+    the stream. ``partition`` is the key by which rows lie in folders.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, keys: str, partition: str, compact_every: int = 50):
+        self.spark = spark
+        self.folder = folder
+        self.schema = f"{keys}, n bigint, version bigint, {partition}"
+        self.partition = partition.split()[0]
+        self.compact_every = compact_every
+
+    def _start(self) -> int:
+        """The version with which the newest folder began; one without a finished version doesn't count."""
+        found = data_files(self.spark, f"{self.folder}/since-*/version=*")
+        return int(found[-1].split("/since-")[-1].split("/")[0]) if found else 0
+
+    def _publish(self, counts: DataFrame, start: int, version: int) -> None:
+        target = f"{self.folder}/since-{start:012d}/version={version}"
+        if not is_published(self.spark, target):
+            staged = fresh_folder(f"{self.folder}-staged", "counts")
+            counts.write.partitionBy(self.partition).parquet(staged)
+            publish_folder(self.spark, staged, target)
+
+    def _read(self) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(f"{self.folder}/since-{self._start():012d}")
+
+    def _keys(self, rows: DataFrame) -> list[str]:
+        return [c for c in rows.columns if c not in ("n", "version")]
+
+    def add(self, counts: DataFrame, version: int) -> None:
+        """Add ``n`` to the count of each key; a version that has been added before is left as it is."""
+        start = self._start()
+        if version - start >= self.compact_every:
+            rows = self._read()
+            self._publish(rows.groupBy(*self._keys(rows)).agg(F.sum("n").alias("n")), version, version - 1)
+            start = version
+        self._publish(counts, start, version)
+
+    def reaching(self, least: int, version: int) -> DataFrame:
+        """The keys of a version whose count is ``least`` or more by now, with their counts in ``earlier`` versions.
+
+        A sum of k counts can only be so high if one of them is at least a k-th
+        of it, so only keys with such a count are summed.
+        """
+        rows = self._read()
+        parts = rows.select("version", self.partition).distinct().collect()
+        touched = {p[1] for p in parts if p[0] == version}
+        place = F.col(self.partition)
+        rows = rows.where(F.when(place.isNull(), F.lit(None in touched)).otherwise(place.isin([p for p in touched if p is not None])))
+        most = len({p[0] for p in parts if p[1] in touched})
+        keys = self._keys(rows)
+        high = rows.where(F.col("n") >= -(-least // max(most, 1))).select(*keys).distinct()
+        new = F.col("version") == version
+        sums = semi_join_null_safe(rows, high, keys).groupBy(*keys).agg(
+            F.sum("n").alias("n"), F.sum(F.when(new, 0).otherwise(F.col("n"))).alias("earlier"), F.bool_or(new).alias("new"))
+        return sums.where(F.col("new") & (F.col("n") >= least)).drop("n", "new")
+
+
 def publish_folder(spark: SparkSession, staged: str, target: str) -> bool:
     """Move a finished folder to its place in one step; False, leaving both alone, if the place is taken."""
     path = spark._jvm.org.apache.hadoop.fs.Path
@@ -192,7 +257,7 @@ def age_in_order(spark: SparkSession, paths: list[str]) -> None:
 
 
 def data_files(spark: SparkSession, pattern: str) -> list[str]:
-    """The Parquet files that a pattern of paths names, by path."""
+    """The files or folders that a pattern of paths names, by path."""
     path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
     found = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).globStatus(path)
     return sorted(f.getPath().toString() for f in found or [])

@@ -1,17 +1,16 @@
 """The blacklist gate: judge every micro-batch of clicks by the shared blacklist and extend the list.
 
-Spark's micro-batches can hold many of the log's 2-second batches. Clicks are
-counted per (user, day, ad, 2-second batch), first within each task and then
-together, so no task ever holds all clicks of a hot user. The totals of
-earlier micro-batches lie in a keyed table; added in front, they make the
-running counts that tell in which batch a user reaches the threshold. That
-batch still passes whole and the ban starts with the next, so the outcome is
-the same however the log is cut into micro-batches, as long as it arrives in
-order.
+Spark's micro-batches can hold many of the log's 2-second batches. Each adds its
+clicks per (user, day, ad) to a table of counts, first summed within each task,
+so no task ever holds all clicks of a hot user. Only groups that have reached
+the threshold are counted by 2-second batch, behind what they had before, to
+tell in which batch that was. That batch still passes whole and the ban starts
+with the next, so the outcome is the same however the log is cut into
+micro-batches, as long as it arrives in order.
 
 A micro-batch that is repeated after a failure changes nothing: its users are
-on the list already, its totals are absolute values built on older versions,
-and its clicks are moved to their place as one folder, once.
+on the list already, and its counts and its clicks are each moved to their
+place as one folder, once.
 """
 
 from __future__ import annotations
@@ -21,7 +20,7 @@ from pyspark.sql import functions as F
 
 from shoplens.operators.joins import bounded_broadcast, semi_join_null_safe
 from shoplens.plans import ads
-from shoplens.sources.sinks import KeyedStore, SharedBlacklist, age_in_order, data_files, fresh_folder, is_published, publish_folder
+from shoplens.sources.sinks import AddedCounts, SharedBlacklist, age_in_order, data_files, fresh_folder, is_published, publish_folder
 
 # Clicks as they leave the gate: ``accepted``, or ``blocked`` with a reason (``listed`` or ``banned``).
 GATE_SCHEMA = (
@@ -39,39 +38,30 @@ class ClickGate:
         self.folder = folder
         self.blacklist = blacklist
         self.threshold = threshold
-        self.counts = KeyedStore(spark, f"{folder}-counts", COUNT_KEYS, ["day"])
+        self.counts = AddedCounts(spark, f"{folder}-counts", "user_id string, ad_id string", "day date")
 
     def judge(self, clicks: DataFrame, version: int) -> None:
         """Judge the clicks of micro-batch ``version`` by the list as it stands, ban who reaches the threshold, publish both."""
         target = f"{self.folder}/{version:012d}"
         if is_published(self.spark, target):
             return
-        known = self.blacklist.users()
-        candidates = clicks.join(bounded_broadcast(known.select("user_id"), ads.MAX_LISTED_USERS), "user_id", "left_anti")
-        per_batch = ads.clicks_per_batch(candidates).persist()
-        counted = self._with_earlier_counts(per_batch, version).persist()
-        totals = counted.groupBy(*COUNT_KEYS).agg(F.sum("n").cast("bigint").alias("n")).persist()
-        if not totals.where(F.col("n") >= self.threshold).isEmpty():
-            self.blacklist.add(ads.first_bans(counted, self.threshold))
-        self.counts.upsert(totals, version)
+        clicks = clicks.persist()
+        known = bounded_broadcast(self.blacklist.users().select("user_id"), ads.MAX_LISTED_USERS)
+        candidates = clicks.join(known, "user_id", "left_anti")
+        self.counts.add(candidates.groupBy(*COUNT_KEYS).agg(F.count(F.lit(1)).alias("n")), version)
+        # Those on the list keep the counts that brought them there.
+        reached = self.counts.reaching(self.threshold, version).join(known, "user_id", "left_anti").persist()
+        if not reached.isEmpty():
+            per_batch = ads.clicks_per_batch(semi_join_null_safe(candidates, reached, COUNT_KEYS))
+            earlier = reached.where("earlier > 0").select(*COUNT_KEYS, F.lit(-(2**62)).alias("batch_id"), F.col("earlier").alias("n"))
+            self.blacklist.add(ads.first_bans(per_batch.unionByName(earlier), self.threshold))
         staged = fresh_folder(f"{self.folder}-staged", "clicks")
         # Files that follow each other in time let a stream of them take part of a micro-batch without running ahead.
         self._judged(clicks).repartitionByRange("batch_id").write.parquet(staged)
         age_in_order(self.spark, data_files(self.spark, f"{staged}/*.parquet"))
         publish_folder(self.spark, staged, target)
-        totals.unpersist()
-        counted.unpersist()
-        per_batch.unpersist()
-
-    def _with_earlier_counts(self, per_batch: DataFrame, version: int) -> DataFrame:
-        """Counts of this micro-batch behind the totals that its users, days and ads had before, as a batch before all others."""
-        stored = self.counts.raw()
-        if stored is None:
-            return per_batch
-        days = per_batch.select("day").distinct()
-        touched = semi_join_null_safe(semi_join_null_safe(stored, F.broadcast(days), ["day"]), per_batch, COUNT_KEYS)
-        earlier = self.counts.latest(touched, before=version).select(*COUNT_KEYS, F.lit(-(2**62)).alias("batch_id"), "n")
-        return per_batch.unionByName(earlier)
+        reached.unpersist()
+        clicks.unpersist()
 
     def _judged(self, clicks: DataFrame) -> DataFrame:
         bans = bounded_broadcast(self.blacklist.users().withColumn("_known", F.lit(True)), ads.MAX_LISTED_USERS)

@@ -64,3 +64,14 @@ def test_a_stop_before_clicks_are_published_loses_and_repeats_nothing(spark, tmp
     kinds, bans = _brute_force(clicks, 6)
     assert {r.log_offset: r.reason for r in gate.output().collect()} == kinds
     assert {r.user_id: r.ban_batch for r in gate.blacklist.users().collect()} == bans
+
+
+def test_counts_of_a_micro_batch_do_not_repeat_what_is_stored(spark, tmp_path):
+    """What a micro-batch stores follows its own clicks, however many the users had before."""
+    gate = ClickGate(spark, str(tmp_path / "gate"), SharedBlacklist(spark, str(tmp_path / "blacklist")), 1000)
+    rows = spark.createDataFrame(_clicks(300, 5), SCHEMA)
+    for version in range(3):
+        gate.judge(rows.where(f"batch_id >= {version * 10} and batch_id < {version * 10 + 10}"), version)
+    stored = spark.read.parquet(str(tmp_path / "gate-counts" / "since-000000000000"))
+    assert {r.version: r.n for r in stored.groupBy("version").agg({"n": "sum"}).withColumnRenamed("sum(n)", "n").collect()} == {
+        v: rows.where(f"floor(batch_id / 10) = {v}").count() for v in range(3)}

@@ -7,7 +7,7 @@ from shoplens import jobs
 from shoplens.plans import ads, areas, categories, cohort, conversion
 from shoplens.plans.conditions import parse_task_conditions
 from shoplens.plans.report import AREA_TABLE, CATEGORY_TABLE, CONVERSION_TABLE, SESSION_TABLE, run_offline_report
-from shoplens.sources.sinks import KeyedStore, ResultStore, replace_table, write_lines
+from shoplens.sources.sinks import AddedCounts, KeyedStore, ResultStore, replace_table, write_lines
 from shoplens.sources.tables import ShopTables
 
 
@@ -48,6 +48,20 @@ def test_keyed_store_starts_anew_now_and_then(spark, tmp_path):
     assert len(os.listdir(tmp_path / "t" / "whole")) == 2
 
 
+def test_added_counts_find_keys_that_reach_a_sum(spark, tmp_path):
+    counts, total = AddedCounts(spark, str(tmp_path / "t"), "k string", "d date", compact_every=3), {}
+    for version in range(8):
+        rows = {"a": 2, None: 1, f"k{version}": 5} if version != 4 else {"b": 1}
+        for _ in range(2):  # a repeated micro-batch adds nothing
+            counts.add(spark.createDataFrame([(k, None, n) for k, n in rows.items()], "k string, d date, n long"), version)
+        earlier, total = total, {k: total.get(k, 0) + rows.get(k, 0) for k in total | rows}
+        for least in (1, 4, 5, 9):
+            expected = sorted([(k, earlier.get(k, 0)) for k in rows if total[k] >= least], key=str)
+            assert _rows(counts.reaching(least, version).select("k", "earlier")) == expected
+    # The sums of versions 0 to 5 are one version of the newest folder.
+    assert sorted(os.listdir(tmp_path / "t" / "since-000000000006")) == ["version=5", "version=6", "version=7"]
+
+
 def test_click_lines_published_to_text_parse_back(spark, data_dir):
     tables = os.path.join(data_dir, "odd")
     clicks = jobs.ad_log_parse(spark, tables)
