@@ -236,30 +236,45 @@ def ad_window_counts(accepted: DataFrame, window_ms: int = DEFAULT_WINDOW_MS,
     return windows_from_panes(panes, window_ms, slide_ms)
 
 
-def windows_of_panes(panes: DataFrame, window_ms: int = DEFAULT_WINDOW_MS,
-                     slide_ms: int = DEFAULT_SLIDE_MS) -> DataFrame:
-    """Each (ad, pane) row once for every window ``w`` (its end in slides) that contains the pane."""
-    per_window = window_ms // slide_ms
-    return panes.withColumn("w", F.explode(F.sequence("pane", F.col("pane") + (per_window - 1))))
+def windows_from_panes(panes: DataFrame, window_ms: int = DEFAULT_WINDOW_MS,
+                       slide_ms: int = DEFAULT_SLIDE_MS) -> DataFrame:
+    """Sliding-window counts from per-(ad, pane) counts ``n``; pane k covers ``(k*slide - slide, k*slide]``."""
+    last = F.col("pane") + (window_ms // slide_ms - 1)
+    spread = panes.select("ad_id", "n", F.explode(F.sequence("pane", last)).alias("w"))
+    return _with_window_times(spread.groupBy("ad_id", "w").agg(F.sum("n").alias("click_count")), window_ms, slide_ms)
 
 
-def windows_from_panes(panes: DataFrame, window_ms: int = DEFAULT_WINDOW_MS,
-                       slide_ms: int = DEFAULT_SLIDE_MS, only: DataFrame | None = None) -> DataFrame:
-    """Sliding-window counts from per-(ad, pane) counts ``n``; pane k covers ``(k*slide - slide, k*slide]``.
+def windows_holding(changed: DataFrame, panes: DataFrame, window_ms: int = DEFAULT_WINDOW_MS,
+                    slide_ms: int = DEFAULT_SLIDE_MS) -> DataFrame:
+    """Counts of the sliding windows that hold a ``changed`` pane (ad_id, pane), from the counts ``n`` of all panes in them.
 
-    ``only`` (ad_id, w) limits the result to those windows, e.g. the ones a
-    micro-batch touched.
+    No pane is copied to its windows: with an ad's panes in order, a window's
+    count is the difference of two running sums. An ad has at most one pane a
+    slide, however many clicks.
     """
-    spread = windows_of_panes(panes.select("ad_id", "pane", "n"), window_ms, slide_ms)
-    if only is not None:
-        spread = spread.join(only.select("ad_id", "w"), ["ad_id", "w"], "left_semi")
-    counts = spread.groupBy("ad_id", "w").agg(F.sum("n").cast("bigint").alias("click_count"))
+    per_window = window_ms // slide_ms
+    # Each window is made by the last changed pane in it.
+    before_next = F.lead("pane").over(Window.partitionBy("ad_id").orderBy("pane")) - 1
+    touched = changed.where("pane is not null").select(
+        "ad_id", "pane", F.least(F.col("pane") + (per_window - 1), before_next).alias("last")).where("last >= pane").select(
+        "ad_id", F.explode(F.sequence("pane", "last")).alias("w"), F.lit(None).cast("bigint").alias("n"))
+
+    def clicks_until(offset: int) -> Column:
+        in_order = Window.partitionBy("ad_id").orderBy("w").rangeBetween(Window.unboundedPreceding, offset)
+        return F.coalesce(F.sum("n").over(in_order), F.lit(0))
+
+    counts = panes.select("ad_id", F.col("pane").alias("w"), "n").unionByName(touched).withColumn(
+        "click_count", clicks_until(0) - clicks_until(-per_window)).where("n is null")
+    return _with_window_times(counts, window_ms, slide_ms)
+
+
+def _with_window_times(counts: DataFrame, window_ms: int, slide_ms: int) -> DataFrame:
     end = F.timestamp_millis(F.col("w") * F.lit(slide_ms))
     return counts.select(
         (end - F.expr(f"INTERVAL {window_ms} MILLISECONDS")).alias("window_start"),
         end.alias("window_end"),
         "ad_id",
-        "click_count",
+        F.col("click_count").cast("bigint").alias("click_count"),
     )
 
 

@@ -298,8 +298,6 @@ class AdStreamApp:
         an equi-join on (ad, block), and only those blocks' days are read.
         """
         per_window = self.window_ms // self.slide_ms
-        touched = ads.windows_of_panes(changed.select("ad_id", "pane"), self.window_ms, self.slide_ms).select(
-            "ad_id", "w").distinct()
         block = F.floor(F.col("pane") / F.lit(per_window))
         blocks = changed.select("ad_id", F.explode(F.array(block - 1, block, block + 1)).alias("block")).distinct()
         block_ms = per_window * self.slide_ms
@@ -312,7 +310,7 @@ class AdStreamApp:
         stored = self.pane_store.raw().where(F.col("day").isin(days)).withColumn("block", block).join(
             blocks, ["ad_id", "block"], "left_semi")
         panes = self.pane_store.latest(stored).groupBy("ad_id", "pane").agg(F.sum("click_count").alias("n"))
-        counts = ads.windows_from_panes(panes, self.window_ms, self.slide_ms, only=touched)
+        counts = ads.windows_holding(changed, panes, self.window_ms, self.slide_ms)
         self.window_store.upsert(counts.withColumn("day", F.to_date("window_end")), version)
 
     def trend(self) -> DataFrame:

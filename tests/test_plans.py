@@ -5,6 +5,7 @@ import io
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from shoplens import jobs
 from shoplens.catalog import JOBS
@@ -84,3 +85,15 @@ def test_sessions_are_shuffled_once_for_both_next_page_branches(spark, odd):
     df.collect()
     final = plan_text(df).split("Initial Plan")[0]
     assert "ReusedExchange" in final
+
+
+def test_windows_of_changed_panes_are_counted_without_copying_panes(spark):
+    panes = spark.createDataFrame([("a", k, k % 5 + 1) for k in (1, 2, 4, 9, 30, 31)] + [("b", 2, 7)], "ad_id string, pane long, n long")
+    changed = spark.createDataFrame([("a", 2), ("a", 2), ("a", 4), ("a", 31), ("a", None)], "ad_id string, pane long")
+    found = ads.windows_holding(changed, panes, 12_000, 4000)
+    ends = [w for w in range(40) if any(w - 3 < k <= w for k in (2, 4, 31))]
+    expected = ads.windows_from_panes(panes, 12_000, 4000).where(F.col("ad_id") == "a").where(
+        (F.unix_millis("window_end") / 4000).isin(ends))
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, expected.collect()))
+    # Only the windows themselves are made by copying.
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("Generate explode") == 1
