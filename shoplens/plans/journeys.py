@@ -14,9 +14,9 @@ def purchase_funnel(cohort: DataFrame) -> DataFrame:
     """Per task and category, the sessions that clicked it, then ordered it, then paid for it.
 
     An order counts at or after a click on the category, a payment at or after
-    such an order. Repeats within a second are dropped before anything is
-    shuffled, and both steps then share one partitioning by (task, session,
-    category).
+    such an order. So of a session's clicks on a category only the first
+    matters and of its payments the last. Just the times of its orders are
+    kept, at most one a second, and everything is shuffled once.
     """
     keys = ["task_id", "session_id", "category_id"]
     steps = cohort.select("task_id", "session_id", "action_time", action_kind().alias("kind"), "click_category_id",
@@ -26,9 +26,9 @@ def purchase_funnel(cohort: DataFrame) -> DataFrame:
     def times(kind: str) -> F.Column:
         return F.when(F.col("kind") == kind, F.col("action_time"))
 
-    steps = steps.distinct().withColumn("clicked", F.min(times("click")).over(Window.partitionBy(*keys)))
-    reached = steps.where("clicked is not null").groupBy(*keys).agg(
-        F.min(F.when(F.col("action_time") >= F.col("clicked"), times("order"))).alias("ordered"), F.max(times("pay")).alias("paid"))
+    reached = steps.groupBy(*keys).agg(
+        F.min(times("click")).alias("clicked"), F.collect_set(times("order")).alias("orders"), F.max(times("pay")).alias("paid")
+    ).where("clicked is not null").withColumn("ordered", F.array_min(F.filter("orders", lambda t: t >= F.col("clicked"))))
     counts = reached.groupBy("task_id", "category_id").agg(
         F.count(F.lit(1)).alias("click_sessions"), F.count("ordered").alias("order_sessions"),
         F.count_if(F.col("paid") >= F.col("ordered")).alias("pay_sessions"))

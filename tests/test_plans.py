@@ -3,6 +3,7 @@
 import contextlib
 import io
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -97,3 +98,13 @@ def test_windows_of_changed_panes_are_counted_without_copying_panes(spark):
     assert sorted(map(tuple, found.collect())) == sorted(map(tuple, expected.collect()))
     # Only the windows themselves are made by copying.
     assert found._jdf.queryExecution().optimizedPlan().toString().count("Generate explode") == 1
+
+
+def nodes(df, kind: str) -> list[str]:
+    """The detail lines of a plan's nodes of one kind, each followed by its columns and keys."""
+    return [part for part in plan_text(df).split("\n\n") if re.match(rf"\s*\(\d+\) {kind}\b", part)]
+
+
+def test_purchase_funnel_shuffles_the_steps_once(spark, odd):
+    dealt = [n for n in nodes(jobs.purchase_funnel(spark, odd), "Exchange") if "session_id" in n.split("Arguments:")[-1]]
+    assert len(dealt) == 1
