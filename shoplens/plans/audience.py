@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions import ratio
@@ -10,25 +12,57 @@ from shoplens.operators.joins import join_dimension
 from shoplens.plans.sessions import strict_action_instant
 
 
+# The four levels of the traffic report, and the columns that name a group of each.
+TRAFFIC_LEVELS = {"city": ["day", "area", "city_id"], "area": ["day", "area"], "day": ["day"], "total": []}
+
+
+def _distinct_per_level(actions: DataFrame, cities: DataFrame, who: str) -> DataFrame:
+    """For every day and city, how many different ``who`` it adds to its group at each level.
+
+    With the places of one visitor in order, the visitor counts for a group of
+    any level at its first place in that group only. A visitor has at most one
+    row per day and city, however many actions.
+    """
+    places = actions.where(F.col(who).isNotNull()).select(who, "day", "city_id").distinct()
+    placed = join_dimension(places, cities, "city_id", "left")
+    place = F.struct("day", "area", "city_id")
+    before = F.lag(place).over(Window.partitionBy(who).orderBy("day", "area", "city_id"))
+    placed = placed.withColumn("_before", before)
+
+    def first_in(columns: list[str]) -> Column:
+        same = [F.col(f"_before.{c}").eqNullSafe(F.col(c)) for c in columns]
+        return F.col("_before").isNull() | ~reduce(lambda a, b: a & b, same, F.lit(True))
+
+    return placed.groupBy("day", "area", "city_id").agg(
+        *[F.count_if(first_in(columns)).alias(f"{who}_{level}") for level, columns in TRAFFIC_LEVELS.items()])
+
+
 def traffic_report(actions: DataFrame, cities: DataFrame) -> DataFrame:
     """Page views, sessions and visitors per city, area and day, and over everything.
 
     ``level`` tells which of the four a row stands for; the columns that a
     level sums over are null. Cities missing from the city table count under
     the null area. Visitors and sessions are distinct over the whole group.
-    Actions are first counted per (day, city, session, user), so the four
-    levels copy those few rows rather than the log.
+    All levels are added up from one small row per day and city.
     """
-    visits = actions.groupBy(strict_action_instant().cast("date").alias("day"), "city_id", "session_id", "user_id").agg(
-        F.count(F.lit(1)).alias("views"))
-    placed = join_dimension(visits, cities.select("city_id", "area"), "city_id", "left")
+    cities = cities.select("city_id", "area")
+    visits = actions.select(strict_action_instant().cast("date").alias("day"), "city_id", "session_id", "user_id")
+    views = join_dimension(visits.groupBy("day", "city_id").agg(F.count(F.lit(1)).alias("views")), cities, "city_id", "left")
+    for who in ("session_id", "user_id"):
+        views = views.unionByName(_distinct_per_level(visits, cities, who), allowMissingColumns=True)
     day, area, city = F.col("day"), F.col("area"), F.col("city_id")
-    levels = placed.groupingSets([(day, area, city), (day, area), (day,), ()], day, area, city).agg(
-        F.grouping_id().alias("_summed"), F.sum("views").cast("bigint").alias("page_views"),
-        F.count_distinct("session_id").alias("sessions"), F.count_distinct("user_id").alias("visitors"))
     # The bits of the grouping id, from the left: day, area and city are summed over.
-    level = F.when(F.col("_summed") == 0, "city").when(F.col("_summed") == 1, "area").when(F.col("_summed") == 3, "day").otherwise("total")
-    return levels.select(level.alias("level"), "day", "area", "city_id", "page_views", "sessions", "visitors")
+    summed = F.col("_summed")
+    level = F.when(summed == 0, "city").when(summed == 1, "area").when(summed == 3, "day").otherwise("total")
+    sums = [f"{who}_{name}" for who in ("session_id", "user_id") for name in TRAFFIC_LEVELS]
+    levels = views.groupingSets([(day, area, city), (day, area), (day,), ()], day, area, city).agg(
+        F.grouping_id().alias("_summed"), F.sum("views").alias("page_views"), *[F.sum(c).alias(c) for c in sums]).withColumn("level", level)
+
+    def of_level(who: str) -> Column:
+        return F.coalesce(*[F.when(F.col("level") == name, F.col(f"{who}_{name}")) for name in TRAFFIC_LEVELS], F.lit(0))
+
+    return levels.select("level", "day", "area", "city_id", "page_views", of_level("session_id").cast("bigint").alias("sessions"),
+                         of_level("user_id").cast("bigint").alias("visitors"))
 
 
 def user_retention(actions: DataFrame) -> DataFrame:

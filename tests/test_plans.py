@@ -108,3 +108,8 @@ def nodes(df, kind: str) -> list[str]:
 def test_purchase_funnel_shuffles_the_steps_once(spark, odd):
     dealt = [n for n in nodes(jobs.purchase_funnel(spark, odd), "Exchange") if "session_id" in n.split("Arguments:")[-1]]
     assert len(dealt) == 1
+
+
+def test_traffic_report_copies_no_visits_for_its_levels(spark, odd):
+    copied = nodes(jobs.traffic_report(spark, odd), "Expand")
+    assert len(copied) == 1 and "views" in copied[0]
