@@ -2,10 +2,10 @@
 
 A session is the set of rows sharing a ``session_id``. The statistics size
 sessions and expose crawler-like accounts (very long sessions, many actions,
-few pages). All counts come from one aggregation; the distinct page count is
-planned by Catalyst as a first shuffle on (session, page) with partial counts,
-then a second on the session that carries at most one row per page, so a
-session holding a large share of the log is still spread over many tasks.
+few pages). Actions are counted per (session, user) and pages once per
+session, each summed within its task before anything is shuffled. So no row is
+copied for a distinct count, and a session holding a large share of the log is
+still spread over many tasks.
 """
 
 from __future__ import annotations
@@ -32,19 +32,22 @@ def session_stats(actions: DataFrame) -> DataFrame:
     left out of the first and last time; a session without any valid time has
     null times and duration. Repeated rows count as separate actions.
     """
-    kind = action_kind()
-    t = strict_action_instant()
-    stats = actions.select("session_id", "user_id", "page_id", kind.alias("kind"), t.alias("_t")).groupBy(
-        "session_id"
-    ).agg(
-        F.min("user_id").alias("user_id"),
-        F.count_distinct("user_id").alias("user_count"),
+    rows = actions.select("session_id", "user_id", "page_id", action_kind().alias("kind"), strict_action_instant().alias("_t"))
+    by_user = rows.groupBy("session_id", "user_id").agg(
         F.min("_t").alias("first_action_time"),
         F.max("_t").alias("last_action_time"),
         F.count(F.lit(1)).alias("action_count"),
-        F.count_distinct("page_id").alias("page_count"),
         *[F.count_if(F.col("kind") == k).alias(f"{k}_count") for k in ("click", "order", "pay")],
     )
+    pages = rows.select("session_id", "page_id").where("page_id is not null").distinct()
+    stats = by_user.unionByName(pages, allowMissingColumns=True).groupBy("session_id").agg(
+        F.min("user_id").alias("user_id"),
+        F.count("user_id").alias("user_count"),
+        F.min("first_action_time").alias("first_action_time"),
+        F.max("last_action_time").alias("last_action_time"),
+        F.count("page_id").alias("page_count"),
+        *[F.sum(f"{k}_count").alias(f"{k}_count") for k in ("action", "click", "order", "pay")],
+    )
     duration = F.timestamp_diff("SECOND", F.col("first_action_time"), F.col("last_action_time"))
     return stats.select(
         "session_id",

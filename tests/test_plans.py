@@ -113,3 +113,7 @@ def test_purchase_funnel_shuffles_the_steps_once(spark, odd):
 def test_traffic_report_copies_no_visits_for_its_levels(spark, odd):
     copied = nodes(jobs.traffic_report(spark, odd), "Expand")
     assert len(copied) == 1 and "views" in copied[0]
+
+
+def test_session_stats_copy_no_actions_for_distinct_counts(spark, odd):
+    assert nodes(jobs.session_stats(spark, odd), "Expand") == []
