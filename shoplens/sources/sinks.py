@@ -270,9 +270,10 @@ def write_in_order(rows: DataFrame, part: Column, parts: int, folder: str, *orde
     without rows gets an empty file, so that every part is one file.
     """
     spark, staged = rows.sparkSession, f"{folder}-staged"
-    dealt = rows.withColumn("part", part).repartition(parts, "part").sortWithinPartitions("part", *order)
-    # Small row groups let several tasks read one file.
-    dealt.write.option("parquet.block.size", 16 << 20).partitionBy("part").parquet(staged)
+    # Dealt by range, as by hash several parts would often meet in one task.
+    dealt = rows.withColumn("part", part).repartitionByRange(parts, "part").sortWithinPartitions("part", *order)
+    # Small row groups let many tasks read one file.
+    dealt.write.option("parquet.block.size", 2 << 20).partitionBy("part").parquet(staged)
     path = spark._jvm.org.apache.hadoop.fs.Path
     files = {int(f.split("/part=")[-1].split("/")[0]): f for f in data_files(spark, f"{staged}/part=*/*.parquet")}
     for empty in set(range(parts)) - files.keys():

@@ -3,11 +3,14 @@
 import os
 import tempfile
 
+import pyarrow.parquet as pq
+from pyspark.sql import functions as F
+
 from shoplens import jobs
 from shoplens.plans import ads, areas, categories, cohort, conversion
 from shoplens.plans.conditions import parse_task_conditions
 from shoplens.plans.report import AREA_TABLE, CATEGORY_TABLE, CONVERSION_TABLE, SESSION_TABLE, run_offline_report
-from shoplens.sources.sinks import AddedCounts, KeyedStore, ResultStore, replace_table, write_lines
+from shoplens.sources.sinks import AddedCounts, KeyedStore, ResultStore, replace_table, write_in_order, write_lines
 from shoplens.sources.tables import ShopTables
 
 
@@ -88,3 +91,11 @@ def test_offline_report_writes_the_four_results(spark, data_dir):
         "task_id", "page_jump", "conversion_rate_text")
     assert _rows(store.read(CONVERSION_TABLE)) == _rows(conv)
     assert _rows(store.read(AREA_TABLE)) == _rows(areas.area_top_products(t.actions, t.cities))
+
+
+def test_a_file_of_a_replayed_log_can_be_read_by_many_tasks(spark, tmp_path):
+    rows = spark.range(600_000).selectExpr("id", "sha2(cast(id as string), 256) as text")
+    write_in_order(rows, (F.col("id") % 2).cast("int"), 2, str(tmp_path / "log"), "id")
+    files = sorted((tmp_path / "log").glob("*.parquet"))
+    assert [pq.ParquetFile(f).metadata.num_rows for f in files] == [300_000, 300_000]
+    assert min(pq.ParquetFile(f).num_row_groups for f in files) > 4
