@@ -18,7 +18,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shoplens.operators.joins import semi_join_null_safe
+from shoplens.operators.joins import bounded_broadcast, semi_join_null_safe
 
 
 def _quoted(table: str) -> str:
@@ -226,7 +226,8 @@ class AddedCounts:
         rows = rows.where(F.when(place.isNull(), F.lit(None in touched)).otherwise(place.isin([p for p in touched if p is not None])))
         most = len({p[0] for p in parts if p[1] in touched})
         keys = self._keys(rows)
-        high = rows.where(F.col("n") >= -(-least // max(most, 1))).select(*keys).distinct()
+        # They are few as a rule, and then the stored counts needn't be shuffled to find theirs.
+        high = bounded_broadcast(rows.where(F.col("n") >= -(-least // max(most, 1))).select(*keys).distinct())
         new = F.col("version") == version
         sums = semi_join_null_safe(rows, high, keys).groupBy(*keys).agg(
             F.sum("n").alias("n"), F.sum(F.when(new, 0).otherwise(F.col("n"))).alias("earlier"), F.bool_or(new).alias("new"))

@@ -99,3 +99,15 @@ def test_a_file_of_a_replayed_log_can_be_read_by_many_tasks(spark, tmp_path):
     files = sorted((tmp_path / "log").glob("*.parquet"))
     assert [pq.ParquetFile(f).metadata.num_rows for f in files] == [300_000, 300_000]
     assert min(pq.ParquetFile(f).num_row_groups for f in files) > 4
+
+
+def test_few_keys_that_may_reach_a_sum_are_looked_up_without_a_shuffle_of_all_counts(spark, tmp_path):
+    counts = AddedCounts(spark, str(tmp_path / "t"), "k string", "d date")
+    counts.add(spark.range(1000).selectExpr("cast(id as string) as k", "date'2026-05-04' as d", "if(id = 7, 50L, 1L) as n"), 0)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        reached = counts.reaching(50, 0)
+        assert "BroadcastHashJoin" in reached._jdf.queryExecution().executedPlan().toString() and _rows(reached.select("k", "earlier")) == [("7", 0)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
