@@ -82,9 +82,10 @@ def filed_runs(shingles: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarra
     n = len(shingles) - length + 1
     if n < 1:
         return np.empty(0, np.int64), np.empty(0, np.uint64)
-    least = shingles[:n].copy()
-    for i in range(1, length):
-        np.minimum(least, shingles[i:i + n], out=least)
+    least, reach = shingles, 1
+    while reach < length:  # the least of twice as many shingles is that of two stretches
+        step = min(reach, length - reach)
+        least, reach = np.minimum(least[:-step], least[step:]), reach + step
     starts = np.flatnonzero((shingles[:n] == least) | (shingles[length - 1:] == least))
     runs = np.zeros(len(starts), dtype=np.uint64)
     for at in (*range(0, length - 1, SHINGLE), length - 1):  # these shingles hold all of the run's words
@@ -169,18 +170,26 @@ def _links_within_groups(members: DataFrame, similarity: float) -> DataFrame:
     """
     def link(group: pd.DataFrame) -> pd.DataFrame:
         contents, piece, away = group["content"].to_numpy(), group["piece"].to_numpy(), group["away"].to_numpy()
-        shingles = [set(s) for s in group["shingles"]]
+        sizes, shingles = group["shingles"].map(len).to_numpy(), np.concatenate(group["shingles"].to_numpy())
+        # The paragraphs that have a shingle stand in a row, so one look-up per shingle counts what all others share with a paragraph.
+        order = np.argsort(shingles, kind="stable")
+        having = np.repeat(np.arange(len(group)), sizes)[order]
+        first, last = (np.searchsorted(shingles[order], shingles, side).tolist() for side in ("left", "right"))
         linked = np.where(group["alike"], -1, np.arange(len(group)))
         within = (piece == piece[0]).all()
-        rows = []
-        for i, mine in enumerate(shingles):
+        rows, ends = [], np.cumsum(sizes)
+        for i, (size, end) in enumerate(zip(sizes, ends)):
             near = (linked[:i] != linked[i]) & (np.abs(away[:i] - away[i]) <= 1 - similarity + 1e-9)
-            for j in np.flatnonzero(near if within else near & (piece[:i] != piece[i])):
+            if not within:
+                near &= piece[:i] != piece[i]
+            if not near.any():
+                continue
+            sharing = np.concatenate([having[a:b] for a, b in zip(first[end - size:end], last[end - size:end])])
+            shared = np.bincount(sharing, minlength=len(group))[:i]
+            for j in np.flatnonzero(near & (shared >= similarity * (size + sizes[:i] - shared) - 1e-9)):
                 if linked[j] != linked[i]:
-                    shared = len(mine & shingles[j])
-                    if shared >= similarity * (len(mine) + len(shingles[j]) - shared) - 1e-9:
-                        rows.append((contents[i], contents[j]))
-                        linked[linked == linked[i]] = linked[j]
+                    rows.append((contents[i], contents[j]))
+                    linked[linked == linked[i]] = linked[j]
         return pd.DataFrame(rows, columns=["a", "b"])
 
     return members.groupBy("pivot", "shingle", "low", "high").applyInPandas(link, "a long, b long")
