@@ -149,6 +149,37 @@ class KeyedStore:
                 start = version
         self._write(df.withColumn(self.VERSION, F.lit(version).cast("bigint")), f"{self.folder}/changes/since-{start}")
 
+    def with_stored(self, new: DataFrame, version: int, count: str = "click_count") -> DataFrame:
+        """``new`` (one row a key) with what was stored of its keys before ``version`` added to its ``count``.
+
+        For counts that never fall, so the highest stored one is the newest.
+        Only partitions that new rows belong to are read, and only the stored
+        rows of new keys are shuffled if those keys are few, as with late rows.
+        """
+        stored = self.raw()
+        if stored is None:
+            return new
+        stored = stored.where(F.col(self.VERSION) < version)
+        for c in self.partition_by:
+            place = F.col(c).cast("string")
+            places = [r[0] for r in new.select(place).distinct().collect()]
+            stored = stored.where(place.isin([v for v in places if v is not None]) | (place.isNull() & F.lit(None in places)))
+        by = list(dict.fromkeys([*self.keys, *self.partition_by]))
+        # A partition whose rows are all null doesn't tell its type.
+        stored = stored.select(*[F.col(c).cast(new.schema[c].dataType).alias(c) for c in by], F.col(count).alias("_stored"))
+        met = new.select(*by)
+        if self.partition_by:  # keys of partitions that are new have nothing stored
+            met = semi_join_null_safe(met, F.broadcast(stored.select(*self.partition_by).distinct()), self.partition_by)
+        stored = semi_join_null_safe(stored, bounded_broadcast(met), by)
+        total = F.max(count) + F.coalesce(F.max("_stored"), F.lit(0))
+        others = [F.max(c).alias(c) for c in new.columns if c not in (*by, count)]
+        return new.unionByName(stored, allowMissingColumns=True).groupBy(*by).agg(total.alias(count), *others).select(*new.columns)
+
+    def changes(self, version: int) -> DataFrame | None:
+        """The rows that a version has stored."""
+        rows = self.raw()
+        return None if rows is None else rows.where(F.col(self.VERSION) == version).drop(self.VERSION).distinct()
+
     def raw(self) -> DataFrame | None:
         """The rows at the last starting point and all changes since."""
         start, path = self._start()

@@ -9,11 +9,12 @@ stop from their offsets and state, losing and repeating nothing:
    added to that list, which every other stream and job reads too. Judged
    clicks (accepted, or blocked with a reason) go to a table, each once.
 2. **Statistics** (``start_statistics``): read the accepted clicks as a stream
-   and keep running totals in the streaming state store (update mode). After
-   each micro-batch the changed totals are upserted into keyed stores (absolute
-   values, newest version wins), the (day, area) groups whose totals changed
-   are re-ranked from the stored totals, and the trailing-window trend
-   snapshot is recomputed from per-pane counts and replaced.
+   and count each micro-batch. Its counts are added to the stored totals of the
+   same keys and upserted into keyed stores (absolute values, newest version
+   wins), the (day, area) groups whose totals changed are re-ranked from the
+   stored totals, and the trailing-window trend snapshot is recomputed from
+   per-pane counts and replaced. Only the totals of closed days are kept in the
+   streaming state store, which their watermark keeps small.
 
 In production both stages run continuously (``trigger(processingTime=...)``);
 for a replay they run with ``availableNow`` one after the other, over a log
@@ -22,6 +23,7 @@ that ``cut_by_arrival`` has cut into files by arrival.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -206,26 +208,29 @@ class AdStreamApp:
         judged = self.gate.output_stream(max_files_per_trigger)
         accepted = judged.where(F.col("kind") == "accepted").select(*ads.CLICK_COLUMNS)
 
-        def start(df: DataFrame, name: str, fn) -> StreamingQuery:
-            return (df.writeStream.outputMode("update").foreachBatch(fn)
+        def start(clicks: DataFrame, name: str, count: Callable[[DataFrame], DataFrame], store: KeyedStore,
+                  publish: Callable[[DataFrame, int], None]) -> StreamingQuery:
+            """Count the clicks of each micro-batch, add what the store has of the same keys, and publish the totals."""
+            return (clicks.writeStream.foreachBatch(lambda batch, version: publish(store.with_stored(count(batch), version), version))
                     .option("checkpointLocation", f.checkpoint(name)).trigger(**trigger or EVERY_BATCH).start())
 
         def daily() -> StreamingQuery:
-            totals = accepted.groupBy("day", "area", "city", "ad_id").agg(F.count(F.lit(1)).alias("click_count"))
-            return start(totals, "daily_ad_clicks", self._publish_daily)
+            return start(accepted, "daily_ad_clicks", ads.daily_ad_clicks, self.daily_store, self._publish_daily)
 
         def user_daily() -> StreamingQuery:
-            totals = accepted.groupBy("day", "user_id", "ad_id").agg(F.count(F.lit(1)).alias("click_count"))
-            return start(totals, "user_ad_daily_clicks", self.user_daily_store.upsert)
+            store = self.user_daily_store
+            return start(accepted, "user_ad_daily_clicks", ads.user_ad_daily_clicks, store, store.upsert)
 
-        def panes() -> StreamingQuery:
+        def count_panes(clicks: DataFrame) -> DataFrame:
             # The pane's UTC day only partitions the stored panes, so a trend reads just the days of its window.
             # Blocked clicks count for nothing but move the trend's window on.
-            counts = judged.groupBy(
+            return clicks.groupBy(
                 "ad_id", minute_start("ts").alias("minute"), ceil_div(F.unix_millis("ts"), self.slide_ms).alias("pane"),
                 F.to_date(minute_start("ts")).alias("day"),
             ).agg(F.count_if(F.col("kind") == "accepted").alias("click_count"), F.max("batch_id").alias("last_batch"))
-            return start(counts, "ad_panes", self._publish_trend)
+
+        def panes() -> StreamingQuery:
+            return start(judged, "ad_panes", count_panes, self.pane_store, self._publish_trend)
 
         def closed_days() -> StreamingQuery:
             totals = (
@@ -242,29 +247,27 @@ class AdStreamApp:
 
     def _publish_daily(self, changed: DataFrame, version: int) -> None:
         """Upsert changed daily totals, then re-rank every (day, area) whose totals changed."""
-        changed = changed.persist()
         self.daily_store.upsert(changed, version)
+        changed = self.daily_store.changes(version)
+        if changed is None:
+            return
         # Matching the stored rows to the touched groups before taking the newest
         # version reads only the touched days' folders (the store is partitioned by day).
         touched = F.broadcast(changed.select("day", "area").distinct())
         stored = semi_join_null_safe(self.daily_store.raw(), touched, ["day", "area"])
         totals = self.daily_store.latest(stored)
         self.top_ads_store.upsert(ads.area_top_ads(ads.area_ad_daily_clicks(totals)), version)
-        changed.unpersist()
 
     def _publish_trend(self, changed: DataFrame, version: int) -> None:
         """Upsert changed pane counts and the windows holding them, then replace the trend snapshot.
 
         The snapshot's window ends with the last micro-batch that any click came in, accepted or blocked.
         """
-        changed = changed.persist()
-        try:
-            clicked = changed.where(F.col("click_count") > 0)
-            self.pane_store.upsert(clicked.drop("last_batch"), version)
+        last = changed.agg(F.max("last_batch")).first()[0]
+        self.pane_store.upsert(changed.where(F.col("click_count") > 0).drop("last_batch"), version)
+        clicked = self.pane_store.changes(version)
+        if clicked is not None:
             self._publish_windows(clicked, version)
-            last = changed.agg(F.max("last_batch")).first()[0]
-        finally:
-            changed.unpersist()
         if last is None:
             return
         as_of = -(-((last + 1) * ads.BATCH_MILLIS) // self.slide_ms) * self.slide_ms

@@ -111,3 +111,15 @@ def test_few_keys_that_may_reach_a_sum_are_looked_up_without_a_shuffle_of_all_co
         assert "BroadcastHashJoin" in reached._jdf.queryExecution().executedPlan().toString() and _rows(reached.select("k", "earlier")) == [("7", 0)]
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
+def test_counts_are_added_to_what_is_stored_of_the_same_keys(spark, tmp_path):
+    store, total = KeyedStore(spark, str(tmp_path / "t"), ["d", "k"], ["d"], compact_every=2), {}
+    batches = [{(None, "a"): 1}, {(None, "a"): 2, ("2026-05-04", None): 3}, {("2026-05-04", None): 1, ("2026-05-05", "b"): 4}, {("2026-05-04", "b"): 5}]
+    for version, counts in enumerate(batches):
+        rows = spark.createDataFrame([(*key, n) for key, n in counts.items()], "d string, k string, click_count long").withColumn("d", F.to_date("d"))
+        for _ in range(2):  # a repeated micro-batch adds nothing
+            store.upsert(store.with_stored(rows, version), version)
+        total |= {key: total.get(key, 0) + n for key, n in counts.items()}
+        assert _rows(store.changes(version).selectExpr("string(d)", "k", "click_count")) == sorted([(*key, total[key]) for key in counts], key=str)
+        assert _rows(store.latest().selectExpr("string(d)", "k", "click_count")) == sorted([(*key, n) for key, n in total.items()], key=str)
