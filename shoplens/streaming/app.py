@@ -44,6 +44,8 @@ DEFAULT_MAX_HOURS_PER_TRIGGER = 24
 # Micro-batches that a replay of a finished log has at most. Each of them looks
 # up what earlier ones have stored, so their number must not grow with the log.
 REPLAY_TRIGGERS = 8
+# State stores of the totals of open days: a row per day, area, city and ad, however many clicks.
+MAX_CLOSED_DAYS_PARTITIONS = 12
 
 
 def arrival_cuts(log: DataFrame, max_lines: int = DEFAULT_MAX_LINES_PER_TRIGGER,
@@ -239,7 +241,14 @@ class AdStreamApp:
                 .agg(F.count(F.lit(1)).alias("click_count"))
                 .select("day", "area", "city", "ad_id", "click_count")
             )
-            return self._append(totals, "daily_ad_clicks_watermarked", trigger)
+            # A stream keeps the number of partitions it starts with, each a state store written anew by every micro-batch.
+            conf, name = self.spark.conf, "spark.sql.shuffle.partitions"
+            partitions = conf.get(name)
+            conf.set(name, str(min(int(partitions), MAX_CLOSED_DAYS_PARTITIONS)))
+            try:
+                return self._append(totals, "daily_ad_clicks_watermarked", trigger)
+            finally:
+                conf.set(name, partitions)
 
         starters = {"daily_ad_clicks": daily, "user_ad_daily_clicks": user_daily, "ad_panes": panes,
                     "daily_ad_clicks_watermarked": closed_days}
